@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.plans import climate
+from tempora.plans import climate, quality
 from tempora.sources import tables
 from tempora.sources.tuple_text import write_tuple_text
 from tempora.workspace import fresh_dir
@@ -207,3 +207,38 @@ def readings_with_coordinates(spark: SparkSession, folder: str) -> DataFrame:
 
 def reading_calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
     return climate.reading_calendar_parts(_temps(spark, folder))
+
+
+# --- Data quality -----------------------------------------------------------
+
+
+def station_registry_issues(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.station_registry_issues(_stations(spark, folder))
+
+
+def readings_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.readings_quality_profile(_temps(spark, folder), _precip(spark, folder))
+
+
+def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_readings(_temps(spark, folder), _precip(spark, folder))
+
+
+def conflicting_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.conflicting_readings(_temps(spark, folder), _precip(spark, folder))
+
+
+def orphan_station_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_station_readings(_temps(spark, folder), _precip(spark, folder), _stations(spark, folder))
+
+
+def readings_outside_service(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.readings_outside_service(_temps(spark, folder), _precip(spark, folder), _stations(spark, folder))
+
+
+def regional_list_issues(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.regional_list_issues(_regional(spark, folder), _stations(spark, folder))
+
+
+def repeated_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.repeated_forecast_requests(tables.read_forecast_requests(spark, folder))
