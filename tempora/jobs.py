@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.plans import climate, quality
+from tempora.plans import climate, forecast, quality
 from tempora.sources import tables
 from tempora.sources.tuple_text import write_tuple_text
 from tempora.workspace import fresh_dir
@@ -242,3 +242,63 @@ def regional_list_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_forecast_requests(tables.read_forecast_requests(spark, folder))
+
+
+# --- Forecasts ----------------------------------------------------------------
+
+
+def forecast_kernel_sum(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_kernel_sum(_temps(spark, folder), _stations(spark, folder))
+
+
+def forecast_kernel_product(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_kernel_product(_temps(spark, folder), _stations(spark, folder))
+
+
+def forecast_kernel_legacy(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_kernel_legacy(_temps(spark, folder), _stations(spark, folder))
+
+
+def forecast_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_hourly(_temps(spark, folder), _stations(spark, folder))
+
+
+def history_kernel_weights(spark: SparkSession, folder: str) -> DataFrame:
+    w = forecast.history_kernel_weights(_temps(spark, folder), _stations(spark, folder))
+    return w.drop("slot_idx")
+
+
+def forecast_grid_map(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_grid_map(_temps(spark, folder), _stations(spark, folder))
+
+
+def batch_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast every stored request and store the result as a table keyed by request and slot."""
+    df = forecast.batch_forecast_requests(
+        _temps(spark, folder), _stations(spark, folder), tables.read_forecast_requests(spark, folder)
+    )
+    path = fresh_dir(spark, "batch_forecast_requests")
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
+
+
+def approx_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.approx_forecast_requests(
+        _temps(spark, folder), _stations(spark, folder), tables.read_forecast_requests(spark, folder)
+    )
+
+
+def forecast_at_stations(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_at_stations(_temps(spark, folder), _stations(spark, folder))
+
+
+def forecast_leave_station_out(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_leave_station_out(_temps(spark, folder), _stations(spark, folder))
+
+
+def forecast_error_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_error_summary(_temps(spark, folder), _stations(spark, folder))
+
+
+def bandwidth_search(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.bandwidth_search(_temps(spark, folder), _stations(spark, folder))

@@ -1,8 +1,9 @@
 """Joins of readings to station lists and to the station registry.
 
 Station tables are dimension tables: a registry or a region's list.  They
-are broadcast only after a bounded row count proves them small; beyond the
-bound the join falls back to Spark's shuffle join.
+are joined without hints, so Spark broadcasts them only when its size
+estimate (or, with adaptive execution, the measured size) is under the
+broadcast threshold, and falls back to a shuffle join beyond it.
 """
 
 from __future__ import annotations
@@ -10,18 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension table (rows) that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+def dimension(df: DataFrame) -> DataFrame:
+    """A dimension table for a join, with the strategy left to Spark.
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so checking a large table
-    costs no more than reading that many rows.
+    Spark broadcasts a side whose estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold``; adaptive execution re-checks
+    against measured sizes at run time and otherwise keeps a shuffle join.
+    No row count is taken, so checking costs no extra job.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return df
 
 
 def listed_stations(regional: DataFrame, region: str) -> DataFrame:
@@ -31,12 +29,12 @@ def listed_stations(regional: DataFrame, region: str) -> DataFrame:
 
 def semi_join_listed(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Readings whose station appears in ``stations``; repeats in the list change nothing."""
-    return readings.join(broadcast_if_small(stations.select("station")), "station", "left_semi")
+    return readings.join(dimension(stations.select("station")), "station", "left_semi")
 
 
 def join_listed(readings: DataFrame, listing: DataFrame) -> DataFrame:
     """Readings joined to every listing row: a station listed k times gives k copies."""
-    return readings.join(broadcast_if_small(listing.select("station")), "station", "inner")
+    return readings.join(dimension(listing.select("station")), "station", "inner")
 
 
 def coordinates_lookup(stations: DataFrame) -> DataFrame:
@@ -59,7 +57,7 @@ def coordinates_lookup(stations: DataFrame) -> DataFrame:
 
 def attach_coordinates(readings: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``lat`` and ``lon`` of each reading's station; an unknown station fails the job."""
-    joined = readings.join(broadcast_if_small(lookup.withColumn("_known", F.lit(True))), "station", "left")
+    joined = readings.join(dimension(lookup.withColumn("_known", F.lit(True))), "station", "left")
     msg = F.concat(F.lit("reading of a station missing from the registry: "), F.col("station"))
     known = F.col("_known").isNotNull()
     return joined.withColumns(
