@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.plans import climate, forecast, quality
+from tempora.plans import climate, forecast, ingest, quality
 from tempora.sources import tables
 from tempora.sources.tuple_text import write_tuple_text
 from tempora.workspace import fresh_dir
@@ -302,3 +302,41 @@ def forecast_error_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def bandwidth_search(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.bandwidth_search(_temps(spark, folder), _stations(spark, folder))
+
+
+# --- Delivery ingest ------------------------------------------------------------
+
+
+def _lines(spark, folder):
+    return tables.read_reading_lines(spark, folder)
+
+
+def ingest_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.ingest_reading_lines(_lines(spark, folder), _stations(spark, folder))
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the invalid lines into their own table and read it back."""
+    df = ingest.quarantine_bad_lines(_lines(spark, folder), _stations(spark, folder))
+    path = fresh_dir(spark, "quarantine")
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
+
+
+def merge_reading_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.merge_reading_deliveries(
+        _temps(spark, folder), _precip(spark, folder), _lines(spark, folder), _stations(spark, folder)
+    )
+
+
+def refresh_monthly_means(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.refresh_monthly_means(
+        _temps(spark, folder), _precip(spark, folder), _lines(spark, folder), _stations(spark, folder)
+    )
+
+
+def write_readings_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Store both kinds of readings partitioned by kind, year and month; read the store back."""
+    path = fresh_dir(spark, "readings_by_month")
+    ingest.write_readings_by_month(quality.with_kind(_temps(spark, folder), _precip(spark, folder)), path)
+    return ingest.read_store(spark, path)
