@@ -65,3 +65,18 @@ KIND_READINGS = StructType([StructField("kind", StringType())] + READINGS.fields
 
 TEMPERATURE = "temperature"
 PRECIPITATION = "precipitation"
+
+# Valid delivered lines as typed readings that keep where they came from.
+DELIVERED_READINGS = StructType(
+    [
+        StructField("file", StringType()),
+        StructField("line_no", LongType()),
+        StructField("kind", StringType()),
+        StructField("station", StringType()),
+        StructField("date", DateType()),
+        StructField("time", StringType()),
+        StructField("value", DoubleType()),
+        StructField("quality", StringType()),
+        StructField("received_at", TimestampType()),
+    ]
+)
