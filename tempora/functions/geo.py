@@ -19,7 +19,8 @@ def haversine_km(lat1, lon1, lat2, lon2, radius: float = EARTH_RADIUS_KM) -> Col
     rlat1, rlat2 = F.radians(lat1), F.radians(lat2)
     dlat = rlat2 - rlat1
     dlon = F.radians(lon2) - F.radians(lon1)
-    a = F.pow(F.sin(dlat / 2), 2) + F.cos(rlat1) * F.cos(rlat2) * F.pow(F.sin(dlon / 2), 2)
+    s_lat, s_lon = F.sin(dlat / 2), F.sin(dlon / 2)
+    a = s_lat * s_lat + F.cos(rlat1) * F.cos(rlat2) * (s_lon * s_lon)
     a = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
     return F.lit(2.0 * radius) * F.asin(F.sqrt(a))
 

@@ -26,7 +26,8 @@ HALF_YEAR_DAYS = 182
 def gaussian(x, h) -> Column:
     """``exp(-(x/h)^2)`` for a column ``x`` and bandwidth ``h`` (number or column)."""
     h = h if isinstance(h, Column) else F.lit(float(h))
-    return F.exp(-F.pow(x / h, 2))
+    r = x / h
+    return F.exp(-(r * r))
 
 
 def folded_day_gap(date_col: Column, target) -> Column:

@@ -22,6 +22,15 @@ def dimension(df: DataFrame) -> DataFrame:
     return df
 
 
+def broadcast_when_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint ``df`` for broadcast only if it has at most ``max_rows`` rows; else leave it to a shuffle join.
+
+    Counting stops after ``max_rows + 1`` rows.  Use it on tables that are
+    cheap to count, such as ones derived from a checkpointed result.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def listed_stations(regional: DataFrame, region: str) -> DataFrame:
     """Distinct station ids listed under ``region`` (exact text match)."""
     return regional.filter(F.col("region") == F.lit(region)).select("station").distinct()

@@ -46,7 +46,7 @@ from tempora.functions.kernels import (
     nonzero_day_offsets,
 )
 from tempora.operators import aggregates as agg
-from tempora.operators.joins import dimension, coordinates_lookup
+from tempora.operators.joins import broadcast_when_small, coordinates_lookup, dimension
 
 # Forecast slots of the original script: 22:00 down to 04:00 in two-hour steps, then 00:00.
 DEFAULT_SLOTS = (
@@ -57,6 +57,8 @@ HOURLY_SLOTS = tuple(slot_text(h * 3600) for h in range(24))
 DEFAULT_TARGET_DATE = dt.date(2013, 7, 4)
 DEFAULT_LAT, DEFAULT_LON = 58.4274, 14.826
 DEFAULT_BANDWIDTHS = (H_DISTANCE_KM, H_DATE_DAYS, H_TIME_HOURS)
+# Largest band of (target date, history date) pairs that is broadcast.
+BAND_BROADCAST_ROWS = 2_000_000
 
 
 def history_cutoff(target_date: Column, legacy: bool = False) -> Column:
@@ -155,14 +157,36 @@ def forecast_place(
 ) -> DataFrame:
     """(slot, pred_sum, pred_product) for one place and date, in slot order.
 
-    One pass over the history: each task folds its readings into one
-    partial sum per slot, so only slots-many rows are shuffled.
+    One pass over the history.  The distance and date weights depend on
+    the reading only, the time weight only on its time of day, so the
+    readings are first folded into one row per time of day (a few hundred
+    at most, pre-aggregated in every task); the slot weights are then
+    applied to that small table.
     """
-    w = history_kernel_weights(temps, stations, lat, lon, target_date, slots, bandwidths, legacy)
+    h_dist, h_date, h_time = bandwidths
+    target = F.lit(target_date)
+    hist = temps.filter(F.col("date") < history_cutoff(target, legacy)).select("station", "date", "time", "value")
+    joined = hist.join(_station_weights(stations, lat, lon, h_dist, legacy), "station", "left")
+    w_dist = F.when(F.col("_known").isNotNull(), F.col("w_dist")).otherwise(_unknown_station(F.col("station")).cast("double"))
+    w_date = gaussian(folded_day_gap(F.col("date"), target), h_date)
     v = F.col("value")
-    out = w.groupBy("slot_idx", "slot").agg(
-        F.try_divide(F.sum(F.col("w_sum") * v), F.sum("w_sum")).alias("pred_sum"),
-        F.try_divide(F.sum(F.col("w_product") * v), F.sum("w_product")).alias("pred_product"),
+    by_time = (
+        joined.select(seconds_of_day("time", legacy).alias("sec"), v, w_dist.alias("wd"), w_date.alias("wg"))
+        .groupBy("sec")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(v).alias("sv"),
+            F.sum((F.col("wd") + F.col("wg")) * v).alias("dg_v"),
+            F.sum(F.col("wd") + F.col("wg")).alias("dg"),
+            F.sum(F.col("wd") * F.col("wg") * v).alias("p_v"),
+            F.sum(F.col("wd") * F.col("wg")).alias("p"),
+        )
+    )
+    per_slot = by_time.select("*", F.explode(_slot_array(slots, legacy)).alias("_slot"))
+    wt = gaussian(hour_gap(F.col("sec"), F.col("_slot.slot_sec")), h_time)
+    out = per_slot.groupBy(F.col("_slot.slot_idx").alias("slot_idx"), F.col("_slot.slot").alias("slot")).agg(
+        F.try_divide(F.sum(F.col("dg_v") + wt * F.col("sv")), F.sum(F.col("dg") + wt * F.col("n"))).alias("pred_sum"),
+        F.try_divide(F.sum(F.col("p_v") * wt), F.sum(F.col("p") * wt)).alias("pred_product"),
     )
     return out.orderBy("slot_idx").select("slot", "pred_sum", "pred_product")
 
@@ -194,7 +218,8 @@ def _cut_index(targets: DataFrame, history_dates: DataFrame) -> tuple[DataFrame,
     """Number the distinct cut-offs and map each history date to the first cut-off after it.
 
     Returns (cuts: cut, k), (dates: date, k) and the number of cut-offs.
-    Both tables are bounded by the calendar span, not by the data volume.
+    Both tables are bounded by the calendar span, not by the data volume;
+    they are checkpointed once because several branches of the plan use them.
     """
     cuts = targets.select("cut").distinct()
     marks = cuts.select(F.col("cut").alias("d"), F.lit(1).alias("is_cut")).unionByName(
@@ -203,9 +228,9 @@ def _cut_index(targets: DataFrame, history_dates: DataFrame) -> tuple[DataFrame,
     # One ordered pass over at most (days + cut-offs) rows: the running count of
     # cut-offs at or before a date gives the index of the first cut-off after it.
     w = Window.orderBy(F.col("d"), F.col("is_cut").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = marks.withColumn("_before", F.sum("is_cut").over(w))
-    n_cuts = cuts.count()
+    ranked = marks.withColumn("_before", F.sum("is_cut").over(w)).checkpoint()
     cut_k = ranked.filter("is_cut = 1").select(F.col("d").alias("cut"), F.col("_before").alias("k"))
+    n_cuts = cut_k.count()
     date_k = ranked.filter("is_cut = 0").select(F.col("d").alias("date"), (F.col("_before") + 1).alias("k"))
     return cut_k, date_k.filter(F.col("k") <= n_cuts), n_cuts
 
@@ -245,10 +270,10 @@ def forecast_targets(
         history_cutoff(F.col("target_date"), legacy).alias("cut"),
         seconds_of_day("slot", legacy).alias("slot_sec"),
         F.explode(combos).alias("_h"),
-    ).select("*", "_h.*").drop("_h")
+    ).select("*", "_h.*").drop("_h").checkpoint()
 
     hist = temps.select(
-        "station", "date", seconds_of_day("time", legacy).alias("sec"), agg.exact("value").alias("v")
+        "station", "date", seconds_of_day("time", legacy).alias("sec"), "value", agg.exact("value").alias("v")
     )
     cut_k, date_k, n_cuts = _cut_index(tg, hist.select("date").distinct())
     tg = tg.join(F.broadcast(cut_k), "cut")
@@ -264,9 +289,13 @@ def forecast_targets(
         dense.join(per_k, ["station", "sec", "k"], "left")
         .select(
             "station", "sec", "k",
-            F.sum(F.coalesce("_v", F.lit(0).cast(agg.MEASURE_DECIMAL))).over(running).alias("cum_v"),
+            F.sum(F.coalesce("_v", F.lit(0).cast(agg.MEASURE_DECIMAL))).over(running).cast("double").alias("cum_v"),
             F.sum(F.coalesce("_n", F.lit(0))).over(running).alias("cum_n"),
         )
+        # The series are few and small, so adaptive execution packs them into
+        # one or two tasks; each running sum is then weighed once per slot, so
+        # spread them over all shuffle partitions first.
+        .repartition(int(temps.sparkSession.conf.get("spark.sql.shuffle.partitions")), "station", "sec", "k")
     )
 
     # Date-weighted sums over the band of days with a non-zero date weight.
@@ -287,12 +316,16 @@ def forecast_targets(
         .filter(F.col("date") < F.col("cut"))
         .withColumn("w_date", gaussian(folded_day_gap(F.col("date"), F.col("target_date")), F.col("h_date")))
     )
-    near = hist.join(dimension(band), "date").groupBy("target_date", "cut", "h_date", "station", "sec").agg(
-        F.sum(F.col("w_date") * F.col("v")).alias("band_v"), F.sum("w_date").alias("band_n")
-    )
+    # The band has at most (distinct target dates x offsets) rows; it is
+    # broadcast when that is small and shuffled on the date otherwise.
+    near = hist.join(broadcast_when_small(band, BAND_BROADCAST_ROWS), "date").groupBy(
+        "target_date", "cut", "h_date", "station", "sec"
+    ).agg(F.sum(F.col("w_date") * F.col("value")).alias("band_v"), F.sum("w_date").alias("band_n"))
 
     # Per (target date, slot, bandwidths, station): fold the time of day.
-    slot_keys = tg.select("k", "target_date", "cut", "h_date", "h_time", "slot_sec").distinct()
+    # Distinct (cut-off, date, bandwidths, slot) keys: bounded by the calendar
+    # span times the slots and bandwidth triples, so they are broadcast.
+    slot_keys = F.broadcast(tg.select("k", "target_date", "cut", "h_date", "h_time", "slot_sec").distinct())
     w_time = gaussian(hour_gap(F.col("sec"), F.col("slot_sec")), F.col("h_time"))
     by_key = ["k", "target_date", "cut", "h_date", "h_time", "slot_sec", "station"]
     x = slot_keys.join(cum, "k").groupBy(*by_key).agg(
