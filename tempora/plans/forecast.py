@@ -275,28 +275,40 @@ def forecast_targets(
     hist = temps.select(
         "station", "date", seconds_of_day("time", legacy).alias("sec"), "value", agg.exact("value").alias("v")
     )
-    cut_k, date_k, n_cuts = _cut_index(tg, hist.select("date").distinct())
-    tg = tg.join(F.broadcast(cut_k), "cut")
-
-    # Running history sums per (station, time of day) before every cut-off.
-    per_k = hist.join(F.broadcast(date_k), "date").groupBy("station", "sec", "k").agg(
-        F.sum("v").alias("_v"), F.count(F.lit(1)).alias("_n")
-    )
-    series = per_k.groupBy("station", "sec").agg(F.min("k").alias("_k0"))
-    dense = series.select("station", "sec", F.explode(F.sequence(F.col("_k0"), F.lit(n_cuts))).alias("k"))
-    running = Window.partitionBy("station", "sec").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = (
-        dense.join(per_k, ["station", "sec", "k"], "left")
-        .select(
-            "station", "sec", "k",
-            F.sum(F.coalesce("_v", F.lit(0).cast(agg.MEASURE_DECIMAL))).over(running).cast("double").alias("cum_v"),
-            F.sum(F.coalesce("_n", F.lit(0))).over(running).alias("cum_n"),
+    first_cut, last_cut, n_cuts = tg.agg(F.min("cut"), F.max("cut"), F.count_distinct("cut")).first()
+    parts = int(temps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    if n_cuts == 1:
+        # One cut-off (one date, or one year in legacy mode): the history is a
+        # plain date filter, pushed into the scan.
+        tg = tg.withColumn("k", F.lit(1).cast("long"))
+        cum = (
+            hist.filter(F.col("date") < F.lit(first_cut))
+            .groupBy("station", "sec")
+            .agg(F.sum("v").cast("double").alias("cum_v"), F.count(F.lit(1)).alias("cum_n"))
+            .withColumn("k", F.lit(1).cast("long"))
         )
-        # The series are few and small, so adaptive execution packs them into
-        # one or two tasks; each running sum is then weighed once per slot, so
-        # spread them over all shuffle partitions first.
-        .repartition(int(temps.sparkSession.conf.get("spark.sql.shuffle.partitions")), "station", "sec", "k")
-    )
+    else:
+        # Running history sums per (station, time of day) before every cut-off.
+        cut_k, date_k, n_cuts = _cut_index(tg, hist.select("date").distinct())
+        tg = tg.join(F.broadcast(cut_k), "cut")
+        per_k = hist.join(F.broadcast(date_k), "date").groupBy("station", "sec", "k").agg(
+            F.sum("v").alias("_v"), F.count(F.lit(1)).alias("_n")
+        )
+        series = per_k.groupBy("station", "sec").agg(F.min("k").alias("_k0"))
+        dense = series.select("station", "sec", F.explode(F.sequence(F.col("_k0"), F.lit(n_cuts))).alias("k"))
+        running = Window.partitionBy("station", "sec").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cum = (
+            dense.join(per_k, ["station", "sec", "k"], "left")
+            .select(
+                "station", "sec", "k",
+                F.sum(F.coalesce("_v", F.lit(0).cast(agg.MEASURE_DECIMAL))).over(running).cast("double").alias("cum_v"),
+                F.sum(F.coalesce("_n", F.lit(0))).over(running).alias("cum_n"),
+            )
+        )
+    # The running sums are few and small, so adaptive execution would pack them
+    # into one or two tasks; each is weighed once per slot, so spread them first.
+    cum = cum.repartition(parts, "station", "sec", "k")
 
     # Date-weighted sums over the band of days with a non-zero date weight.
     date_hs = sorted({float(b) for _, b, _ in bandwidths})
@@ -318,7 +330,13 @@ def forecast_targets(
     )
     # The band has at most (distinct target dates x offsets) rows; it is
     # broadcast when that is small and shuffled on the date otherwise.
-    near = hist.join(broadcast_when_small(band, BAND_BROADCAST_ROWS), "date").groupBy(
+    # Band days lie within a year and the widest offset before the last cut-off;
+    # bounding the history by them lets the scan skip everything older.
+    reach = max((abs(o) for h in date_hs for o in nonzero_day_offsets(h)), default=0) + 366
+    near_hist = hist.filter(
+        F.col("date").between(F.lit(first_cut - dt.timedelta(days=reach)), F.lit(last_cut))
+    )
+    near = near_hist.join(broadcast_when_small(band, BAND_BROADCAST_ROWS), "date").groupBy(
         "target_date", "cut", "h_date", "station", "sec"
     ).agg(F.sum(F.col("w_date") * F.col("value")).alias("band_v"), F.sum("w_date").alias("band_n"))
 

@@ -73,3 +73,19 @@ def test_no_history_target_has_no_rows(spark, data):
     temps, stations = data
     got = _engine(spark, temps, stations)
     assert not any(k[0] == 4 for k in got)
+
+
+@pytest.mark.parametrize("legacy", [False, True])
+def test_single_cutoff_path_matches_direct(spark, data, legacy):
+    temps, stations = data
+    day = dt.date(1995, 6, 15)
+    places = [(10, 58.4274, 14.826), (11, 60.0, 17.5), (12, 56.0, 13.0)]
+    rows = [(tid, lat, lon, day, s) for tid, lat, lon in places for s in SLOTS]
+    targets = spark.createDataFrame(rows, "tid long, lat double, lon double, target_date date, slot string")
+    got = {(r.tid, r.slot): (r.pred_sum, r.pred_product)
+           for r in fc.forecast_targets(temps, stations, targets, ["tid"], legacy=legacy).collect()}
+    want = {}
+    for tid, lat, lon in places:
+        for r in fc.forecast_place(temps, stations, lat, lon, day, SLOTS, legacy=legacy).collect():
+            want[(tid, r.slot)] = (r.pred_sum, r.pred_product)
+    _same(got, want)
