@@ -340,3 +340,7 @@ def write_readings_by_month(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_dir(spark, "readings_by_month")
     ingest.write_readings_by_month(quality.with_kind(_temps(spark, folder), _precip(spark, folder)), path)
     return ingest.read_store(spark, path)
+
+
+def bandwidth_optimization(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.bandwidth_optimization(_temps(spark, folder), _stations(spark, folder))

@@ -340,25 +340,26 @@ def forecast_targets(
         "target_date", "cut", "h_date", "station", "sec"
     ).agg(F.sum(F.col("w_date") * F.col("value")).alias("band_v"), F.sum("w_date").alias("band_n"))
 
-    # Per (target date, slot, bandwidths, station): fold the time of day.
-    # Distinct (cut-off, date, bandwidths, slot) keys: bounded by the calendar
-    # span times the slots and bandwidth triples, so they are broadcast.
-    slot_keys = F.broadcast(tg.select("k", "target_date", "cut", "h_date", "h_time", "slot_sec").distinct())
+    # Per (cut-off, slot, time bandwidth, station): fold the time of day into
+    # the history sums; per (target date, slot, bandwidths, station) likewise
+    # for the date band.  Both key sets are bounded by the calendar span times
+    # the slots and bandwidths, so they are broadcast.
     w_time = gaussian(hour_gap(F.col("sec"), F.col("slot_sec")), F.col("h_time"))
-    by_key = ["k", "target_date", "cut", "h_date", "h_time", "slot_sec", "station"]
-    x = slot_keys.join(cum, "k").groupBy(*by_key).agg(
+    hist_keys = F.broadcast(tg.select("k", "h_time", "slot_sec").distinct())
+    x = hist_keys.join(cum, "k").groupBy("k", "h_time", "slot_sec", "station").agg(
         F.sum(F.col("cum_v")).alias("hist_v"), F.sum("cum_n").alias("hist_n"),
         F.sum(w_time * F.col("cum_v")).alias("time_v"), F.sum(w_time * F.col("cum_n")).alias("time_n"),
     )
-    y = slot_keys.join(near, ["target_date", "cut", "h_date"]).groupBy(*by_key).agg(
+    band_keys = F.broadcast(tg.select("target_date", "cut", "h_date", "h_time", "slot_sec").distinct())
+    band_key = ["target_date", "cut", "h_date", "h_time", "slot_sec", "station"]
+    y = band_keys.join(near, ["target_date", "cut", "h_date"]).groupBy(*band_key).agg(
         F.sum("band_v").alias("date_v"), F.sum("band_n").alias("date_n"),
         F.sum(w_time * F.col("band_v")).alias("prod_v"), F.sum(w_time * F.col("band_n")).alias("prod_n"),
     )
     lookup = dimension(
         coordinates_lookup(stations).select("station", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"), F.lit(True).alias("_known"))
     )
-    z = x.join(y, by_key, "left").na.fill(0.0, ["date_v", "date_n", "prod_v", "prod_n"]).join(lookup, "station", "left")
-    z = z.withColumns(
+    x = x.join(lookup, "station", "left").withColumns(
         {
             "s_lat": F.when(F.col("_known").isNotNull(), F.col("s_lat")).otherwise(_unknown_station(F.col("station")).cast("double")),
             "s_lon": F.when(F.col("_known").isNotNull(), F.col("s_lon")).otherwise(_unknown_station(F.col("station")).cast("double")),
@@ -366,7 +367,11 @@ def forecast_targets(
     )
 
     # Per target: combine its stations.
-    pairs = tg.join(z, ["k", "target_date", "cut", "h_date", "h_time", "slot_sec"])
+    pairs = (
+        tg.join(x, ["k", "h_time", "slot_sec"])
+        .join(y, band_key, "left")
+        .na.fill(0.0, ["date_v", "date_n", "prod_v", "prod_n"])
+    )
     if exclude_col:
         pairs = pairs.filter(F.col(exclude_col).isNull() | (F.col("station") != F.col(exclude_col)))
     w_dist = gaussian(place_distance_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"), legacy), F.col("h_distance"))
@@ -530,6 +535,8 @@ def bandwidth_errors(temps: DataFrame, stations: DataFrame, bandwidths, test_dat
     return bt.groupBy("h_distance", "h_date", "h_time").agg(
         F.avg(F.abs(F.col("pred_sum") - F.col("actual"))).alias("mae_sum"),
         F.avg(F.abs(F.col("pred_product") - F.col("actual"))).alias("mae_product"),
+        F.count("pred_product").alias("n_product"),
+        F.count(F.lit(1)).alias("n_cases"),
     )
 
 
@@ -543,11 +550,50 @@ def bandwidth_search(
 ) -> DataFrame:
     """Back-test error of every grid triple; ``best`` marks the smallest mae_product."""
     grid = [(a, b, c) for a in distances for b in dates for c in times]
-    errs = bandwidth_errors(temps, stations, grid, test_date)
+    errs = bandwidth_errors(temps, stations, grid, test_date).drop("n_product", "n_cases")
     order = Window.orderBy(F.col("mae_product").asc_nulls_last(), "h_distance", "h_date", "h_time")
     return errs.withColumn("best", F.row_number().over(order) == 1)
 
 
+def bandwidth_optimization(
+    temps: DataFrame,
+    stations: DataFrame,
+    test_date: dt.date = DEFAULT_TARGET_DATE,
+    start: tuple[float, float, float] = DEFAULT_BANDWIDTHS,
+    rounds: int = 6,
+    ratio: float = 2.0,
+) -> DataFrame:
+    """Tune the three bandwidths continuously by a shrinking multiplicative pattern search.
+
+    Each round evaluates the 27 points ``center * ratio^{-1,0,1}`` per axis
+    in one Spark plan (the back-test of :func:`bandwidth_errors`) and moves
+    to the point with the smallest mae_product among those that forecast
+    every case; when the centre is already best, the ratio shrinks to its
+    square root.  Only 27 error rows per round reach the driver.
+
+    Returns one row per round: round, h_distance, h_date, h_time,
+    mae_sum, mae_product, ratio (of that round), final (last row).
+    """
+    spark = temps.sparkSession
+    center, trace = tuple(float(x) for x in start), []
+    for i in range(rounds):
+        steps = (1.0 / ratio, 1.0, ratio)
+        cands = sorted({(center[0] * a, center[1] * b, center[2] * c) for a in steps for b in steps for c in steps})
+        rows = bandwidth_errors(temps, stations, cands, test_date).collect()
+        full = [r for r in rows if r.n_product == r.n_cases and r.mae_product is not None]
+        if not full:
+            break
+        best = min(full, key=lambda r: (r.mae_product, r.h_distance, r.h_date, r.h_time))
+        trace.append((i, best.h_distance, best.h_date, best.h_time, best.mae_sum, best.mae_product, ratio))
+        moved = (best.h_distance, best.h_date, best.h_time) != center
+        center = (best.h_distance, best.h_date, best.h_time)
+        if not moved:
+            ratio = ratio ** 0.5
+    schema = "round int, h_distance double, h_date double, h_time double, mae_sum double, mae_product double, ratio double"
+    out = spark.createDataFrame(trace, schema)
+    return out.withColumn("final", F.col("round") == F.lit(len(trace) - 1))
+
+
 # --- SQL definitions ------------------------------------------------------------
 
 _SLOT_ROWS = ", ".join(f"('{s}', {int(s[:2]) * 3600 + int(s[3:5]) * 60 + int(s[6:])})" for s in DEFAULT_SLOTS)

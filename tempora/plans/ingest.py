@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.operators import aggregates as agg
-from tempora.operators.joins import dimension
+from tempora.operators.joins import broadcast_when_small, dimension
 from tempora.plans.quality import with_kind
 from tempora.schemas import PRECIPITATION, TEMPERATURE
 
@@ -123,21 +123,32 @@ def latest_deliveries(valid: DataFrame) -> DataFrame:
     return won.select(*READING_KEY, "_w.value", "_w.quality", "_w.received_at", "_w.file", "_w.line_no")
 
 
+# Largest set of delivered readings broadcast against the stored readings.
+MERGE_BROADCAST_ROWS = 5_000_000
+
+
 def merge_deliveries(base: DataFrame, winners: DataFrame) -> DataFrame:
     """Stored rows with every delivered reading replaced by its winner.
 
     ``base`` has kind, station, date, time, value, quality; rows whose
-    reading has no delivery stay as they are, repeats included.
+    reading has no delivery stay as they are, repeats included.  The
+    winners are broadcast when their count is under a bound, so the stored
+    readings stream through the anti join without being shuffled.
     """
-    keep = base.join(winners.select(*READING_KEY), READING_KEY, "left_anti")
+    keys = broadcast_when_small(winners.select(*READING_KEY), MERGE_BROADCAST_ROWS)
+    keep = base.join(keys, READING_KEY, "left_anti")
     return keep.unionByName(winners.select(*READING_KEY, "value", "quality"))
 
 
 def merge_reading_deliveries(
     temps: DataFrame, precip: DataFrame, lines: DataFrame, stations: DataFrame
 ) -> DataFrame:
-    """Both reading tables after applying the valid deliveries, latest wins."""
-    winners = latest_deliveries(ingest_reading_lines(lines, stations))
+    """Both reading tables after applying the valid deliveries, latest wins.
+
+    The winners (one row per delivered reading) are checkpointed once, as
+    they are both counted and joined.
+    """
+    winners = latest_deliveries(ingest_reading_lines(lines, stations)).checkpoint()
     return merge_deliveries(with_kind(temps, precip), winners)
 
 
@@ -149,14 +160,37 @@ def touched_station_months(valid: DataFrame, kind: str = TEMPERATURE) -> DataFra
 
 
 def refresh_monthly_means(temps: DataFrame, precip: DataFrame, lines: DataFrame, stations: DataFrame) -> DataFrame:
-    """Monthly means of daily midranges, recomputed only for the station-months a delivery touched."""
-    valid = ingest_reading_lines(lines, stations)
-    merged = merge_deliveries(with_kind(temps, precip), latest_deliveries(valid)).filter(F.col("kind") == TEMPERATURE)
-    touched = touched_station_months(valid)
-    scoped = merged.withColumns({"year": F.year("date"), "month": F.month("date")}).join(
-        touched, ["station", "year", "month"], "left_semi"
+    """Monthly means of daily midranges, recomputed only for the station-months a delivery touched.
+
+    Only stored temperature rows of the touched station-months are read:
+    the months' overall date range is pushed into the scan and a semi join
+    keeps the touched (station, month) pairs before the merge.
+    ``precip`` is accepted for symmetry with the merge; precipitation rows
+    never touch a temperature mean.
+    """
+    valid = ingest_reading_lines(lines, stations).filter(F.col("kind") == TEMPERATURE).checkpoint()
+    touched = touched_station_months(valid).checkpoint()
+    first, last = valid.agg(F.min("date"), F.max("date")).first()
+    if first is None:
+        return agg.monthly_mean_of_days(agg.daily_min_max(temps.limit(0)))
+    lo, hi = first.replace(day=1), _month_end(last)
+    month_key = ["station", "year", "month"]
+    scope = broadcast_when_small(touched, MERGE_BROADCAST_ROWS)
+    base = (
+        temps.filter(F.col("date").between(F.lit(lo), F.lit(hi)))
+        .withColumns({"year": F.year("date"), "month": F.month("date")})
+        .join(scope, month_key, "left_semi")
+        .select(F.lit(TEMPERATURE).alias("kind"), "station", "date", "time", "value", "quality")
     )
-    return agg.monthly_mean_of_days(agg.daily_min_max(scoped))
+    merged = merge_deliveries(base, latest_deliveries(valid).checkpoint())
+    return agg.monthly_mean_of_days(agg.daily_min_max(merged))
+
+
+def _month_end(day):
+    import datetime as dt
+
+    nxt = (day.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    return nxt - dt.timedelta(days=1)
 
 
 # --- Stores ---------------------------------------------------------------------
