@@ -344,3 +344,11 @@ def write_readings_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def bandwidth_optimization(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.bandwidth_optimization(_temps(spark, folder), _stations(spark, folder))
+
+
+def station_temperature_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return climate.station_temperature_trend(_temps(spark, folder))
+
+
+def monthly_precipitation_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+    return climate.monthly_precipitation_anomaly(_precip(spark, folder))

@@ -668,3 +668,75 @@ SELECT station, date, time, value, CAST(year(date) AS INTEGER) AS year, CAST(mon
          + CAST(substr(time, 7, 2) AS INTEGER) AS seconds
 FROM temperature_readings
 """
+
+
+# --- Trends and precipitation anomalies -------------------------------------
+
+
+def station_temperature_trend(temps: DataFrame, first: int = 1960, last: int = 2014) -> DataFrame:
+    """Least-squares trend of each station's monthly mean temperature, in degrees per decade.
+
+    The regression runs over the station's monthly means of daily midranges
+    against the month's midpoint in years; months without readings are left
+    out.  One row per station with at least two months: station, n_months,
+    first_year, last_year, trend_per_decade.
+    """
+    monthly = monthly_means(keep_years(temps, first, last))
+    t = F.col("year") + (F.col("month") - 0.5) / 12.0
+    return (
+        monthly.groupBy("station")
+        .agg(
+            F.count(F.lit(1)).alias("n_months"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            (F.regr_slope(F.col("monthly_avg"), t) * 10.0).alias("trend_per_decade"),
+        )
+        .filter(F.col("n_months") >= 2)
+    )
+
+
+STATION_TEMPERATURE_TREND_SQL = """
+WITH daily AS (
+  SELECT station, date, min(value) AS lo, max(value) AS hi FROM temperature_readings
+  WHERE date BETWEEN DATE '1960-01-01' AND DATE '2014-12-31' GROUP BY station, date),
+monthly AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, station,
+         CAST(sum(CAST(lo AS DECIMAL(18,6)) + CAST(hi AS DECIMAL(18,6))) AS DOUBLE) / (2.0 * count(*)) AS monthly_avg
+  FROM daily GROUP BY 1, 2, 3)
+SELECT station, count(*) AS n_months, min(year) AS first_year, max(year) AS last_year,
+       regr_slope(monthly_avg, year + (month - 0.5) / 12.0) * 10.0 AS trend_per_decade
+FROM monthly GROUP BY station HAVING count(*) >= 2
+"""
+
+
+def monthly_precipitation_anomaly(precip: DataFrame, first: int = 1993, last: int = 2016) -> DataFrame:
+    """Each station-month's precipitation total against the station's mean for that calendar month.
+
+    Totals are exact decimal sums cast to double; ``normal`` averages the station's totals
+    of the same calendar month over the years in range, each year weighing
+    once; the window is partitioned by station and calendar month, so a
+    partition holds at most one row per year.
+    """
+    totals = agg.to_double(agg.monthly_total(keep_years(precip, first, last)), "total_preci")
+    normal = F.avg("total_preci").over(Window.partitionBy("station", "month"))
+    return totals.select(
+        "year",
+        "month",
+        "station",
+        "total_preci",
+        normal.alias("normal"),
+        (F.col("total_preci") - normal).alias("anomaly"),
+    )
+
+
+MONTHLY_PRECIPITATION_ANOMALY_SQL = """
+WITH totals AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, station,
+         sum(CAST(value AS DECIMAL(18,6))) AS total
+  FROM precipitation_readings WHERE date BETWEEN DATE '1993-01-01' AND DATE '2016-12-31'
+  GROUP BY 1, 2, 3)
+SELECT year, month, station, CAST(total AS DOUBLE) AS total_preci,
+       CAST(avg(total) OVER (PARTITION BY station, month) AS DOUBLE) AS normal,
+       CAST(total - avg(total) OVER (PARTITION BY station, month) AS DOUBLE) AS anomaly
+FROM totals
+"""

@@ -19,6 +19,7 @@ CASES = {
             "stations_in_precipitation_band", "stations_in_bands_closed", "stations_in_bands_open", "regional_readings",
             "regional_monthly_precipitation", "regional_monthly_precipitation_inner", "newest_regional_months_top20",
             "station_coordinates", "station_distances", "readings_with_coordinates", "reading_calendar_parts",
+            "station_temperature_trend", "monthly_precipitation_anomaly",
         ]),
         (quality, [
             "station_registry_issues", "readings_quality_profile", "duplicate_readings", "conflicting_readings",
