@@ -32,4 +32,4 @@ def rows_at_extreme(df: DataFrame, keys: list[str], col: str, which: str, max_gr
     ext = group_extreme(df, keys, col, which)
     if max_groups is not None:
         ext = F.broadcast(ext)
-    return df.join(ext, keys + [col], "left_semi")
+    return df.join(ext, keys + [col], "left_semi").select(*df.columns)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tempora import jobs
+from tempora import jobs, steps
 from tempora.plans import climate, forecast, ingest, quality
 from tests.oracle import assert_same_rows, duck
 
@@ -31,7 +31,19 @@ CASES = {
     for name in names
 }
 
-ORDERED = {n for n, sql in CASES.items() if "LIMIT" in sql}
+STEPS = {
+    name: getattr(steps, f"{name.upper()}_SQL")
+    for name in [
+        "scan_temperature", "scan_precipitation", "scan_stations", "scan_region_stations", "lines_to_table",
+        "project_columns", "filter_year_range", "filter_above_threshold", "filter_band_open", "filter_band_closed",
+        "filter_history", "join_station_summaries", "rows_at_year_extreme", "semi_join_region", "inner_join_region",
+        "max_by_year", "min_by_year", "max_by_station", "count_stations_by_month", "daily_min_max",
+        "monthly_mean_of_days", "max_daily_total", "mean_across_stations", "sort_by_measure", "sort_by_period",
+        "top_rows_by_measure", "seconds_of_time", "gaussian_weights", "distance_weights", "date_weights",
+    ]
+}
+
+ORDERED = {n for n, sql in {**CASES, **STEPS}.items() if "LIMIT" in sql}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -50,6 +62,12 @@ def test_job_matches_sql(spark, folder, con, name):
     assert_same_rows(df, con, CASES[name], rel=1e-9, ordered=name in ORDERED)
 
 
+@pytest.mark.parametrize("name", sorted(STEPS))
+def test_step_matches_sql(spark, folder, con, name):
+    df = getattr(steps, name)(spark, folder)
+    assert_same_rows(df, con, STEPS[name], rel=1e-9, ordered=name in ORDERED)
+
+
 def test_quarantine_is_the_complement_of_ingest(spark, folder, con):
     df = jobs.quarantine_bad_lines(spark, folder).select("file", "line_no", "line", "received_at")
     assert_same_rows(df, con, f"SELECT file, line_no, line, received_at FROM ({ingest.QUARANTINE_BAD_LINES_SQL})")
