@@ -28,6 +28,7 @@ Every value sum is an exact decimal; weights are doubles.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tempora.functions.calendar import seconds_of_day, slot_text
-from tempora.functions.geo import place_distance_km
+from tempora.functions.geo import EARTH_RADIUS_KM, place_distance_km
 from tempora.functions.kernels import (
     H_DATE_DAYS,
     H_DISTANCE_KM,
@@ -44,9 +45,11 @@ from tempora.functions.kernels import (
     gaussian,
     hour_gap,
     nonzero_day_offsets,
+    zero_beyond,
 )
 from tempora.operators import aggregates as agg
 from tempora.operators.joins import broadcast_when_small, coordinates_lookup, dimension
+from tempora.workspace import materialize
 
 # Forecast slots of the original script: 22:00 down to 04:00 in two-hour steps, then 00:00.
 DEFAULT_SLOTS = (
@@ -219,7 +222,7 @@ def _cut_index(targets: DataFrame, history_dates: DataFrame) -> tuple[DataFrame,
 
     Returns (cuts: cut, k), (dates: date, k) and the number of cut-offs.
     Both tables are bounded by the calendar span, not by the data volume;
-    they are checkpointed once because several branches of the plan use them.
+    they are written once because several branches of the plan use them.
     """
     cuts = targets.select("cut").distinct()
     marks = cuts.select(F.col("cut").alias("d"), F.lit(1).alias("is_cut")).unionByName(
@@ -228,7 +231,7 @@ def _cut_index(targets: DataFrame, history_dates: DataFrame) -> tuple[DataFrame,
     # One ordered pass over at most (days + cut-offs) rows: the running count of
     # cut-offs at or before a date gives the index of the first cut-off after it.
     w = Window.orderBy(F.col("d"), F.col("is_cut").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = marks.withColumn("_before", F.sum("is_cut").over(w)).checkpoint()
+    ranked = materialize(marks.withColumn("_before", F.sum("is_cut").over(w)), "forecast-cut-index")
     cut_k = ranked.filter("is_cut = 1").select(F.col("d").alias("cut"), F.col("_before").alias("k"))
     n_cuts = cut_k.count()
     date_k = ranked.filter("is_cut = 0").select(F.col("d").alias("date"), (F.col("_before") + 1).alias("k"))
@@ -270,7 +273,8 @@ def forecast_targets(
         history_cutoff(F.col("target_date"), legacy).alias("cut"),
         seconds_of_day("slot", legacy).alias("slot_sec"),
         F.explode(combos).alias("_h"),
-    ).select("*", "_h.*").drop("_h").checkpoint()
+    ).select("*", "_h.*").drop("_h")
+    tg = materialize(tg, "forecast-targets")
 
     hist = temps.select(
         "station", "date", seconds_of_day("time", legacy).alias("sec"), "value", agg.exact("value").alias("v")
@@ -340,48 +344,115 @@ def forecast_targets(
         "target_date", "cut", "h_date", "station", "sec"
     ).agg(F.sum(F.col("w_date") * F.col("value")).alias("band_v"), F.sum("w_date").alias("band_n"))
 
-    # Per (cut-off, slot, time bandwidth, station): fold the time of day into
-    # the history sums; per (target date, slot, bandwidths, station) likewise
-    # for the date band.  Both key sets are bounded by the calendar span times
-    # the slots and bandwidths, so they are broadcast.
+    # Fold the time of day into the history sums, per (cut-off, slot, time
+    # bandwidth, station), and into the date-band sums, per (target date,
+    # slot, bandwidths, station).  The slots and time bandwidths in use are a
+    # short list (bounded by the seconds of a day times the bandwidths), so
+    # they are generated per row rather than joined.
+    slot_rows = tg.select("h_time", "slot_sec").distinct().orderBy("h_time", "slot_sec").collect()
+    slot_list = F.array(
+        *[F.struct(F.lit(r.h_time).alias("h_time"), F.lit(r.slot_sec).alias("slot_sec")) for r in slot_rows]
+    )
     w_time = gaussian(hour_gap(F.col("sec"), F.col("slot_sec")), F.col("h_time"))
-    hist_keys = F.broadcast(tg.select("k", "h_time", "slot_sec").distinct())
-    x = hist_keys.join(cum, "k").groupBy("k", "h_time", "slot_sec", "station").agg(
-        F.sum(F.col("cum_v")).alias("hist_v"), F.sum("cum_n").alias("hist_n"),
-        F.sum(w_time * F.col("cum_v")).alias("time_v"), F.sum(w_time * F.col("cum_n")).alias("time_n"),
+    hist_key = ["k", "h_time", "slot_sec"]
+    x = (
+        cum.select("*", F.explode(slot_list).alias("_s")).select("*", "_s.*").drop("_s")
+        .groupBy(*hist_key, "station")
+        .agg(
+            F.sum(F.col("cum_v")).alias("hist_v"), F.sum("cum_n").cast("double").alias("hist_n"),
+            F.sum(w_time * F.col("cum_v")).alias("time_v"), F.sum(w_time * F.col("cum_n")).alias("time_n"),
+        )
     )
-    band_keys = F.broadcast(tg.select("target_date", "cut", "h_date", "h_time", "slot_sec").distinct())
-    band_key = ["target_date", "cut", "h_date", "h_time", "slot_sec", "station"]
-    y = band_keys.join(near, ["target_date", "cut", "h_date"]).groupBy(*band_key).agg(
-        F.sum("band_v").alias("date_v"), F.sum("band_n").alias("date_n"),
-        F.sum(w_time * F.col("band_v")).alias("prod_v"), F.sum(w_time * F.col("band_n")).alias("prod_n"),
+    x = materialize(x, "forecast-history-sums")
+    band_key = ["target_date", "cut", "h_date", "h_time", "slot_sec"]
+    y = (
+        near.select("*", F.explode(slot_list).alias("_s")).select("*", "_s.*").drop("_s")
+        .groupBy(*band_key, "station")
+        .agg(
+            F.sum("band_v").alias("date_v"), F.sum("band_n").alias("date_n"),
+            F.sum(w_time * F.col("band_v")).alias("prod_v"), F.sum(w_time * F.col("band_n")).alias("prod_n"),
+        )
     )
-    lookup = dimension(
-        coordinates_lookup(stations).select("station", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"), F.lit(True).alias("_known"))
+    y = materialize(y, "forecast-band-sums")
+
+    # Both summaries are read several times below; they hold one row per key
+    # and station (cut-offs or target dates times slots times stations), so
+    # they are written once instead of recomputed from the readings.
+
+    # The date and time terms of the summed kernel do not depend on the
+    # target's position: sum them over all stations once per key.
+    xt = x.groupBy(*hist_key).agg(
+        F.sum("time_v").alias("all_time_v"), F.sum("time_n").alias("all_time_n"), F.sum("hist_n").alias("all_hist_n")
     )
-    x = x.join(lookup, "station", "left").withColumns(
-        {
-            "s_lat": F.when(F.col("_known").isNotNull(), F.col("s_lat")).otherwise(_unknown_station(F.col("station")).cast("double")),
-            "s_lon": F.when(F.col("_known").isNotNull(), F.col("s_lon")).otherwise(_unknown_station(F.col("station")).cast("double")),
-        }
+    yt = y.groupBy(*band_key).agg(F.sum("date_v").alias("all_date_v"), F.sum("date_n").alias("all_date_n"))
+    target_key = [*keys, "slot", "h_distance", "h_date", "h_time"]
+    base = tg.join(xt, hist_key).join(yt, band_key, "left").na.fill(0.0, ["all_date_v", "all_date_n"])
+    if exclude_col:
+        own_x = x.select(*hist_key, F.col("station").alias(exclude_col), "time_v", "time_n", "hist_n")
+        own_y = y.select(*band_key, F.col("station").alias(exclude_col), "date_v", "date_n")
+        base = (
+            base.join(own_x, [*hist_key, exclude_col], "left").join(own_y, [*band_key, exclude_col], "left")
+            .na.fill(0.0, ["time_v", "time_n", "hist_n", "date_v", "date_n"])
+            .withColumns(
+                {
+                    "all_time_v": F.col("all_time_v") - F.col("time_v"),
+                    "all_time_n": F.col("all_time_n") - F.col("time_n"),
+                    "all_hist_n": F.col("all_hist_n") - F.col("hist_n"),
+                    "all_date_v": F.col("all_date_v") - F.col("date_v"),
+                    "all_date_n": F.col("all_date_n") - F.col("date_n"),
+                }
+            )
+        )
+    base = base.filter(F.col("all_hist_n") > 0).select(
+        *target_key, "all_time_v", "all_time_n", "all_date_v", "all_date_n"
     )
 
-    # Per target: combine its stations.
+    # The distance weight is exactly 0.0 beyond about 27.3 bandwidths, so a
+    # target only meets stations in its own latitude band and the two next
+    # to it, the bands being that distance wide (an exact equi-join).  In
+    # legacy mode the axes are swapped and one band holds every station.
+    reach_km = max(zero_beyond(float(h)) for h, _, _ in bandwidths) + 1.0
+    band_deg = math.degrees(reach_km / EARTH_RADIUS_KM)
+    lookup = dimension(coordinates_lookup(stations).withColumn("_known", F.lit(True)))
+    with_history = x.select("station").distinct().join(lookup, "station", "left")
+    known = F.col("_known").isNotNull()
+    station_cells = with_history.select(
+        "station",
+        F.when(known, F.col("lat")).otherwise(_unknown_station(F.col("station")).cast("double")).alias("s_lat"),
+        F.when(known, F.col("lon")).otherwise(_unknown_station(F.col("station")).cast("double")).alias("s_lon"),
+    )
+    if legacy:
+        station_cells = station_cells.withColumn("cell", F.lit(0).cast("long"))
+        cells = F.array(F.lit(0).cast("long"))
+    else:
+        station_cells = station_cells.withColumn("cell", F.floor(F.col("s_lat") / band_deg))
+        c = F.floor(F.col("lat") / band_deg)
+        cells = F.array(c - 1, c, c + 1)
+    extra_cols = [exclude_col] if exclude_col and exclude_col not in target_key else []
     pairs = (
-        tg.join(x, ["k", "h_time", "slot_sec"])
-        .join(y, band_key, "left")
-        .na.fill(0.0, ["date_v", "date_n", "prod_v", "prod_n"])
+        tg.select(*target_key, *extra_cols, "lat", "lon", "k", "target_date", "cut", "slot_sec", F.explode(cells).alias("cell"))
+        .join(station_cells, "cell")
+        .join(x.select(*hist_key, "station", "hist_v", "hist_n"), [*hist_key, "station"])
+        .join(y.select(*band_key, "station", "prod_v", "prod_n"), [*band_key, "station"], "left")
+        .na.fill(0.0, ["prod_v", "prod_n"])
     )
     if exclude_col:
         pairs = pairs.filter(F.col(exclude_col).isNull() | (F.col("station") != F.col(exclude_col)))
-    w_dist = gaussian(place_distance_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"), legacy), F.col("h_distance"))
-    pairs = pairs.withColumn("w_dist", w_dist)
-    wd, hv, hn = F.col("w_dist"), F.col("hist_v").cast("double"), F.col("hist_n").cast("double")
-    return pairs.groupBy(*keys, "slot", "h_distance", "h_date", "h_time").agg(
+    wd = gaussian(place_distance_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"), legacy), F.col("h_distance"))
+    close = pairs.withColumn("w_dist", wd).groupBy(*target_key).agg(
+        F.sum(F.col("w_dist") * F.col("hist_v")).alias("near_v"),
+        F.sum(F.col("w_dist") * F.col("hist_n")).alias("near_n"),
+        F.sum(F.col("w_dist") * F.col("prod_v")).alias("near_prod_v"),
+        F.sum(F.col("w_dist") * F.col("prod_n")).alias("near_prod_n"),
+    )
+    out = base.join(close, target_key, "left").na.fill(0.0, ["near_v", "near_n", "near_prod_v", "near_prod_n"])
+    return out.select(
+        *target_key,
         F.try_divide(
-            F.sum(wd * hv + F.col("date_v") + F.col("time_v")), F.sum(wd * hn + F.col("date_n") + F.col("time_n"))
+            F.col("near_v") + F.col("all_date_v") + F.col("all_time_v"),
+            F.col("near_n") + F.col("all_date_n") + F.col("all_time_n"),
         ).alias("pred_sum"),
-        F.try_divide(F.sum(wd * F.col("prod_v")), F.sum(wd * F.col("prod_n"))).alias("pred_product"),
+        F.try_divide(F.col("near_prod_v"), F.col("near_prod_n")).alias("pred_product"),
     )
 
 

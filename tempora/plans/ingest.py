@@ -22,6 +22,7 @@ from tempora.operators import aggregates as agg
 from tempora.operators.joins import broadcast_when_small, dimension
 from tempora.plans.quality import with_kind
 from tempora.schemas import PRECIPITATION, TEMPERATURE
+from tempora.workspace import materialize
 
 # File name prefixes that give the kind of every line of a delivery.
 KIND_PREFIXES = (("temperature-readings", TEMPERATURE), ("precipitation-readings", PRECIPITATION))
@@ -145,10 +146,10 @@ def merge_reading_deliveries(
 ) -> DataFrame:
     """Both reading tables after applying the valid deliveries, latest wins.
 
-    The winners (one row per delivered reading) are checkpointed once, as
-    they are both counted and joined.
+    The winners (one row per delivered reading) are written once, as they
+    are both counted and joined.
     """
-    winners = latest_deliveries(ingest_reading_lines(lines, stations)).checkpoint()
+    winners = materialize(latest_deliveries(ingest_reading_lines(lines, stations)), "delivery-winners")
     return merge_deliveries(with_kind(temps, precip), winners)
 
 
@@ -168,8 +169,8 @@ def refresh_monthly_means(temps: DataFrame, precip: DataFrame, lines: DataFrame,
     ``precip`` is accepted for symmetry with the merge; precipitation rows
     never touch a temperature mean.
     """
-    valid = ingest_reading_lines(lines, stations).filter(F.col("kind") == TEMPERATURE).checkpoint()
-    touched = touched_station_months(valid).checkpoint()
+    valid = materialize(ingest_reading_lines(lines, stations).filter(F.col("kind") == TEMPERATURE), "delivery-valid")
+    touched = touched_station_months(valid)
     first, last = valid.agg(F.min("date"), F.max("date")).first()
     if first is None:
         return agg.monthly_mean_of_days(agg.daily_min_max(temps.limit(0)))
@@ -182,7 +183,7 @@ def refresh_monthly_means(temps: DataFrame, precip: DataFrame, lines: DataFrame,
         .join(scope, month_key, "left_semi")
         .select(F.lit(TEMPERATURE).alias("kind"), "station", "date", "time", "value", "quality")
     )
-    merged = merge_deliveries(base, latest_deliveries(valid).checkpoint())
+    merged = merge_deliveries(base, materialize(latest_deliveries(valid), "delivery-winners"))
     return agg.monthly_mean_of_days(agg.daily_min_max(merged))
 
 

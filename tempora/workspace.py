@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -25,3 +25,15 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing path under the shared folder."""
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    This cuts the lineage in a single pass (a reliable RDD checkpoint would
+    compute the plan twice) and gives the planner real file sizes for the
+    tables that several branches of a job read.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)
