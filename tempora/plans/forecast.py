@@ -280,40 +280,57 @@ def forecast_targets(
         "station", "date", seconds_of_day("time", legacy).alias("sec"), "value", agg.exact("value").alias("v")
     )
     first_cut, last_cut, n_cuts = tg.agg(F.min("cut"), F.max("cut"), F.count_distinct("cut")).first()
-    parts = int(temps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     if n_cuts == 1:
         # One cut-off (one date, or one year in legacy mode): the history is a
         # plain date filter, pushed into the scan.
         tg = tg.withColumn("k", F.lit(1).cast("long"))
-        cum = (
+        per_k = (
             hist.filter(F.col("date") < F.lit(first_cut))
             .groupBy("station", "sec")
-            .agg(F.sum("v").cast("double").alias("cum_v"), F.count(F.lit(1)).alias("cum_n"))
+            .agg(F.sum("v").alias("_v"), F.count(F.lit(1)).alias("_n"))
             .withColumn("k", F.lit(1).cast("long"))
         )
     else:
-        # Running history sums per (station, time of day) before every cut-off.
+        # History sums per (station, time of day) within each interval between
+        # consecutive cut-offs; running sums over the intervals follow below.
         cut_k, date_k, n_cuts = _cut_index(tg, hist.select("date").distinct())
         tg = tg.join(F.broadcast(cut_k), "cut")
         per_k = hist.join(F.broadcast(date_k), "date").groupBy("station", "sec", "k").agg(
             F.sum("v").alias("_v"), F.count(F.lit(1)).alias("_n")
         )
-        series = per_k.groupBy("station", "sec").agg(F.min("k").alias("_k0"))
-        dense = series.select("station", "sec", F.explode(F.sequence(F.col("_k0"), F.lit(n_cuts))).alias("k"))
-        running = Window.partitionBy("station", "sec").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cum = (
-            dense.join(per_k, ["station", "sec", "k"], "left")
-            .select(
-                "station", "sec", "k",
-                F.sum(F.coalesce("_v", F.lit(0).cast(agg.MEASURE_DECIMAL))).over(running).cast("double").alias("cum_v"),
-                F.sum(F.coalesce("_n", F.lit(0))).over(running).alias("cum_n"),
-            )
-        )
-    # The running sums are few and small, so adaptive execution would pack them
-    # into one or two tasks; each is weighed once per slot, so spread them first.
-    cum = cum.repartition(parts, "station", "sec", "k")
 
+    # The slots and time bandwidths in use are a short list (bounded by the
+    # seconds of a day times the bandwidths), generated per row, not joined.
+    slot_rows = tg.select("h_time", "slot_sec").distinct().orderBy("h_time", "slot_sec").collect()
+    slot_list = F.array(
+        *[F.struct(F.lit(r.h_time).alias("h_time"), F.lit(r.slot_sec).alias("slot_sec")) for r in slot_rows]
+    )
+    w_time = gaussian(hour_gap(F.col("sec"), F.col("slot_sec")), F.col("h_time"))
+    with_slots = per_k.select("*", F.explode(slot_list).alias("_s")).select("*", "_s.*").drop("_s")
+    hist_key = ["k", "h_time", "slot_sec"]
+
+    # Time-weighted history of all stations per (cut-off, slot): the time
+    # term of the summed kernel does not depend on the target's position.
+    all_time = _running(
+        with_slots.groupBy("k", "h_time", "slot_sec").agg(
+            F.sum(w_time * F.col("_v").cast("double")).alias("time_v"),
+            F.sum(w_time * F.col("_n")).alias("time_n"),
+            F.sum("_n").cast("double").alias("hist_n"),
+        ),
+        ["h_time", "slot_sec"], ["time_v", "time_n", "hist_n"], n_cuts,
+    ).select(
+        *hist_key,
+        F.col("time_v").alias("all_time_v"), F.col("time_n").alias("all_time_n"), F.col("hist_n").alias("all_hist_n"),
+    )
+    # Unweighted history per (cut-off, station), for the distance term.
+    per_station = materialize(
+        _running(
+            per_k.groupBy("station", "k").agg(F.sum("_v").alias("hist_v"), F.sum("_n").alias("hist_n")),
+            ["station"], ["hist_v", "hist_n"], n_cuts,
+        ).select("station", "k", F.col("hist_v").cast("double").alias("hist_v"), F.col("hist_n").cast("double").alias("hist_n")),
+        "forecast-history-sums",
+    )
     # Date-weighted sums over the band of days with a non-zero date weight.
     date_hs = sorted({float(b) for _, b, _ in bandwidths})
     offsets = F.array(
@@ -344,26 +361,6 @@ def forecast_targets(
         "target_date", "cut", "h_date", "station", "sec"
     ).agg(F.sum(F.col("w_date") * F.col("value")).alias("band_v"), F.sum("w_date").alias("band_n"))
 
-    # Fold the time of day into the history sums, per (cut-off, slot, time
-    # bandwidth, station), and into the date-band sums, per (target date,
-    # slot, bandwidths, station).  The slots and time bandwidths in use are a
-    # short list (bounded by the seconds of a day times the bandwidths), so
-    # they are generated per row rather than joined.
-    slot_rows = tg.select("h_time", "slot_sec").distinct().orderBy("h_time", "slot_sec").collect()
-    slot_list = F.array(
-        *[F.struct(F.lit(r.h_time).alias("h_time"), F.lit(r.slot_sec).alias("slot_sec")) for r in slot_rows]
-    )
-    w_time = gaussian(hour_gap(F.col("sec"), F.col("slot_sec")), F.col("h_time"))
-    hist_key = ["k", "h_time", "slot_sec"]
-    x = (
-        cum.select("*", F.explode(slot_list).alias("_s")).select("*", "_s.*").drop("_s")
-        .groupBy(*hist_key, "station")
-        .agg(
-            F.sum(F.col("cum_v")).alias("hist_v"), F.sum("cum_n").cast("double").alias("hist_n"),
-            F.sum(w_time * F.col("cum_v")).alias("time_v"), F.sum(w_time * F.col("cum_n")).alias("time_n"),
-        )
-    )
-    x = materialize(x, "forecast-history-sums")
     band_key = ["target_date", "cut", "h_date", "h_time", "slot_sec"]
     y = (
         near.select("*", F.explode(slot_list).alias("_s")).select("*", "_s.*").drop("_s")
@@ -375,29 +372,36 @@ def forecast_targets(
     )
     y = materialize(y, "forecast-band-sums")
 
-    # Both summaries are read several times below; they hold one row per key
-    # and station (cut-offs or target dates times slots times stations), so
-    # they are written once instead of recomputed from the readings.
-
-    # The date and time terms of the summed kernel do not depend on the
-    # target's position: sum them over all stations once per key.
-    xt = x.groupBy(*hist_key).agg(
-        F.sum("time_v").alias("all_time_v"), F.sum("time_n").alias("all_time_n"), F.sum("hist_n").alias("all_hist_n")
-    )
+    # The band sums are read several times below; they hold one row per
+    # target date, slot, bandwidths and station, so they are written once.
     yt = y.groupBy(*band_key).agg(F.sum("date_v").alias("all_date_v"), F.sum("date_n").alias("all_date_n"))
     target_key = [*keys, "slot", "h_distance", "h_date", "h_time"]
-    base = tg.join(xt, hist_key).join(yt, band_key, "left").na.fill(0.0, ["all_date_v", "all_date_n"])
+    base = (
+        tg.join(all_time, hist_key)
+        .join(yt, band_key, "left")
+        .na.fill(0.0, ["all_date_v", "all_date_n"])
+    )
     if exclude_col:
-        own_x = x.select(*hist_key, F.col("station").alias(exclude_col), "time_v", "time_n", "hist_n")
+        # Take the excluded station's own share out of the station-free sums.
+        own = tg.select(F.col(exclude_col).alias("station")).distinct().filter(F.col("station").isNotNull())
+        own_time = _running(
+            with_slots.join(F.broadcast(own), "station")
+            .groupBy("station", "k", "h_time", "slot_sec")
+            .agg(F.sum(w_time * F.col("_v").cast("double")).alias("time_v"), F.sum(w_time * F.col("_n")).alias("time_n")),
+            ["station", "h_time", "slot_sec"], ["time_v", "time_n"], n_cuts,
+        ).withColumnRenamed("station", exclude_col)
+        own_hist = per_station.select(F.col("station").alias(exclude_col), "k", F.col("hist_n").alias("own_hist_n"))
         own_y = y.select(*band_key, F.col("station").alias(exclude_col), "date_v", "date_n")
         base = (
-            base.join(own_x, [*hist_key, exclude_col], "left").join(own_y, [*band_key, exclude_col], "left")
-            .na.fill(0.0, ["time_v", "time_n", "hist_n", "date_v", "date_n"])
+            base.join(own_time, [*hist_key, exclude_col], "left")
+            .join(own_hist, [exclude_col, "k"], "left")
+            .join(own_y, [*band_key, exclude_col], "left")
+            .na.fill(0.0, ["time_v", "time_n", "own_hist_n", "date_v", "date_n"])
             .withColumns(
                 {
                     "all_time_v": F.col("all_time_v") - F.col("time_v"),
                     "all_time_n": F.col("all_time_n") - F.col("time_n"),
-                    "all_hist_n": F.col("all_hist_n") - F.col("hist_n"),
+                    "all_hist_n": F.col("all_hist_n") - F.col("own_hist_n"),
                     "all_date_v": F.col("all_date_v") - F.col("date_v"),
                     "all_date_n": F.col("all_date_n") - F.col("date_n"),
                 }
@@ -414,7 +418,7 @@ def forecast_targets(
     reach_km = max(zero_beyond(float(h)) for h, _, _ in bandwidths) + 1.0
     band_deg = math.degrees(reach_km / EARTH_RADIUS_KM)
     lookup = dimension(coordinates_lookup(stations).withColumn("_known", F.lit(True)))
-    with_history = x.select("station").distinct().join(lookup, "station", "left")
+    with_history = per_station.select("station").distinct().join(lookup, "station", "left")
     known = F.col("_known").isNotNull()
     station_cells = with_history.select(
         "station",
@@ -432,7 +436,7 @@ def forecast_targets(
     pairs = (
         tg.select(*target_key, *extra_cols, "lat", "lon", "k", "target_date", "cut", "slot_sec", F.explode(cells).alias("cell"))
         .join(station_cells, "cell")
-        .join(x.select(*hist_key, "station", "hist_v", "hist_n"), [*hist_key, "station"])
+        .join(per_station, ["k", "station"])
         .join(y.select(*band_key, "station", "prod_v", "prod_n"), [*band_key, "station"], "left")
         .na.fill(0.0, ["prod_v", "prod_n"])
     )
@@ -456,6 +460,20 @@ def forecast_targets(
     )
 
 
+def _running(df: DataFrame, part: list[str], values: list[str], n_cuts: int) -> DataFrame:
+    """Running sums of ``values`` over the cut-off index ``k`` within each ``part`` group.
+
+    ``df`` holds sums per interval (``k``), with gaps where a group had no
+    history; every group gets a row for each ``k`` from its first interval
+    to the last cut-off.
+    """
+    first = df.groupBy(*part).agg(F.min("k").alias("_k0"))
+    dense = first.select(*part, F.explode(F.sequence(F.col("_k0"), F.lit(n_cuts).cast("long"))).alias("k"))
+    w = Window.partitionBy(*part).orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = dense.join(df, [*part, "k"], "left")
+    return filled.select(*part, "k", *[F.sum(F.coalesce(F.col(c), F.lit(0))).over(w).alias(c) for c in values])
+
+
 def _date_weight(off: int, h: float) -> float:
     import math
 
