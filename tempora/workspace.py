@@ -13,9 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises when the session names none."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
+    """The session's checkpoint folder.
+
+    On a cluster the session must name one (``spark.checkpoint.dir``).  A
+    session in local mode without one gets a fresh temporary folder, since
+    there every task runs on this machine.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
