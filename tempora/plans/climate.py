@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tempora.functions.calendar import in_years, reading_calendar_parts as _calendar_parts
+from tempora.functions.calendar import reading_calendar_parts as _calendar_parts
 from tempora.functions.geo import haversine_km
 from tempora.operators import aggregates as agg
 from tempora.operators.extremes import rows_at_extreme

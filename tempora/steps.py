@@ -18,7 +18,7 @@ from tempora.functions.kernels import H_DATE_DAYS, H_DISTANCE_KM, folded_day_gap
 from tempora.operators import aggregates as agg
 from tempora.operators.extremes import rows_at_extreme
 from tempora.operators.filters import keep_above, keep_band, keep_years
-from tempora.operators.joins import join_listed, listed_stations
+from tempora.operators.joins import join_listed
 from tempora.operators.ordering import newest_first, order_by_measure, top_rows
 from tempora.plans import climate, forecast
 from tempora.sources import tables
