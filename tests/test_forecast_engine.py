@@ -89,3 +89,30 @@ def test_single_cutoff_path_matches_direct(spark, data, legacy):
         for r in fc.forecast_place(temps, stations, lat, lon, day, SLOTS, legacy=legacy).collect():
             want[(tid, r.slot)] = (r.pred_sum, r.pred_product)
     _same(got, want)
+
+
+def test_stored_requests_match_direct_forecasts(spark, data, sf0001):
+    temps, stations = data
+    requests = tables.read_forecast_requests(spark, sf0001)
+    got = {(r.request_id, r.slot): (r.pred_sum, r.pred_product)
+           for r in fc.batch_forecast_requests(temps, stations, requests).collect()}
+    want = {}
+    for q in requests.collect():
+        for r in fc.forecast_place(temps, stations, q.lat, q.lon, q.target_date).collect():
+            want[(q.request_id, r.slot)] = (r.pred_sum, r.pred_product)
+    _same(got, want)
+
+
+def test_approximate_requests_within_bound(spark, data, sf0001):
+    temps, stations = data
+    requests = tables.read_forecast_requests(spark, sf0001)
+    exact = {(r.request_id, r.slot): r for r in fc.batch_forecast_requests(temps, stations, requests).collect()}
+    approx = {(r.request_id, r.slot): r for r in fc.approx_forecast_requests(temps, stations, requests).collect()}
+    assert exact.keys() == approx.keys()
+    for k, e in exact.items():
+        a = approx[k]
+        for col in ("pred_sum", "pred_product"):
+            x, y = getattr(e, col), getattr(a, col)
+            if x is None:
+                continue
+            assert y is None or y == pytest.approx(x, rel=1e-6, abs=1e-9), (k, col)
