@@ -303,8 +303,10 @@ def forecast_targets(
     # The slots and time bandwidths in use are a short list (bounded by the
     # seconds of a day times the bandwidths), generated per row, not joined.
     slot_rows = tg.select("h_time", "slot_sec").distinct().orderBy("h_time", "slot_sec").collect()
-    slot_list = F.array(
-        *[F.struct(F.lit(r.h_time).alias("h_time"), F.lit(r.slot_sec).alias("slot_sec")) for r in slot_rows]
+    slot_list = F.expr(
+        "array("
+        + ", ".join(f"named_struct('h_time', CAST({r.h_time!r} AS DOUBLE), 'slot_sec', {int(r.slot_sec)})" for r in slot_rows)
+        + ")"
     )
     w_time = gaussian(hour_gap(F.col("sec"), F.col("slot_sec")), F.col("h_time"))
     with_slots = per_k.select("*", F.explode(slot_list).alias("_s")).select("*", "_s.*").drop("_s")
@@ -333,13 +335,13 @@ def forecast_targets(
     )
     # Date-weighted sums over the band of days with a non-zero date weight.
     date_hs = sorted({float(b) for _, b, _ in bandwidths})
-    offsets = F.array(
-        *[
-            F.struct(F.lit(h).alias("h_date"), F.lit(o).alias("off"))
+    offsets = F.expr(
+        "concat("
+        + ", ".join(
+            _offset_ranges_sql(h, [o for o in nonzero_day_offsets(h) if weight_floor <= 0 or _date_weight(o, h) >= weight_floor])
             for h in date_hs
-            for o in nonzero_day_offsets(h)
-            if weight_floor <= 0 or _date_weight(o, h) >= weight_floor
-        ]
+        )
+        + ")"
     )
     band = (
         tg.select("target_date", "cut", "h_date").distinct()
@@ -474,6 +476,21 @@ def _running(df: DataFrame, part: list[str], values: list[str], n_cuts: int) ->
     return filled.select(*part, "k", *[F.sum(F.coalesce(F.col(c), F.lit(0))).over(w).alias(c) for c in values])
 
 
+def _offset_ranges_sql(h: float, offsets: list[int]) -> str:
+    """SQL array of (h_date, off) structs for ``offsets``, written as contiguous ranges."""
+    runs, start = [], None
+    for i, o in enumerate(offsets):
+        if start is None:
+            start = o
+        if i + 1 == len(offsets) or offsets[i + 1] != o + 1:
+            runs.append((start, o))
+            start = None
+    if not runs:
+        return "array()"
+    seqs = ", ".join(f"sequence({a}, {b})" for a, b in runs)
+    return f"transform(flatten(array({seqs})), o -> named_struct('h_date', CAST({h!r} AS DOUBLE), 'off', o))"
+
+
 def _date_weight(off: int, h: float) -> float:
     import math
 
