@@ -13,6 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tempora.operators.joins import broadcast_when_small
+from tempora.workspace import materialize
+
+# Largest table of group extremes broadcast against the readings.
+EXTREME_BROADCAST_ROWS = 1_000_000
+
 
 def group_extreme(df: DataFrame, keys: list[str], col: str, which: str) -> DataFrame:
     agg = F.max(col) if which == "max" else F.min(col)
@@ -23,13 +29,16 @@ def rows_at_extreme(df: DataFrame, keys: list[str], col: str, which: str, max_gr
     """Every row of ``df`` whose ``col`` equals the ``which`` ('max' or 'min') of its group.
 
     ``max_groups`` is a proven bound on the number of groups; with it the
-    aggregate is broadcast directly.  Without a bound the join is left to
-    Spark, whose adaptive execution broadcasts the aggregate only once its
-    measured size is under the broadcast threshold.
+    aggregate is broadcast directly.  Without a bound the aggregate is
+    written once to the shared folder and counted: it is broadcast when it
+    has at most ``EXTREME_BROADCAST_ROWS`` rows, and joined by a shuffle
+    join otherwise, so the readings are shuffled only if the groups are many.
     """
     if which not in ("max", "min"):
         raise ValueError("which must be 'max' or 'min'")
     ext = group_extreme(df, keys, col, which)
     if max_groups is not None:
         ext = F.broadcast(ext)
+    else:
+        ext = broadcast_when_small(materialize(ext, "group-extremes"), EXTREME_BROADCAST_ROWS)
     return df.join(ext, keys + [col], "left_semi").select(*df.columns)
