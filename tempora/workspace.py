@@ -2,7 +2,8 @@
 
 Jobs write under the folder the cluster names in ``spark.checkpoint.dir``
 (a path every executor can reach), never under a machine-local temporary
-folder.  Each run takes a fresh, uniquely named sub-folder.
+folder.  Each run takes a fresh, uniquely named sub-folder and may remove
+what it wrote there itself, nothing else.
 """
 
 from __future__ import annotations
@@ -13,20 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder.
-
-    On a cluster the session must name one (``spark.checkpoint.dir``).  A
-    session in local mode without one gets a fresh temporary folder, since
-    there every task runs on this machine.
-    """
+    """The session's checkpoint folder; a session without one cannot run jobs that write."""
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d and spark.sparkContext.master.startswith("local"):
-        import tempfile
-
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        d = spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return d.rstrip("/")
 
 
@@ -42,6 +33,31 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     compute the plan twice) and gives the planner real file sizes for the
     tables that several branches of a job read.
     """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.mode("error").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return RunFolder(df.sparkSession, purpose).write(df, "table")
+
+
+class RunFolder:
+    """One run's folder of intermediate tables, each written once and read back.
+
+    ``path`` may be removed by the caller when the run's result is no longer
+    read.  ``drop`` frees a table that no later step of the run reads.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.path = fresh_dir(spark, purpose)
+        self._written: set[str] = set()
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("error").parquet(f"{self.path}/{name}")
+        self._written.add(name)
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+    def drop(self, name: str) -> None:
+        """Remove a table that this run wrote."""
+        if name not in self._written:
+            raise ValueError(f"{name} was not written by this run")
+        self._written.remove(name)
+        jvm = self.spark.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
