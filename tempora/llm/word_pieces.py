@@ -20,7 +20,7 @@ WORD_START = re.compile(r" (?=\S)")
 SPACE_RUN = re.compile(r" (?:\s|$)")
 
 #: Words remembered by one worker; when full, it starts anew, which changes no result.
-WORDS_KEPT = 700_000
+WORDS_KEPT = 1_000_000
 #: Characters of text encoded together, and words sent to the tokenizer at once.
 TEXT_BLOCK = 4_000_000
 WORD_BLOCK = 2_000
@@ -50,6 +50,8 @@ class WordPieces:
         self.library.no_padding()
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.newline = self._whole(["\n"])[0]
+        #: A mark after letters is a pre-token of its own, so such words need no encoding of theirs.
+        self.marks = dict(zip(",.", self._whole([",", "."]), strict=True))
         self.known: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -71,12 +73,17 @@ class WordPieces:
         if len(self.known) + len(new) > WORDS_KEPT:
             self.known.clear()
             new = list(words)
-        for block, ids, cuts in self._plain([w for w in new if w.split() == [w]]):
+        ended = [w for w in new if w[-1:] in self.marks and w[:-1].isalpha()]
+        stems = {w[:-1] for w in ended} - self.known.keys()
+        plain, rest = [], []
+        for w in stems.union(new).difference(ended):
+            (plain if w.split() == [w] else rest).append(w)
+        for block, ids, cuts in self._plain(plain):
             data, starts = ids.tobytes(), [0, *((cuts + 1) * 4).tolist()]
             ends = [*(cuts * 4).tolist(), len(data)]
-            self.known.update(zip(block, (data[a:b] for a, b in zip(starts, ends, strict=True)), strict=True))
-        rest = [w for w in new if w.split() != [w]]
+            self.known.update(zip(block, map(data.__getitem__, map(slice, starts, ends)), strict=True))
         self.known.update(zip(rest, self._whole([" " + w for w in rest]), strict=True))
+        self.known.update((w, self.known[w[:-1]] + self.marks[w[-1]]) for w in ended)
 
     def count_texts(self, texts: list[str]) -> list[int]:
         """The number of tokens of each text."""
