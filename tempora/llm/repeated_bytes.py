@@ -219,7 +219,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, carry: tuple[str, ...] =
     texts = docs.select(*document_key(docs), "text")
     stretches = run.write(find_stretches(texts, length), "stretches")
     by_anchor = stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-    repeated = by_anchor.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ"))
+    # Written first, so that the join below has plain exchanges on both sides and Spark can split a common anchor.
+    repeated = run.write(by_anchor.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")), "anchors")
     shared = run.write(stretches.join(repeated, "anchor"), "shared")
     run.drop("stretches")
 
