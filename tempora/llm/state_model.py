@@ -56,7 +56,7 @@ class StateModel:
         return cls(np.full(states, 1 / states), moves, emits / emits.sum(axis=0))
 
     @classmethod
-    def fit(cls, counts: np.ndarray, shares: np.ndarray, prior: float = 20.0) -> StateModel:
+    def fit(cls, counts: np.ndarray, shares: np.ndarray, prior: float = 1000.0) -> StateModel:
         """The model of the expected ``counts``: a row for each state with its first, move and symbol counts.
 
         ``prior`` symbols of the overall ``shares`` are added to each state, so no symbol is impossible.
@@ -155,6 +155,21 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def common_words(counts: DataFrame, most: int = COMMON) -> list[tuple[bytes, int]]:
+    """The most frequent words and their counts, as many as fit ``most`` without parting words of like counts."""
+    level = F.floor(16 * F.log2("n")).alias("level")
+    left, least = most, None
+    for r in counts.groupBy(level).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("level")).collect():
+        left -= r["words"]
+        if left < 0:
+            break
+        least = r["level"]
+    if least is None:
+        return []
+    found = counts.where(level >= least).collect()
+    return sorted(((bytes(r["word"]), r["n"]) for r in found), key=lambda w: (-w[1], w[0]))
+
+
 class Vocabulary:
     """What every task knows of the common words and of the classes."""
 
@@ -239,7 +254,7 @@ def score_documents(docs: DataFrame, states: int = 8, rounds: int = 6, seed: int
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words")).first()
     n_tokens, n_distinct = sums["n"] + ends, sums["words"] + (ends > 0)
 
-    common = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(COMMON).collect()]
+    common = common_words(counts)
     own = spark.createDataFrame([(bytearray(w),) for w, _ in common[:WORDS]], "word binary")
     classed = counts.join(F.broadcast(own), "word", "left_anti").groupBy((F.crc32("word") % CLASSES).alias("c"))
     classes = {r["c"]: (r["n"], r["words"]) for r in classed.agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect()}
