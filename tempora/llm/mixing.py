@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tempora.workspace import RunFolder
+
 #: For each column, the power its values' token shares are raised to: 1 keeps
 #: them, less makes them more even.  A mapping of value to share sets them.
 MARGINS: dict[str, float | Mapping[str, float]] = {"source": 0.85, "lang": 0.85, "topic": 1.0}
@@ -85,12 +87,13 @@ def draw(docs: DataFrame, margins: Mapping[str, float | Mapping[str, float]], se
     The driver sees the cells' sums alone: at most ``VALUES`` + 1 values a column.
     """
     names = list(margins)
+    sums = RunFolder(docs.sparkSession, "mix").write(docs.groupBy(*names).agg(F.sum("n_tokens").alias("n_tokens")), "cells")
     kept = {}
     for c in names:
-        top = docs.groupBy(c).agg(F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), F.asc_nulls_first(c)).limit(VALUES).collect()
+        top = sums.groupBy(c).agg(F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), F.asc_nulls_first(c)).limit(VALUES).collect()
         kept[c] = [r[c] for r in top]
     label = {c: value_label(F.col(c), kept[c]).alias(f"_{c}") for c in names}
-    cells = docs.select("n_tokens", *label.values()).groupBy(*(f"_{c}" for c in names)).agg(F.sum("n_tokens").alias("n")).collect()
+    cells = sums.select("n_tokens", *label.values()).groupBy(*(f"_{c}" for c in names)).agg(F.sum("n_tokens").alias("n")).collect()
     tokens = np.array([r["n"] for r in cells], dtype=float)
     codes, wanted = [], []
     for c in names:
