@@ -20,28 +20,28 @@ DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents written once with a number for each row in ``doc_id``, so that rows with equal or null ids stay apart; ``id`` keeps the id."""
-    rows = docs.select(F.monotonically_increasing_id().alias("doc_id"), F.col("doc_id").alias("id"), *DOCUMENT[1:])
-    return RunFolder(spark, "numbered").write(rows, "rows")
-
-
-def restored(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("id").alias("doc_id"), *DOCUMENT[1:])
-
-
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the quality rules or whose host does."""
-    rows = numbered(spark, docs)
-    kept = host_rules.judge_documents(rows).where("kept").select("doc_id")
-    return restored(rows.join(kept, "doc_id", "left_semi"))
+    """Drop the documents that fail the quality rules or whose host does.
+
+    The rules are read twice, for the hosts and for the documents, which takes
+    less than keeping a copy of the texts.
+    """
+    verdicts = host_rules.host_verdicts(host_rules.document_rules(docs))
+    rules = host_rules.document_rules(docs, carry=tuple(DOCUMENT))
+    return host_rules.with_verdicts(rules, verdicts).where("kept").select(*DOCUMENT)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the first."""
-    rows = numbered(spark, docs)
-    groups = simhash.near_duplicates(rows, shingle=3, radius=2)
-    return restored(rows.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi"))
+    """Keep one document of each group of near copies: the one with the smallest id.
+
+    Rows are told apart by id and text, so repeated and null ids do no harm;
+    of rows equal in both, one is left.
+    """
+    key = ["doc", "mark"]
+    keyed = docs.select(*repeated_bytes.document_key(docs), *DOCUMENT)
+    groups = simhash.near_duplicates(keyed.select(F.struct(*key).alias("doc_id"), "text"), shingle=3, radius=2)
+    first = groups.where("doc_id = component_id").select("doc_id.*").distinct()
+    return keyed.join(first, key).dropDuplicates(key).select(*DOCUMENT)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

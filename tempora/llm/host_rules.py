@@ -48,8 +48,8 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
     return n, n_chars, sum(map(text.count, SYMBOLS)), repeated_lines, n_repeat
 
 
-def document_rules(docs: DataFrame, host: str = "source") -> DataFrame:
-    """(doc_id, host, the five counts, base_failed, failed) for every row of ``docs`` (doc_id, text, host).
+def document_rules(docs: DataFrame, host: str = "source", carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """(the columns of ``carry``, host, the five counts, base_failed, failed) for every row of ``docs`` (text, host).
 
     ``base_failed``: under 50 words, or over half of the words in repeated
     runs.  ``failed``: that, or more than one symbol in every five words, a
@@ -61,13 +61,13 @@ def document_rules(docs: DataFrame, host: str = "source") -> DataFrame:
         for batch in batches:
             found = list(zip(*map(text_counts, texts_of(batch)), strict=True)) or [[]] * len(COUNTS)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("host"), *(pa.array(c, pa.int64()) for c in found)],
-                names=["doc_id", "host", *COUNTS],
+                [*(batch.column(c) for c in same), *(pa.array(c, pa.int64()) for c in found)],
+                names=[*same, *COUNTS],
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = docs.select("doc_id", F.col(host).cast("string").alias("host"), "text")
-    counted = rows.mapInArrow(count, f"doc_id {kind}, host string, " + ", ".join(f"{c} long" for c in COUNTS))
+    same = [*carry, "host"]
+    rows = docs.select(*carry, F.col(host).cast("string").alias("host"), *([] if "text" in carry else ["text"]))
+    counted = rows.mapInArrow(count, ", ".join([*(f"{c} {rows.schema[c].dataType.simpleString()}" for c in same), *(f"{c} long" for c in COUNTS)]))
     n = F.col("n_words")
     base = (n < 50) | (100 * F.col("n_repeat_words") > 50 * n)
     other = (5 * F.col("n_symbols") > n) | (10 * F.col("n_dup_lines") > n) | (F.col("word_chars") > 15 * n)
@@ -116,8 +116,12 @@ def judge_documents(docs: DataFrame, host: str = "source", worst_rate: float = 0
     An empty table gives an empty result; repeated rows and null ids are
     judged row by row.
     """
-    run = RunFolder(docs.sparkSession, "rules")
-    rules = run.write(document_rules(docs, host), "documents")
-    verdicts = host_verdicts(rules, worst_rate).select(F.col("host").alias("_host"), "rate", "host_kept")
+    rules = RunFolder(docs.sparkSession, "rules").write(document_rules(docs, host), "documents")
+    return with_verdicts(rules, host_verdicts(rules, worst_rate))
+
+
+def with_verdicts(rules: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``rules`` with their hosts' rate and verdict, and ``kept``."""
+    verdicts = verdicts.select(F.col("host").alias("_host"), "rate", "host_kept")
     joined = rules.join(verdicts, F.col("host").eqNullSafe(F.col("_host")), "left").drop("_host")
     return joined.withColumn("kept", ~F.col("base_failed") & F.col("host_kept"))

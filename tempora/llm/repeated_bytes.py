@@ -111,7 +111,7 @@ def repeated_starts(groups: np.ndarray, columns: np.ndarray, length: int, last:
 
 def document_key(docs: DataFrame) -> list[Column]:
     """Tells rows with different texts apart; rows equal in both have the same repeats."""
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc"), F.xxhash64("text").alias("mark")]
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("mark")]
 
 
 STRETCH = "doc long, mark long, first long, size int, place int, anchor long, whole long"
