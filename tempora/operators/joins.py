@@ -49,19 +49,15 @@ def join_listed(readings: DataFrame, listing: DataFrame) -> DataFrame:
 def coordinates_lookup(stations: DataFrame) -> DataFrame:
     """(station, lat, lon) with one row per id; a repeated id fails the job.
 
-    The check runs inside the plan: every registry row passes through the
-    projection, so a repeated id raises whether or not a reading uses it.
+    The check is a filter over every registry row, so a repeated id raises
+    whichever columns are read and whether or not a reading uses it.
     """
     grouped = stations.groupBy("station").agg(
         F.count(F.lit(1)).alias("_n"), F.first("lat").alias("lat"), F.first("lon").alias("lon")
     )
     repeated = F.col("_n") > 1
     msg = F.concat(F.lit("station id listed more than once in the registry: "), F.col("station"))
-    return grouped.select(
-        "station",
-        F.when(repeated, F.raise_error(msg)).otherwise(F.col("lat")).alias("lat"),
-        F.when(repeated, F.raise_error(msg)).otherwise(F.col("lon")).alias("lon"),
-    )
+    return grouped.where(F.when(repeated, F.raise_error(msg).cast("boolean")).otherwise(True)).select("station", "lat", "lon")
 
 
 def attach_coordinates(readings: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -69,9 +65,4 @@ def attach_coordinates(readings: DataFrame, lookup: DataFrame) -> DataFrame:
     joined = readings.join(dimension(lookup.withColumn("_known", F.lit(True))), "station", "left")
     msg = F.concat(F.lit("reading of a station missing from the registry: "), F.col("station"))
     known = F.col("_known").isNotNull()
-    return joined.withColumns(
-        {
-            "lat": F.when(known, F.col("lat")).otherwise(F.raise_error(msg).cast("double")),
-            "lon": F.when(known, F.col("lon")).otherwise(F.raise_error(msg).cast("double")),
-        }
-    ).drop("_known")
+    return joined.where(F.when(known, True).otherwise(F.raise_error(msg).cast("boolean"))).drop("_known")

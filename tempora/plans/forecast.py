@@ -280,6 +280,9 @@ def forecast_targets(
         "station", "date", seconds_of_day("time", legacy).alias("sec"), "value", agg.exact("value").alias("v")
     )
     first_cut, last_cut, n_cuts = tg.agg(F.min("cut"), F.max("cut"), F.count_distinct("cut")).first()
+    if not n_cuts:
+        none = F.lit(None).cast("double")
+        return tg.select(*keys, "slot", "h_distance", "h_date", "h_time", none.alias("pred_sum"), none.alias("pred_product"))
 
     if n_cuts == 1:
         # One cut-off (one date, or one year in legacy mode): the history is a
@@ -657,6 +660,8 @@ def bandwidth_search(
     """Back-test error of every grid triple; ``best`` marks the smallest mae_product."""
     grid = [(a, b, c) for a in distances for b in dates for c in times]
     errs = bandwidth_errors(temps, stations, grid, test_date).drop("n_product", "n_cases")
+    triples = temps.sparkSession.createDataFrame([tuple(map(float, t)) for t in grid], "h_distance double, h_date double, h_time double")
+    errs = triples.join(errs, ["h_distance", "h_date", "h_time"], "left")
     order = Window.orderBy(F.col("mae_product").asc_nulls_last(), "h_distance", "h_date", "h_time")
     return errs.withColumn("best", F.row_number().over(order) == 1)
 
@@ -666,8 +671,8 @@ def bandwidth_optimization(
     stations: DataFrame,
     test_date: dt.date = DEFAULT_TARGET_DATE,
     start: tuple[float, float, float] = DEFAULT_BANDWIDTHS,
-    rounds: int = 6,
     ratio: float = 2.0,
+    tolerance: float = 0.1,
 ) -> DataFrame:
     """Tune the three bandwidths continuously by a shrinking multiplicative pattern search.
 
@@ -675,14 +680,15 @@ def bandwidth_optimization(
     in one Spark plan (the back-test of :func:`bandwidth_errors`) and moves
     to the point with the smallest mae_product among those that forecast
     every case; when the centre is already best, the ratio shrinks to its
-    square root.  Only 27 error rows per round reach the driver.
+    square root.  The search ends when a step would change a bandwidth by less
+    than ``tolerance`` of itself.  Only 27 error rows per round reach the driver.
 
     Returns one row per round: round, h_distance, h_date, h_time,
     mae_sum, mae_product, ratio (of that round), final (last row).
     """
     spark = temps.sparkSession
     center, trace = tuple(float(x) for x in start), []
-    for i in range(rounds):
+    while ratio >= 1 + tolerance:
         steps = (1.0 / ratio, 1.0, ratio)
         cands = sorted({(center[0] * a, center[1] * b, center[2] * c) for a in steps for b in steps for c in steps})
         rows = bandwidth_errors(temps, stations, cands, test_date).collect()
@@ -690,7 +696,7 @@ def bandwidth_optimization(
         if not full:
             break
         best = min(full, key=lambda r: (r.mae_product, r.h_distance, r.h_date, r.h_time))
-        trace.append((i, best.h_distance, best.h_date, best.h_time, best.mae_sum, best.mae_product, ratio))
+        trace.append((len(trace), best.h_distance, best.h_date, best.h_time, best.mae_sum, best.mae_product, ratio))
         moved = (best.h_distance, best.h_date, best.h_time) != center
         center = (best.h_distance, best.h_date, best.h_time)
         if not moved:

@@ -27,10 +27,10 @@ from tempora.workspace import materialize
 # File name prefixes that give the kind of every line of a delivery.
 KIND_PREFIXES = (("temperature-readings", TEMPERATURE), ("precipitation-readings", PRECIPITATION))
 
-STATION_PATTERN = r"^[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-VALUE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+STATION_PATTERN = r"^[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+VALUE_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 READING_KEY = ["kind", "station", "date", "time"]
 LINE_COLUMNS = ["file", "line_no", "kind", "station", "date", "time", "value", "quality", "received_at"]
@@ -51,7 +51,7 @@ def parse_lines(lines: DataFrame, stations: DataFrame) -> DataFrame:
     Works on batch and streaming DataFrames alike; the registry join is a
     stream-static join.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     fields = F.split(text, ";", -1)
     parsed = lines.select(
         "file", "line_no", "line", "received_at",
@@ -206,12 +206,13 @@ def write_readings_by_month(readings: DataFrame, path: str) -> None:
     """Write kind-tagged readings partitioned by kind, year and month.
 
     Only the partitions present in ``readings`` are replaced (dynamic
-    partition overwrite); others are left untouched.  Rows are sorted by
-    the partition columns within each task, so every task writes one file
-    at a time and nothing is shuffled.
+    partition overwrite); others are left untouched.  Rows are dealt out by
+    month first, small months together and large ones in parts, so the number
+    of files follows the size of the data.
     """
     (
         with_store_partitions(readings)
+        .hint("rebalance", *STORE_PARTITIONS)
         .sortWithinPartitions(*STORE_PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

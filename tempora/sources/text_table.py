@@ -15,7 +15,7 @@ def lines_to_table(lines: DataFrame, schema: T.StructType, sep: str = ";", col:
     null, so no line stops the job; use the delivery validation of
     :mod:`tempora.plans.ingest` to tell good lines from bad ones.
     """
-    fields = F.split(F.regexp_replace(F.col(col), "\r$", ""), sep, -1)
+    fields = F.split(F.regexp_replace(F.col(col), r"\r\z", ""), sep, -1)
     out = []
     for i, f in enumerate(schema.fields):
         raw = F.get(fields, i)

@@ -45,6 +45,19 @@ def delivery_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
     )
 
 
+def never_committed(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a checkpoint holds files but no batch.
+
+    A query stopped inside its first batch can leave a temporary file where
+    batches are recorded, and Spark refuses to start from there.  Nothing was
+    committed then, so a start from a new folder loses and repeats nothing.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/offsets")
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in store.listStatus(path)] if store.exists(path) else []
+    return bool(names) and not any(n.isdigit() for n in names)
+
+
 def start_delivery_ingest(
     spark: SparkSession,
     landing_dir: str,
@@ -65,13 +78,21 @@ def start_delivery_ingest(
         writer = (
             df.writeStream.format("parquet")
             .option("path", f"{store_dir}/{name}")
-            .option("checkpointLocation", f"{store_dir}/_checkpoints/{name}")
+            .option("checkpointLocation", checkpoint_in_use(spark, f"{store_dir}/_checkpoints/{name}"))
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
         started.append(writer.start())
     return started
 
 
+def checkpoint_in_use(spark: SparkSession, folder: str) -> str:
+    """The query's checkpoint folder, passing over those of starts that recorded no batch."""
+    k = 0
+    while never_committed(spark, path := f"{folder}-{k}" if k else folder):
+        k += 1
+    return path
+
+
 def run_delivery_ingest(
     spark: SparkSession, landing_dir: str, stations: DataFrame, store_dir: str, max_files_per_trigger: int = 1
 ) -> None:

@@ -81,12 +81,16 @@ def test_station_coordinates_rejects_repeated_id(spark):
     assert climate.station_coordinates(st).count() == 3
     with pytest.raises(Exception, match="more than once"):
         climate.station_coordinates(twice).collect()
+    with pytest.raises(Exception, match="more than once"):
+        climate.station_coordinates(twice).count()
 
 
 def test_readings_with_coordinates_fails_on_unknown_station(spark, temps):
     known = fx.stations(spark).filter("station != '3'")
     with pytest.raises(Exception, match="missing from the registry"):
         climate.readings_with_coordinates(temps, known).collect()
+    with pytest.raises(Exception, match="missing from the registry"):
+        climate.readings_with_coordinates(temps, known).count()
     assert climate.readings_with_coordinates(temps, fx.stations(spark)).count() == 10
 
 

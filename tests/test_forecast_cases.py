@@ -4,6 +4,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tempora import schemas
 from tempora.functions.geo import place_distance_km
 from tempora.functions.kernels import folded_day_gap, gaussian, nonzero_day_offsets
 from tempora.plans import forecast as fc
@@ -82,3 +83,15 @@ def test_offsets_cover_every_nonzero_date_weight():
         days = g if g <= 182 else 365 - g
         if math.exp(-((days / 3.0) ** 2)) != 0.0:
             assert off in offs
+
+
+def test_forecasts_without_anything_to_forecast(spark):
+    temps, stations = fx.temperature(spark), fx.stations(spark)
+    requests = spark.createDataFrame([], schemas.FORECAST_REQUESTS)
+    assert fc.batch_forecast_requests(temps, stations, requests).count() == 0
+    no_readings = dt.date(1999, 1, 1)
+    (row,) = fc.forecast_error_summary(temps, stations, no_readings).collect()
+    assert (row.n_cases, row.mae_sum, row.rmse_product) == (0, None, None)
+    found = fc.bandwidth_search(temps, stations, no_readings).collect()
+    assert len(found) == 27
+    assert all(r.mae_sum is None and r.mae_product is None for r in found)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tempora import schemas
 from tempora.plans import ingest
+from tempora.workspace import fresh_dir
 from tests import fixtures as fx
 
 T = "temperature-readings-test.csv"
@@ -87,3 +88,28 @@ def test_write_readings_by_month_round_trip(spark, tmp_path):
     back = ingest.read_store(spark, path)
     assert sorted(map(tuple, back.drop("year", "month").collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
     assert back.filter("kind = 'temperature' AND year = 2013").count() == 6
+
+
+def test_one_carriage_return_is_removed_and_no_other_passes(spark):
+    """Lines made up for the test: a trailing return, two, and one inside a field."""
+    lines = ["1;2017-01-01;06:00:00;1.0;G\r", "1;2017-01-01;06:00:00;1.0;G\r\r", "1;2017-01-01;06:00:00\r;1.0;G", "1;2017-01-01;06:00:00;1.0\r;G", "1;2017-01-01\n;06:00:00;1.0;G"]
+    rows = [("temperature-readings-a.csv", i, line, dt.datetime(2017, 1, 2)) for i, line in enumerate(lines)]
+    parsed = ingest.parse_lines(spark.createDataFrame(rows, schemas.READING_LINES), fx.stations(spark)).collect()
+    assert {r.line_no: r.reason for r in parsed} == {
+        0: None, 1: None, 2: "time is not HH:MM:SS", 3: "value is not a decimal number", 4: "date is not a real YYYY-MM-DD date",
+    }
+    assert {r.line_no: r.quality for r in parsed if r.reason is None} == {0: "G", 1: "G\r"}
+
+
+def test_store_has_few_files_and_replaces_only_written_months(spark):
+    readings = spark.range(6000).selectExpr(
+        "'temperature' kind", "string(id % 50) station", "date_add(date'2013-01-01', int(id % 365)) date", "'06:00:00' time", "double(id) value", "'G' quality"
+    ).repartition(16, "station")
+    path = fresh_dir(spark, "months")
+    ingest.write_readings_by_month(readings, path)
+    files = set(ingest.read_store(spark, path).inputFiles())
+    assert len(files) == 12
+    ingest.write_readings_by_month(readings.where("month(date) = 3").limit(5), path)
+    after = ingest.read_store(spark, path)
+    assert len(files & set(after.inputFiles())) == 11
+    assert after.where("month = 3").count() == 5

@@ -65,3 +65,14 @@ def test_late_readings_use_utc_arrival_day(spark):
     )
     (r,) = d.late_readings(lines).collect()
     assert r.lag_days == 4
+
+
+def test_start_after_a_stop_inside_the_first_batch(spark):
+    landing, store = _land(spark, 2), fresh_dir(spark, "store")
+    jvm = spark.sparkContext._jvm
+    for name in (d.LINES, d.QUARANTINE):
+        left = jvm.org.apache.hadoop.fs.Path(f"{store}/_checkpoints/{name}/offsets/.0.left-over.tmp")
+        left.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(left).close()
+    d.run_delivery_ingest(spark, landing, fx.stations(spark), store)
+    keys = [(r.file, r.line_no) for r in d.line_log(spark, store).collect()]
+    assert len(keys) == len(set(keys)) == 2 * 6
