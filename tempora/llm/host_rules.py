@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempora.llm.word_pieces import texts_of
+from tempora.llm.word_pieces import parts_of, texts_of
 from tempora.workspace import RunFolder
 
 #: Characters that prose has little of.
@@ -58,7 +58,7 @@ def document_rules(docs: DataFrame, host: str = "source", carry: tuple[str, ...]
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts_of(batches):
             found = list(zip(*map(text_counts, texts_of(batch)), strict=True)) or [[]] * len(COUNTS)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in same), *(pa.array(c, pa.int64()) for c in found)],

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tempora.llm.word_pieces import texts_of, word_pieces
+from tempora.llm.word_pieces import parts_of, texts_of, word_pieces
 from tempora.workspace import RunFolder
 
 Layout = list[tuple[tuple[int, ...], int]]
@@ -205,7 +205,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, end = word_pieces(tokenizer), np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
+        for batch in parts_of(batches):
             found = []
             for doc_id, ids in zip(batch.column("doc_id"), pieces.encode(texts_of(batch)), strict=True):
                 ids += end

@@ -28,7 +28,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tempora.llm.word_pieces import texts_of, word_pieces
+from tempora.llm.word_pieces import parts_of, texts_of, word_pieces
 
 MAGIC = 0x31434144
 LEVELS = 4
@@ -156,7 +156,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, MANIFEST_ARROW, strict=True)], schema=MANIFEST_ARROW)
 
         held = 0
-        for batch in batches:
+        for batch in parts_of(batches):
             rows = zip(batch.column("doc_id").to_pylist(), batch.column("tie").to_pylist(), pieces.encode(texts_of(batch)), strict=True)
             for doc_id, tie, ids in rows:
                 keys.append((doc_id, tie))

@@ -20,7 +20,7 @@ WORD_START = re.compile(r" (?=\S)")
 SPACE_RUN = re.compile(r" (?:\s|$)")
 
 #: Words remembered by one worker; when full, it starts anew, which changes no result.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 800_000
 #: Characters of text encoded together, and words sent to the tokenizer at once.
 TEXT_BLOCK = 4_000_000
 WORD_BLOCK = 2_000
@@ -137,6 +137,13 @@ def word_pieces(path: str) -> WordPieces:
     return WordPieces(path)
 
 
+def parts_of(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """``batches`` in parts of at most ``rows``, so that what is made of their texts takes little memory at a time."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)
+
+
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """A column's texts, a null one as the empty text."""
     return [t or "" for t in batch.column(column).to_pylist()]
