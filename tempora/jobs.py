@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.plans import climate, forecast, ingest, quality
+from tempora.plans.store import ReadingStore
 from tempora.sources import tables
 from tempora.sources.tuple_text import write_tuple_text
 from tempora.workspace import fresh_dir
@@ -311,28 +312,35 @@ def _lines(spark, folder):
     return tables.read_reading_lines(spark, folder)
 
 
+def _delivered(spark: SparkSession, folder: str) -> tuple[ReadingStore, str]:
+    """A new store beside the folder's readings, with its delivered lines ingested, and their run."""
+    kinds = quality.with_kind(_temps(spark, folder), _precip(spark, folder))
+    store = ReadingStore(spark, fresh_dir(spark, "reading_store"), kinds)
+    return store, store.ingest(_lines(spark, folder), _stations(spark, folder))
+
+
 def ingest_reading_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.ingest_reading_lines(_lines(spark, folder), _stations(spark, folder))
+    """Store the delivered lines, the invalid ones in quarantine, and read the valid ones back."""
+    return _delivered(spark, folder)[0].valid_lines().drop("run")
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine the invalid lines into their own table and read it back."""
-    df = ingest.quarantine_bad_lines(_lines(spark, folder), _stations(spark, folder))
-    path = fresh_dir(spark, "quarantine")
-    df.write.mode("error").parquet(path)
-    return spark.read.parquet(path)
+    """Store the delivered lines and read the quarantine back."""
+    return _delivered(spark, folder)[0].quarantine()
 
 
 def merge_reading_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.merge_reading_deliveries(
-        _temps(spark, folder), _precip(spark, folder), _lines(spark, folder), _stations(spark, folder)
-    )
+    """Merge the deliveries into the stored readings and read all of them back."""
+    store, run = _delivered(spark, folder)
+    store.merge(run)
+    return store.readings().drop("year", "month")
 
 
 def refresh_monthly_means(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.refresh_monthly_means(
-        _temps(spark, folder), _precip(spark, folder), _lines(spark, folder), _stations(spark, folder)
-    )
+    """Merge the deliveries, then store new means for the months they touched."""
+    store, run = _delivered(spark, folder)
+    store.merge(run)
+    return store.refresh_means(run)
 
 
 def write_readings_by_month(spark: SparkSession, folder: str) -> DataFrame:

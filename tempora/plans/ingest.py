@@ -8,9 +8,8 @@ line goes to quarantine as received, with the first check it failed.
 
 The latest delivery of a reading (kind, station, date, time) wins: the
 greatest (received_at, file, line_no).  Merging replaces every stored row
-of such a reading by the winner and leaves all other rows as they are.
-Recomputations after a merge are scoped to the station-months the
-delivery touched, found with a semi join on those keys.
+of such a reading by the winner and leaves all other rows as they are;
+:mod:`tempora.plans.store` keeps the result.
 """
 
 from __future__ import annotations
@@ -18,11 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.operators import aggregates as agg
-from tempora.operators.joins import broadcast_when_small, dimension
-from tempora.plans.quality import with_kind
+from tempora.operators.joins import dimension
 from tempora.schemas import PRECIPITATION, TEMPERATURE
-from tempora.workspace import materialize
 
 # File name prefixes that give the kind of every line of a delivery.
 KIND_PREFIXES = (("temperature-readings", TEMPERATURE), ("precipitation-readings", PRECIPITATION))
@@ -124,76 +120,16 @@ def latest_deliveries(valid: DataFrame) -> DataFrame:
     return won.select(*READING_KEY, "_w.value", "_w.quality", "_w.received_at", "_w.file", "_w.line_no")
 
 
-# Largest set of delivered readings broadcast against the stored readings.
-MERGE_BROADCAST_ROWS = 5_000_000
-
-
 def merge_deliveries(base: DataFrame, winners: DataFrame) -> DataFrame:
     """Stored rows with every delivered reading replaced by its winner.
 
     ``base`` has kind, station, date, time, value, quality; rows whose
-    reading has no delivery stay as they are, repeats included.  The
-    winners are broadcast when their count is under a bound, so the stored
-    readings stream through the anti join without being shuffled.
+    reading has no delivery stay as they are, repeats included.
     """
-    keys = broadcast_when_small(winners.select(*READING_KEY), MERGE_BROADCAST_ROWS)
-    keep = base.join(keys, READING_KEY, "left_anti")
+    keep = base.join(winners.select(*READING_KEY), READING_KEY, "left_anti")
     return keep.unionByName(winners.select(*READING_KEY, "value", "quality"))
 
 
-def merge_reading_deliveries(
-    temps: DataFrame, precip: DataFrame, lines: DataFrame, stations: DataFrame
-) -> DataFrame:
-    """Both reading tables after applying the valid deliveries, latest wins.
-
-    The winners (one row per delivered reading) are written once, as they
-    are both counted and joined.
-    """
-    winners = materialize(latest_deliveries(ingest_reading_lines(lines, stations)), "delivery-winners")
-    return merge_deliveries(with_kind(temps, precip), winners)
-
-
-def touched_station_months(valid: DataFrame, kind: str = TEMPERATURE) -> DataFrame:
-    """(station, year, month) of every valid line of ``kind``."""
-    return valid.filter(F.col("kind") == kind).select(
-        "station", F.year("date").alias("year"), F.month("date").alias("month")
-    ).distinct()
-
-
-def refresh_monthly_means(temps: DataFrame, precip: DataFrame, lines: DataFrame, stations: DataFrame) -> DataFrame:
-    """Monthly means of daily midranges, recomputed only for the station-months a delivery touched.
-
-    Only stored temperature rows of the touched station-months are read:
-    the months' overall date range is pushed into the scan and a semi join
-    keeps the touched (station, month) pairs before the merge.
-    ``precip`` is accepted for symmetry with the merge; precipitation rows
-    never touch a temperature mean.
-    """
-    valid = materialize(ingest_reading_lines(lines, stations).filter(F.col("kind") == TEMPERATURE), "delivery-valid")
-    touched = touched_station_months(valid)
-    first, last = valid.agg(F.min("date"), F.max("date")).first()
-    if first is None:
-        return agg.monthly_mean_of_days(agg.daily_min_max(temps.limit(0)))
-    lo, hi = first.replace(day=1), _month_end(last)
-    month_key = ["station", "year", "month"]
-    scope = broadcast_when_small(touched, MERGE_BROADCAST_ROWS)
-    base = (
-        temps.filter(F.col("date").between(F.lit(lo), F.lit(hi)))
-        .withColumns({"year": F.year("date"), "month": F.month("date")})
-        .join(scope, month_key, "left_semi")
-        .select(F.lit(TEMPERATURE).alias("kind"), "station", "date", "time", "value", "quality")
-    )
-    merged = merge_deliveries(base, materialize(latest_deliveries(valid), "delivery-winners"))
-    return agg.monthly_mean_of_days(agg.daily_min_max(merged))
-
-
-def _month_end(day):
-    import datetime as dt
-
-    nxt = (day.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    return nxt - dt.timedelta(days=1)
-
-
 # --- Stores ---------------------------------------------------------------------
 
 
@@ -223,8 +159,9 @@ def write_readings_by_month(readings: DataFrame, path: str) -> None:
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Read a readings store in the column order of the kind-tagged readings."""
-    return spark.read.parquet(path).select(
-        "kind", "station", "date", "time", "value", "quality", F.col("year").cast("int"), F.col("month").cast("int")
+    readings = "station string, date date, time string, value double, quality string, kind string, year int, month int"
+    return spark.read.schema(readings).parquet(path).select(
+        "kind", "station", "date", "time", "value", "quality", "year", "month"
     )
 
 

@@ -113,3 +113,32 @@ def test_store_has_few_files_and_replaces_only_written_months(spark):
     after = ingest.read_store(spark, path)
     assert len(files & set(after.inputFiles())) == 11
     assert after.where("month = 3").count() == 5
+
+
+def test_store_takes_each_file_once_and_rewrites_touched_months_only(spark):
+    from tempora.plans.quality import with_kind
+    from tempora.plans.store import ReadingStore
+
+    base = with_kind(fx.temperature(spark), fx.precipitation(spark))
+    path, stations = fresh_dir(spark, "store"), fx.stations(spark)
+    store = ReadingStore(spark, path, base)
+    late = [(T, 1, "1;2013-07-01;12:00:00;21.0;Y", "ok"), (T, 2, "1;2016-12-01;12:00:00;3.0;", "ok"), (T, 3, "junk", "short")]
+    store.merge(store.ingest(_lines(spark, late, AT + dt.timedelta(days=1)), stations))
+    rows, files = sorted(store.readings().collect(), key=str), set(store.readings().inputFiles())
+    assert store.quarantine().count() == 1
+
+    again = ReadingStore(spark, path, base)
+    run = again.ingest(_lines(spark, late, AT + dt.timedelta(days=1)), stations)
+    assert again.valid_lines().count() == 2 and again.touched_months(run).count() == 0
+    again.merge(run)
+    assert again.refresh_means(run).count() == 0
+    assert set(again.readings().inputFiles()) == files and sorted(again.readings().collect(), key=str) == rows
+
+    early = [("temperature-readings-early.csv", 1, "1;2013-07-01;12:00:00;20.0;G", "ok")]
+    run = again.ingest(_lines(spark, early), stations)
+    again.merge(run)
+    slot = again.readings().where("kind = 'temperature' AND station = '1' AND date = '2013-07-01' AND time = '12:00:00'")
+    assert [(r.value, r.quality) for r in slot.collect()] == [(21.0, "Y")]
+    kept = {f for f in files if "year=2016" in f}
+    assert kept and kept <= set(again.readings().inputFiles())
+    assert {(r.year, r.month, r.station) for r in again.refresh_means(run).collect()} == {(2013, 7, "1")}
