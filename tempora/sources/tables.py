@@ -7,6 +7,9 @@ date filters and column pruning into the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,13 +51,13 @@ def read_forecast_requests(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "forecast_requests", schemas.FORECAST_REQUESTS)
 
 
-def read_readings_text(spark: SparkSession, path: str) -> DataFrame:
+def read_readings_text(spark: SparkSession, path: str, allow_empty: bool = False) -> DataFrame:
     """Read a `;`-separated readings file (station;date;time;value;quality).
 
     The file has no header and no quoting.  A line with the wrong number of
     fields, an unparsable date or a non-numeric value fails the read
     (FAILFAST); an empty or NaN value fails when the value is used, because
-    a measure must be a number.
+    a measure must be a number.  With ``allow_empty``, an empty value is null.
     """
     df = spark.read.csv(
         path,
@@ -67,7 +70,7 @@ def read_readings_text(spark: SparkSession, path: str) -> DataFrame:
         dateFormat="yyyy-MM-dd",
         nanValue="NaN",
     )
-    bad = F.col("value").isNull() | F.isnan("value")
+    bad = F.isnan("value") if allow_empty else F.col("value").isNull() | F.isnan("value")
     return df.withColumn(
         "value",
         F.when(bad, F.raise_error(F.lit("reading without a numeric value"))).otherwise(F.col("value")),
@@ -84,3 +87,21 @@ def read_stations_text(spark: SparkSession, path: str) -> DataFrame:
 def read_regional_stations_text(spark: SparkSession, path: str, region: str) -> DataFrame:
     """Read one region's `;`-separated station file and tag it with the region name."""
     return read_stations_text(spark, path).select(F.lit(region).alias("region"), "*")
+
+
+def load_text_files(
+    spark: SparkSession, folder: str, temperature: str, precipitation: str, stations: str, regions: Mapping[str, str]
+) -> None:
+    """Turn `;`-separated text files into the tables of a new ``folder``, for every job to read.
+
+    ``regions`` names each region's station file.  A malformed line stops the
+    load, and a table that exists already is not touched.
+    """
+    listed = [read_regional_stations_text(spark, path, region) for region, path in regions.items()]
+    for name, df in {
+        "temperature_readings": read_readings_text(spark, temperature),
+        "precipitation_readings": read_readings_text(spark, precipitation),
+        "weather_stations": read_stations_text(spark, stations),
+        "regional_stations": reduce(DataFrame.unionByName, listed, spark.createDataFrame([], schemas.REGIONAL_STATIONS)),
+    }.items():
+        df.write.mode("error").parquet(f"{folder.rstrip('/')}/{name}.parquet")

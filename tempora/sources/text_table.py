@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def lines_to_table(lines: DataFrame, schema: T.StructType, sep: str = ";", col: str = "line") -> DataFrame:
+def lines_to_table(lines: DataFrame, schema: T.StructType, sep: str = ";", col: str = "line", strict: bool = False) -> DataFrame:
     """Split each line on ``sep`` into the named, typed fields of ``schema``.
 
     One trailing carriage return is removed; fields past the schema are
     ignored.  A field that is missing, empty or does not convert becomes
     null, so no line stops the job; use the delivery validation of
     :mod:`tempora.plans.ingest` to tell good lines from bad ones.
+
+    With ``strict``, a date or number that is missing, empty, not convertible
+    or ``NaN`` stops the job when its column is read.
     """
     fields = F.split(F.regexp_replace(F.col(col), r"\r\z", ""), sep, -1)
     out = []
@@ -25,5 +28,8 @@ def lines_to_table(lines: DataFrame, schema: T.StructType, sep: str = ";", col:
             value = F.when(raw != "", raw)
         else:
             value = raw.try_cast(f.dataType)
+        if strict and not isinstance(f.dataType, T.StringType):
+            bad = value.isNull() | F.isnan(value) if isinstance(f.dataType, T.FractionalType) else value.isNull()
+            value = F.when(bad, F.raise_error(F.concat(F.lit(f"no valid {f.name} in line: "), F.coalesce(F.col(col), F.lit("null"))))).otherwise(value)
         out.append(value.alias(f.name))
     return lines.select(*out)

@@ -38,27 +38,6 @@ def _precip(spark, folder):
 # --- Sources and sinks --------------------------------------------------------
 
 
-def scan_temperature(spark: SparkSession, folder: str) -> DataFrame:
-    """Temperature readings with their declared schema."""
-    return _temps(spark, folder)
-
-
-def scan_precipitation(spark: SparkSession, folder: str) -> DataFrame:
-    """Precipitation readings with their declared schema."""
-    return _precip(spark, folder)
-
-
-def scan_stations(spark: SparkSession, folder: str) -> DataFrame:
-    """Station ids with numeric coordinates."""
-    return tables.read_stations(spark, folder).select("station", "lat", "lon")
-
-
-def scan_region_stations(spark: SparkSession, folder: str) -> DataFrame:
-    """One region's station list with all registry columns."""
-    regional = tables.read_regional_stations(spark, folder)
-    return regional.filter(F.col("region") == F.lit(climate.DEFAULT_REGION))
-
-
 def lines_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered text lines split into the readings' named, typed columns."""
     return split_lines(tables.read_reading_lines(spark, folder).select("line"), schemas.READINGS)
@@ -260,11 +239,6 @@ def combine_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- SQL definitions ---------------------------------------------------------------------
 
-SCAN_TEMPERATURE_SQL = "SELECT station, date, time, value, quality FROM temperature_readings"
-SCAN_PRECIPITATION_SQL = "SELECT station, date, time, value, quality FROM precipitation_readings"
-SCAN_STATIONS_SQL = "SELECT station, lat, lon FROM weather_stations"
-SCAN_REGION_STATIONS_SQL = "SELECT * FROM regional_stations WHERE region = 'Östra Slättbygden'"
-
 LINES_TO_TABLE_SQL = r"""
 WITH s AS (SELECT string_split(regexp_replace(line, '\r$', ''), ';') AS f FROM reading_lines)
 SELECT NULLIF(f[1], '') AS station, CAST(try_strptime(f[2], '%Y-%m-%d') AS DATE) AS date, NULLIF(f[3], '') AS time,

@@ -34,8 +34,7 @@ CASES = {
 STEPS = {
     name: getattr(steps, f"{name.upper()}_SQL")
     for name in [
-        "scan_temperature", "scan_precipitation", "scan_stations", "scan_region_stations", "lines_to_table",
-        "project_columns", "filter_year_range", "filter_above_threshold", "filter_band_open", "filter_band_closed",
+        "lines_to_table", "project_columns", "filter_year_range", "filter_above_threshold", "filter_band_open", "filter_band_closed",
         "filter_history", "join_station_summaries", "rows_at_year_extreme", "semi_join_region", "inner_join_region",
         "max_by_year", "min_by_year", "max_by_station", "count_stations_by_month", "daily_min_max",
         "monthly_mean_of_days", "max_daily_total", "mean_across_stations", "sort_by_measure", "sort_by_period",

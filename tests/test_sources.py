@@ -51,6 +51,26 @@ def test_lines_to_table_types_and_nulls(spark):
     assert tuple(rows[1]) == ("x", None, None, None, None)
 
 
+@pytest.mark.parametrize("value", ["", "x", "NaN"])
+def test_strict_lines_to_table_stops_at_bad_numbers(spark, value):
+    good = "1;2013-07-01;12:00:00;25.0;"
+    lines = spark.createDataFrame([(good,), (f"1;2013-07-01;12:00:00;{value};G",)], "line string")
+    assert lines_to_table(lines.where(lines.line == good), schemas.READINGS, strict=True).first().value == 25.0
+    with pytest.raises(Exception, match="no valid value"):
+        lines_to_table(lines, schemas.READINGS, strict=True).collect()
+
+
+def test_jobs_run_on_loaded_text_files(spark, tmp_path):
+    from tempora import jobs
+
+    temps, stations = _write(tmp_path, "temps.csv", fx.TEMPERATURE_LINES), _write(tmp_path, "stations.csv", fx.STATION_LINES)
+    folder = str(tmp_path / "tables")
+    tables.load_text_files(spark, folder, temps, temps, stations, {"North": stations, "South": stations})
+    want = climate.yearly_max_temperature(fx.temperature(spark)).collect()
+    assert jobs.yearly_max_temperature(spark, folder).collect() == want
+    assert tables.read_regional_stations(spark, folder).groupBy("region").count().count() == 2
+
+
 def test_tuple_text_format(spark):
     temps = fx.temperature(spark)
     lines = [r.line for r in tuple_lines(climate.monthly_mean_temperature(temps)).collect()]
