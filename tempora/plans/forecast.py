@@ -8,19 +8,22 @@ between its time of day and the slot (h = 1.5 hours).  The forecast is
 (``pred_sum``) or their product (``pred_product``); it is null when the
 weight sum is 0.  History is the readings dated before the target date.
 
-Two plans compute the same numbers:
+Three plans compute the same numbers:
 
 * :func:`forecast_place` serves one place and date: a single pass over the
-  history, with the station weights broadcast and the slots generated per
-  reading, then one aggregate of eleven (or 24) rows.
-* :func:`forecast_targets` serves many places, dates and slots at once
-  (stored requests, map grids, back-tests, bandwidth searches) without
-  pairing every target with every reading.  The sums factor per station
-  and time of day: the distance weight depends only on the station, the
-  time weight only on the time of day, and the date weight is exactly 0.0
-  in double precision more than about 82 days (folded) from the target, so
-  the date part needs only a band of days around each target.  History
-  before each cut-off comes from running sums per (station, time of day).
+  history folds it into one row per time of day, to which the slots' weights
+  are then applied.
+* :func:`forecast_targets` serves many places and dates at a few slots
+  (stored requests).  The history is reduced to station-days with the
+  time-weighted sums of each slot; the date weight is exactly 0.0 in double
+  precision more than about 82 days (folded) from the target, so each target
+  date meets only a band of those days.
+* :func:`forecast_on_date` serves many places, slots and bandwidths on one
+  date (map grids, back-tests, bandwidth searches), from a history reduced
+  once by :func:`date_history`.
+
+The last two never pair a target with readings, and compute each distance
+once per place and station.
 
 Every value sum is an exact decimal; weights are doubles.
 """
@@ -41,6 +44,8 @@ from tempora.functions.kernels import (
     H_DATE_DAYS,
     H_DISTANCE_KM,
     H_TIME_HOURS,
+    HALF_YEAR_DAYS,
+    YEAR_DAYS,
     folded_day_gap,
     gaussian,
     hour_gap,
@@ -48,8 +53,8 @@ from tempora.functions.kernels import (
     zero_beyond,
 )
 from tempora.operators import aggregates as agg
-from tempora.operators.joins import broadcast_when_small, coordinates_lookup, dimension
-from tempora.workspace import materialize
+from tempora.operators.joins import broadcast_when_small, coordinates_lookup
+from tempora.workspace import RunFolder, materialize
 
 # Forecast slots of the original script: 22:00 down to 04:00 in two-hour steps, then 00:00.
 DEFAULT_SLOTS = (
@@ -82,17 +87,18 @@ def _unknown_station(station: Column) -> Column:
 def _station_weights(stations: DataFrame, lat: float, lon: float, h_dist: float, legacy: bool) -> DataFrame:
     lookup = coordinates_lookup(stations)
     w = gaussian(place_distance_km(lat, lon, F.col("lat"), F.col("lon"), legacy), h_dist)
-    return dimension(lookup.select("station", w.alias("w_dist"), F.lit(True).alias("_known")))
+    return lookup.select("station", w.alias("w_dist"), F.lit(True).alias("_known"))
 
 
-def _slot_array(slots: Sequence[str], legacy: bool) -> Column:
-    def secs(s):
-        h, m, sec = s.split(":")
-        return int(h) * 3600 + int(m) * 60 + int(sec[:1] if legacy else sec)
+def _slot_seconds(slot: str, legacy: bool = False) -> int:
+    h, m, sec = slot.split(":")
+    return int(h) * 3600 + int(m) * 60 + int(sec[:1] if legacy else sec)
+
 
+def _slot_array(slots: Sequence[str], legacy: bool) -> Column:
     return F.array(
         *[
-            F.struct(F.lit(i).alias("slot_idx"), F.lit(s).alias("slot"), F.lit(secs(s)).alias("slot_sec"))
+            F.struct(F.lit(i).alias("slot_idx"), F.lit(s).alias("slot"), F.lit(_slot_seconds(s, legacy)).alias("slot_sec"))
             for i, s in enumerate(slots)
         ]
     )
@@ -216,26 +222,62 @@ def forecast_hourly(temps: DataFrame, stations: DataFrame, **kw) -> DataFrame:
 
 # --- Many targets -------------------------------------------------------------
 
+# Latitude bands per reach of the distance weight, when targets look for their stations.
+BANDS_PER_REACH = 8
+
+
+def _distances(places: DataFrame, with_history: DataFrame, stations: DataFrame, h_distance: float, legacy: bool) -> DataFrame:
+    """(lat, lon, station, km): each place with the history stations that can weigh on it.
+
+    The distance weight is exactly 0.0 beyond about 27.3 bandwidths, so a
+    place meets only stations within that reach, found by narrow latitude
+    bands.  ``legacy`` swaps the axes, so longitude takes latitude's part.
+    A history station missing from the registry fails the job.
+    """
+    reach_km = zero_beyond(float(h_distance)) + 1.0
+    width = math.degrees(reach_km / EARTH_RADIUS_KM) / BANDS_PER_REACH
+    axis = "lon" if legacy else "lat"
+    lookup = coordinates_lookup(stations).withColumn("_known", F.lit(True))
+    checked = with_history.join(lookup, "station", "left").where(
+        F.when(F.col("_known").isNotNull(), True).otherwise(_unknown_station(F.col("station")).cast("boolean"))
+    )
+    band = F.floor(F.col(axis) / width)
+    sites = checked.select(
+        "station", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"),
+        F.explode(F.sequence(band - BANDS_PER_REACH, band + BANDS_PER_REACH)).alias("band"),
+    )
+    km = place_distance_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"), legacy)
+    met = places.select("lat", "lon").distinct().withColumn("band", band).join(sites, "band")
+    return met.select("lat", "lon", "station", km.alias("km")).where(F.col("km") <= reach_km)
 
-def _cut_index(targets: DataFrame, history_dates: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """Number the distinct cut-offs and map each history date to the first cut-off after it.
 
-    Returns (cuts: cut, k), (dates: date, k) and the number of cut-offs.
-    Both tables are bounded by the calendar span, not by the data volume;
-    they are written once because several branches of the plan use them.
+def _cut_index(cuts: DataFrame, history_dates: DataFrame) -> DataFrame:
+    """Number the distinct cut-offs from 1 and give each history date the first cut-off after it.
+
+    Returns (d, is_cut, k); history dates after the last cut-off get a number
+    that no cut-off has.  One ordered pass over at most a row per calendar day
+    and cut-off: the running count of cut-offs at or before a date.
     """
-    cuts = targets.select("cut").distinct()
-    marks = cuts.select(F.col("cut").alias("d"), F.lit(1).alias("is_cut")).unionByName(
-        history_dates.select(F.col("date").alias("d"), F.lit(0).alias("is_cut"))
+    marks = cuts.select(F.col("cut").alias("d"), F.lit(True).alias("is_cut")).unionByName(
+        history_dates.select(F.col("date").alias("d"), F.lit(False).alias("is_cut"))
     )
-    # One ordered pass over at most (days + cut-offs) rows: the running count of
-    # cut-offs at or before a date gives the index of the first cut-off after it.
     w = Window.orderBy(F.col("d"), F.col("is_cut").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = materialize(marks.withColumn("_before", F.sum("is_cut").over(w)), "forecast-cut-index")
-    cut_k = ranked.filter("is_cut = 1").select(F.col("d").alias("cut"), F.col("_before").alias("k"))
-    n_cuts = cut_k.count()
-    date_k = ranked.filter("is_cut = 0").select(F.col("d").alias("date"), (F.col("_before") + 1).alias("k"))
-    return cut_k, date_k.filter(F.col("k") <= n_cuts), n_cuts
+    seen = F.count_if("is_cut").over(w)
+    return marks.select("d", "is_cut", F.when(F.col("is_cut"), seen).otherwise(seen + 1).alias("k"))
+
+
+def _running(df: DataFrame, part: list[str], values: list[str], last: Column) -> DataFrame:
+    """Running sums of ``values`` over the cut-off number ``k`` within each ``part`` group.
+
+    ``df`` holds sums per interval (``k``), with gaps where a group had no
+    history; every group gets a row for each ``k`` from its first interval
+    to ``last``.
+    """
+    first = df.groupBy(*part).agg(F.min("k").alias("_k0"))
+    dense = first.select(*part, F.explode(F.sequence(F.col("_k0"), last)).alias("k"))
+    w = Window.partitionBy(*part).orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = dense.join(df, [*part, "k"], "left")
+    return filled.select(*part, "k", *[F.sum(F.coalesce(F.col(c), F.lit(0.0))).over(w).alias(c) for c in values])
 
 
 def forecast_targets(
@@ -243,269 +285,202 @@ def forecast_targets(
     stations: DataFrame,
     targets: DataFrame,
     keys: Sequence[str],
-    bandwidths: Sequence[tuple[float, float, float]] = (DEFAULT_BANDWIDTHS,),
+    slots: Sequence[str] = DEFAULT_SLOTS,
+    bandwidths: tuple[float, float, float] = DEFAULT_BANDWIDTHS,
     legacy: bool = False,
-    exclude_col: str | None = None,
     weight_floor: float = 0.0,
 ) -> DataFrame:
-    """Kernel forecasts for many targets in one plan.
-
-    ``targets`` has the ``keys`` columns plus ``lat``, ``lon``,
-    ``target_date`` and ``slot`` (``HH:MM:SS``), one row per forecast wanted;
-    ``exclude_col`` optionally names a column holding a station whose
-    readings that target must not use.  Each bandwidth triple
-    (distance km, date days, time hours) is evaluated for every target.
-    ``weight_floor`` > 0 skips date offsets whose weight is below it.
-
-    Returns ``keys`` + h_distance, h_date, h_time, pred_sum, pred_product.
-    A target without history has no row.
+    """(keys, slot, pred_sum, pred_product) for many places and dates at a few slots.
+
+    ``targets`` has the ``keys`` columns plus ``lat``, ``lon`` and
+    ``target_date``.  The history is read once and reduced to one row per
+    station and day that carries the time-weighted sums of every slot in its
+    own columns; dates and distances are applied to those rows.
+    ``weight_floor`` > 0 skips days whose date weight is below it.  A target
+    without history has no row.
     """
-    keys = list(keys)
-    combos = F.array(
-        *[
-            F.struct(F.lit(float(a)).alias("h_distance"), F.lit(float(b)).alias("h_date"), F.lit(float(c)).alias("h_time"))
-            for a, b, c in bandwidths
-        ]
-    )
-    extra = [exclude_col] if exclude_col and exclude_col not in keys else []
-    tg = targets.select(
-        *keys, "lat", "lon", "target_date", "slot", *extra,
-        history_cutoff(F.col("target_date"), legacy).alias("cut"),
-        seconds_of_day("slot", legacy).alias("slot_sec"),
-        F.explode(combos).alias("_h"),
-    ).select("*", "_h.*").drop("_h")
-    tg = materialize(tg, "forecast-targets")
-
-    hist = temps.select(
-        "station", "date", seconds_of_day("time", legacy).alias("sec"), "value", agg.exact("value").alias("v")
-    )
-    first_cut, last_cut, n_cuts = tg.agg(F.min("cut"), F.max("cut"), F.count_distinct("cut")).first()
-    if not n_cuts:
-        none = F.lit(None).cast("double")
-        return tg.select(*keys, "slot", "h_distance", "h_date", "h_time", none.alias("pred_sum"), none.alias("pred_product"))
-
-    if n_cuts == 1:
-        # One cut-off (one date, or one year in legacy mode): the history is a
-        # plain date filter, pushed into the scan.
-        tg = tg.withColumn("k", F.lit(1).cast("long"))
-        per_k = (
-            hist.filter(F.col("date") < F.lit(first_cut))
-            .groupBy("station", "sec")
-            .agg(F.sum("v").alias("_v"), F.count(F.lit(1)).alias("_n"))
-            .withColumn("k", F.lit(1).cast("long"))
-        )
-    else:
-        # History sums per (station, time of day) within each interval between
-        # consecutive cut-offs; running sums over the intervals follow below.
-        cut_k, date_k, n_cuts = _cut_index(tg, hist.select("date").distinct())
-        tg = tg.join(F.broadcast(cut_k), "cut")
-        per_k = hist.join(F.broadcast(date_k), "date").groupBy("station", "sec", "k").agg(
-            F.sum("v").alias("_v"), F.count(F.lit(1)).alias("_n")
-        )
-
-    # The slots and time bandwidths in use are a short list (bounded by the
-    # seconds of a day times the bandwidths), generated per row, not joined.
-    slot_rows = tg.select("h_time", "slot_sec").distinct().orderBy("h_time", "slot_sec").collect()
-    slot_list = F.expr(
-        "array("
-        + ", ".join(f"named_struct('h_time', CAST({r.h_time!r} AS DOUBLE), 'slot_sec', {int(r.slot_sec)})" for r in slot_rows)
-        + ")"
-    )
-    w_time = gaussian(hour_gap(F.col("sec"), F.col("slot_sec")), F.col("h_time"))
-    with_slots = per_k.select("*", F.explode(slot_list).alias("_s")).select("*", "_s.*").drop("_s")
-    hist_key = ["k", "h_time", "slot_sec"]
-
-    # Time-weighted history of all stations per (cut-off, slot): the time
-    # term of the summed kernel does not depend on the target's position.
-    all_time = _running(
-        with_slots.groupBy("k", "h_time", "slot_sec").agg(
-            F.sum(w_time * F.col("_v").cast("double")).alias("time_v"),
-            F.sum(w_time * F.col("_n")).alias("time_n"),
-            F.sum("_n").cast("double").alias("hist_n"),
+    h_distance, h_date, h_time = bandwidths
+    run = RunFolder(temps.sparkSession, "forecast")
+    asked = run.write(
+        targets.select(*keys, "lat", "lon", "target_date", history_cutoff(F.col("target_date"), legacy).alias("cut")), "targets"
+    )
+    last_cut = F.lit(asked.agg(F.max("cut")).first()[0]).cast("date")
+
+    v, sec = F.col("value"), seconds_of_day("time", legacy)
+    w_time = [gaussian(hour_gap(sec, _slot_seconds(s, legacy)), h_time) for s in slots]
+    time_v, time_n = [f"time_v{i}" for i in range(len(slots))], [f"time_n{i}" for i in range(len(slots))]
+    sums = ["n", "v", *time_v, *time_n]
+    days = run.write(
+        temps.where(F.col("date") < last_cut).groupBy("station", "date").agg(
+            F.count(F.lit(1)).cast("double").alias("n"), F.sum(agg.exact("value")).cast("double").alias("v"),
+            *[F.sum(w * v).alias(c) for w, c in zip(w_time, time_v)], *[F.sum(w).alias(c) for w, c in zip(w_time, time_n)],
         ),
-        ["h_time", "slot_sec"], ["time_v", "time_n", "hist_n"], n_cuts,
-    ).select(
-        *hist_key,
-        F.col("time_v").alias("all_time_v"), F.col("time_n").alias("all_time_n"), F.col("hist_n").alias("all_hist_n"),
+        "station-days",
     )
-    # Unweighted history per (cut-off, station), for the distance term.
-    per_station = materialize(
-        _running(
-            per_k.groupBy("station", "k").agg(F.sum("_v").alias("hist_v"), F.sum("_n").alias("hist_n")),
-            ["station"], ["hist_v", "hist_n"], n_cuts,
-        ).select("station", "k", F.col("hist_v").cast("double").alias("hist_v"), F.col("hist_n").cast("double").alias("hist_n")),
-        "forecast-history-sums",
+
+    # History before each cut-off, as running sums over the intervals between them.
+    index = run.write(_cut_index(asked.select("cut").distinct(), days.select("date").distinct()), "cut-offs")
+    cuts = index.where("is_cut").select(F.col("d").alias("cut"), "k")
+    last = F.lit(cuts.count()).cast("long")
+    of_date = index.where(~F.col("is_cut") & (F.col("k") <= last)).select(F.col("d").alias("date"), "k")
+    intervals = run.write(
+        days.join(F.broadcast(of_date), "date").groupBy("station", "k").agg(*[F.sum(c).alias(c) for c in sums]), "intervals"
     )
-    # Date-weighted sums over the band of days with a non-zero date weight.
-    date_hs = sorted({float(b) for _, b, _ in bandwidths})
-    offsets = F.expr(
-        "concat("
-        + ", ".join(
-            _offset_ranges_sql(h, [o for o in nonzero_day_offsets(h) if weight_floor <= 0 or _date_weight(o, h) >= weight_floor])
-            for h in date_hs
-        )
-        + ")"
+    per_station = _running(intervals.select("station", "k", "n", "v"), ["station"], ["n", "v"], last)
+    everywhere = _running(
+        intervals.groupBy("k").agg(*[F.sum(c).alias(c) for c in [*time_v, *time_n]]), [], [*time_v, *time_n], last
     )
+
+    # Date-weighted sums over the days around each target date whose weight is not 0.
+    offsets = [o for o in nonzero_day_offsets(h_date) if _date_weight(o, h_date) >= weight_floor]
+    dates = asked.select("target_date", "cut").distinct()
     band = (
-        tg.select("target_date", "cut", "h_date").distinct()
-        .select("target_date", "cut", "h_date", F.explode(offsets).alias("_o"))
-        .filter(F.col("_o.h_date") == F.col("h_date"))
-        .select("target_date", "cut", "h_date", F.date_add("target_date", F.col("_o.off")).alias("date"))
-        .filter(F.col("date") < F.col("cut"))
-        .withColumn("w_date", gaussian(folded_day_gap(F.col("date"), F.col("target_date")), F.col("h_date")))
+        dates.select("target_date", "cut", F.explode(F.expr(_offsets_sql(offsets))).alias("_off"))
+        .select("target_date", "cut", F.date_add("target_date", F.col("_off")).alias("date"))
+        .where(F.col("date") < F.col("cut"))
+        .select("target_date", "date", gaussian(folded_day_gap(F.col("date"), F.col("target_date")), h_date).alias("w"))
+    )
+    near_v, near_n = [f"near_v{i}" for i in range(len(slots))], [f"near_n{i}" for i in range(len(slots))]
+    around = run.write(
+        days.join(broadcast_when_small(band, BAND_BROADCAST_ROWS), "date").groupBy("target_date", "station").agg(
+            F.sum(F.col("w") * F.col("v")).alias("date_v"), F.sum(F.col("w") * F.col("n")).alias("date_n"),
+            *[F.sum(F.col("w") * F.col(a)).alias(b) for a, b in zip([*time_v, *time_n], [*near_v, *near_n])],
+        ),
+        "date-sums",
     )
-    # The band has at most (distinct target dates x offsets) rows; it is
-    # broadcast when that is small and shuffled on the date otherwise.
-    # Band days lie within a year and the widest offset before the last cut-off;
-    # bounding the history by them lets the scan skip everything older.
-    reach = max((abs(o) for h in date_hs for o in nonzero_day_offsets(h)), default=0) + 366
-    near_hist = hist.filter(
-        F.col("date").between(F.lit(first_cut - dt.timedelta(days=reach)), F.lit(last_cut))
+    flat = (
+        dates.join(F.broadcast(cuts), "cut").join(everywhere, "k")
+        .join(around.groupBy("target_date").agg(F.sum("date_v").alias("date_v"), F.sum("date_n").alias("date_n")), "target_date", "left")
+        .drop("cut").na.fill(0.0)
     )
-    near = near_hist.join(broadcast_when_small(band, BAND_BROADCAST_ROWS), "date").groupBy(
-        "target_date", "cut", "h_date", "station", "sec"
-    ).agg(F.sum(F.col("w_date") * F.col("value")).alias("band_v"), F.sum("w_date").alias("band_n"))
-
-    band_key = ["target_date", "cut", "h_date", "h_time", "slot_sec"]
-    y = (
-        near.select("*", F.explode(slot_list).alias("_s")).select("*", "_s.*").drop("_s")
-        .groupBy(*band_key, "station")
-        .agg(
-            F.sum("band_v").alias("date_v"), F.sum("band_n").alias("date_n"),
-            F.sum(w_time * F.col("band_v")).alias("prod_v"), F.sum(w_time * F.col("band_n")).alias("prod_n"),
-        )
-    )
-    y = materialize(y, "forecast-band-sums")
 
-    # The band sums are read several times below; they hold one row per
-    # target date, slot, bandwidths and station, so they are written once.
-    yt = y.groupBy(*band_key).agg(F.sum("date_v").alias("all_date_v"), F.sum("date_n").alias("all_date_n"))
-    target_key = [*keys, "slot", "h_distance", "h_date", "h_time"]
-    base = (
-        tg.join(all_time, hist_key)
-        .join(yt, band_key, "left")
-        .na.fill(0.0, ["all_date_v", "all_date_n"])
+    # Distance-weighted sums, once per distinct place and date.
+    place = ["lat", "lon", "target_date"]
+    km = _distances(asked, days.select("station").distinct(), stations, h_distance, legacy)
+    w_dist = gaussian(F.col("km"), h_distance)
+    close = (
+        asked.select(*place).distinct().join(flat.select("target_date", "k"), "target_date")
+        .join(km, ["lat", "lon"]).join(per_station, ["k", "station"]).join(around, ["target_date", "station"], "left")
+        .groupBy(*place)
+        .agg(*[F.sum(w_dist * F.col(c)).alias(c) for c in ["n", "v", *near_v, *near_n]])
     )
-    if exclude_col:
-        # Take the excluded station's own share out of the station-free sums.
-        own = tg.select(F.col(exclude_col).alias("station")).distinct().filter(F.col("station").isNotNull())
-        own_time = _running(
-            with_slots.join(F.broadcast(own), "station")
-            .groupBy("station", "k", "h_time", "slot_sec")
-            .agg(F.sum(w_time * F.col("_v").cast("double")).alias("time_v"), F.sum(w_time * F.col("_n")).alias("time_n")),
-            ["station", "h_time", "slot_sec"], ["time_v", "time_n"], n_cuts,
-        ).withColumnRenamed("station", exclude_col)
-        own_hist = per_station.select(F.col("station").alias(exclude_col), "k", F.col("hist_n").alias("own_hist_n"))
-        own_y = y.select(*band_key, F.col("station").alias(exclude_col), "date_v", "date_n")
-        base = (
-            base.join(own_time, [*hist_key, exclude_col], "left")
-            .join(own_hist, [exclude_col, "k"], "left")
-            .join(own_y, [*band_key, exclude_col], "left")
-            .na.fill(0.0, ["time_v", "time_n", "own_hist_n", "date_v", "date_n"])
-            .withColumns(
-                {
-                    "all_time_v": F.col("all_time_v") - F.col("time_v"),
-                    "all_time_n": F.col("all_time_n") - F.col("time_n"),
-                    "all_hist_n": F.col("all_hist_n") - F.col("own_hist_n"),
-                    "all_date_v": F.col("all_date_v") - F.col("date_v"),
-                    "all_date_n": F.col("all_date_n") - F.col("date_n"),
-                }
-            )
+
+    def given(c):
+        return F.coalesce(F.col(c), F.lit(0.0))
+
+    forecasts = F.array(*[
+        F.struct(
+            F.lit(s).alias("slot"),
+            F.try_divide(given("v") + F.col("date_v") + F.col(tv), given("n") + F.col("date_n") + F.col(tn)).alias("pred_sum"),
+            F.try_divide(F.col(nv), F.col(nn)).alias("pred_product"),
         )
-    base = base.filter(F.col("all_hist_n") > 0).select(
-        *target_key, "all_time_v", "all_time_n", "all_date_v", "all_date_n"
-    )
+        for s, tv, tn, nv, nn in zip(slots, time_v, time_n, near_v, near_n)
+    ])
+    return asked.join(flat, "target_date").join(close, place, "left").select(*keys, F.inline(forecasts))
 
-    # The distance weight is exactly 0.0 beyond about 27.3 bandwidths, so a
-    # target only meets stations in its own latitude band and the two next
-    # to it, the bands being that distance wide (an exact equi-join).  In
-    # legacy mode the axes are swapped and one band holds every station.
-    reach_km = max(zero_beyond(float(h)) for h, _, _ in bandwidths) + 1.0
-    band_deg = math.degrees(reach_km / EARTH_RADIUS_KM)
-    lookup = dimension(coordinates_lookup(stations).withColumn("_known", F.lit(True)))
-    with_history = per_station.select("station").distinct().join(lookup, "station", "left")
-    known = F.col("_known").isNotNull()
-    station_cells = with_history.select(
-        "station",
-        F.when(known, F.col("lat")).otherwise(_unknown_station(F.col("station")).cast("double")).alias("s_lat"),
-        F.when(known, F.col("lon")).otherwise(_unknown_station(F.col("station")).cast("double")).alias("s_lon"),
-    )
-    if legacy:
-        station_cells = station_cells.withColumn("cell", F.lit(0).cast("long"))
-        cells = F.array(F.lit(0).cast("long"))
-    else:
-        station_cells = station_cells.withColumn("cell", F.floor(F.col("s_lat") / band_deg))
-        c = F.floor(F.col("lat") / band_deg)
-        cells = F.array(c - 1, c, c + 1)
-    extra_cols = [exclude_col] if exclude_col and exclude_col not in target_key else []
-    pairs = (
-        tg.select(*target_key, *extra_cols, "lat", "lon", "k", "target_date", "cut", "slot_sec", F.explode(cells).alias("cell"))
-        .join(station_cells, "cell")
-        .join(per_station, ["k", "station"])
-        .join(y.select(*band_key, "station", "prod_v", "prod_n"), [*band_key, "station"], "left")
-        .na.fill(0.0, ["prod_v", "prod_n"])
-    )
-    if exclude_col:
-        pairs = pairs.filter(F.col(exclude_col).isNull() | (F.col("station") != F.col(exclude_col)))
-    wd = gaussian(place_distance_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"), legacy), F.col("h_distance"))
-    close = pairs.withColumn("w_dist", wd).groupBy(*target_key).agg(
-        F.sum(F.col("w_dist") * F.col("hist_v")).alias("near_v"),
-        F.sum(F.col("w_dist") * F.col("hist_n")).alias("near_n"),
-        F.sum(F.col("w_dist") * F.col("prod_v")).alias("near_prod_v"),
-        F.sum(F.col("w_dist") * F.col("prod_n")).alias("near_prod_n"),
-    )
-    out = base.join(close, target_key, "left").na.fill(0.0, ["near_v", "near_n", "near_prod_v", "near_prod_n"])
-    return out.select(
-        *target_key,
-        F.try_divide(
-            F.col("near_v") + F.col("all_date_v") + F.col("all_time_v"),
-            F.col("near_n") + F.col("all_date_n") + F.col("all_time_n"),
-        ).alias("pred_sum"),
-        F.try_divide(F.col("near_prod_v"), F.col("near_prod_n")).alias("pred_product"),
-    )
 
+def _offsets_sql(offsets: Sequence[int]) -> str:
+    """SQL array of the ascending ``offsets``, written as contiguous ranges."""
+    breaks = [i for i in range(1, len(offsets)) if offsets[i] != offsets[i - 1] + 1]
+    runs = [offsets[a:b] for a, b in zip([0, *breaks], [*breaks, len(offsets)])]
+    return f"flatten(array({', '.join(f'sequence({r[0]}, {r[-1]})' for r in runs if r)}))"
 
-def _running(df: DataFrame, part: list[str], values: list[str], n_cuts: int) -> DataFrame:
-    """Running sums of ``values`` over the cut-off index ``k`` within each ``part`` group.
 
-    ``df`` holds sums per interval (``k``), with gaps where a group had no
-    history; every group gets a row for each ``k`` from its first interval
-    to the last cut-off.
-    """
-    first = df.groupBy(*part).agg(F.min("k").alias("_k0"))
-    dense = first.select(*part, F.explode(F.sequence(F.col("_k0"), F.lit(n_cuts).cast("long"))).alias("k"))
-    w = Window.partitionBy(*part).orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = dense.join(df, [*part, "k"], "left")
-    return filled.select(*part, "k", *[F.sum(F.coalesce(F.col(c), F.lit(0))).over(w).alias(c) for c in values])
+def _date_weight(off: int, h: float) -> float:
+    gap = abs(off)
+    days = gap if gap <= HALF_YEAR_DAYS else YEAR_DAYS - gap
+    return math.exp(-((days / h) ** 2))
 
 
-def _offset_ranges_sql(h: float, offsets: list[int]) -> str:
-    """SQL array of (h_date, off) structs for ``offsets``, written as contiguous ranges."""
-    runs, start = [], None
-    for i, o in enumerate(offsets):
-        if start is None:
-            start = o
-        if i + 1 == len(offsets) or offsets[i + 1] != o + 1:
-            runs.append((start, o))
-            start = None
-    if not runs:
-        return "array()"
-    seqs = ", ".join(f"sequence({a}, {b})" for a, b in runs)
-    return f"transform(flatten(array({seqs})), o -> named_struct('h_date', CAST({h!r} AS DOUBLE), 'off', o))"
+def date_history(temps: DataFrame, target_date: dt.date, h_date: float, legacy: bool = False) -> DataFrame:
+    """The history of one target date as (station, sec, gap, n, v): counts and value sums.
 
+    ``gap`` is the folded day gap where a date bandwidth of up to ``h_date``
+    gives a weight above 0, and null for all other days together.  The rows
+    depend on stations, times of day and near days, not on the years read.
+    """
+    gap = F.abs(folded_day_gap(F.col("date"), F.lit(target_date)))
+    reduced = temps.where(F.col("date") < history_cutoff(F.lit(target_date), legacy)).groupBy(
+        "station", seconds_of_day("time", legacy).alias("sec"), F.when(gap <= zero_beyond(h_date) + 1.0, gap).alias("gap")
+    ).agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum(agg.exact("value")).cast("double").alias("v"))
+    return materialize(reduced, "forecast-date-history")
 
-def _date_weight(off: int, h: float) -> float:
-    import math
 
-    g = abs(off)
-    days = g if g <= 182 else 365 - g
-    return math.exp(-((days / h) ** 2))
+def forecast_on_date(
+    history: DataFrame,
+    stations: DataFrame,
+    targets: DataFrame,
+    keys: Sequence[str],
+    bandwidths: Sequence[tuple[float, float, float]] = (DEFAULT_BANDWIDTHS,),
+    legacy: bool = False,
+    exclude_col: str | None = None,
+) -> DataFrame:
+    """Forecasts for many places and slots of the one date that ``history`` was reduced for.
+
+    ``targets`` has the ``keys`` columns plus ``lat``, ``lon`` and ``slot``
+    (``HH:MM:SS``); ``exclude_col`` optionally names a column holding a
+    station whose readings that target must not use.  Every target is forecast
+    with each bandwidth triple (distance km, date days, time hours).
 
+    Returns ``keys``, slot, h_distance, h_date, h_time, pred_sum and
+    pred_product; nothing for a target without history.
+    """
+    run = RunFolder(history.sparkSession, "forecast-date")
+    triples = F.array(*[
+        F.struct(*[F.lit(float(h)).alias(name) for h, name in zip(t, ("h_distance", "h_date", "h_time"))]) for t in bandwidths
+    ])
+    left_out = F.col(exclude_col) if exclude_col else F.lit(None).cast("string")
+    asked = run.write(
+        targets.select(*keys, "lat", "lon", "slot", seconds_of_day("slot", legacy).alias("slot_sec"), left_out.alias("left_out")),
+        "targets",
+    )
+
+    # Date weights first, then each slot's time weights, on rows of a station and time of day.
+    dates = F.array(*[F.lit(h) for h in sorted({float(t[1]) for t in bandwidths})])
+    times = F.array(*[F.lit(h) for h in sorted({float(t[2]) for t in bandwidths})])
+    w_date = F.coalesce(gaussian(F.col("gap"), F.col("h_date")), F.lit(0.0))
+    by_time = history.select("*", F.explode(dates).alias("h_date")).groupBy("station", "sec", "h_date").agg(
+        F.sum("n").alias("n"), F.sum("v").alias("v"), F.sum(w_date * F.col("n")).alias("date_n"), F.sum(w_date * F.col("v")).alias("date_v")
+    )
+    slots = asked.agg(F.collect_set("slot_sec")).scalar()  # at most the seconds of a day
+    w_time = gaussian(hour_gap(F.col("sec"), F.col("slot_sec")), F.col("h_time"))
+    slot_key = ["slot_sec", "h_date", "h_time"]
+    sums = run.write(
+        by_time.withColumn("slot_sec", F.explode(slots)).withColumn("h_time", F.explode(times)).groupBy("station", *slot_key).agg(
+            F.sum("n").alias("n"), F.sum("v").alias("v"),
+            (F.sum("date_n") + F.sum(w_time * F.col("n"))).alias("flat_n"), (F.sum("date_v") + F.sum(w_time * F.col("v"))).alias("flat_v"),
+            F.sum(w_time * F.col("date_n")).alias("near_n"), F.sum(w_time * F.col("date_v")).alias("near_v"),
+        ),
+        "slot-sums",
+    )
 
-def request_targets(requests: DataFrame, slots: Sequence[str] = DEFAULT_SLOTS) -> DataFrame:
-    """One target row per stored request and slot."""
-    return requests.select(
-        "request_id", "lat", "lon", "target_date", F.explode(F.array(*[F.lit(s) for s in slots])).alias("slot")
+    # The date and time terms of the summed kernel do not depend on the place.
+    # Those of all stations but one are summed from both ends of the station
+    # list; taking one station's part off the total would leave rounding errors.
+    flat_cols = ["n", "flat_n", "flat_v"]
+    flat = sums.groupBy(*slot_key).agg(*[F.sum(c).alias(c) for c in flat_cols]).withColumn("left_out", F.lit(None).cast("string"))
+    if exclude_col:
+        ends = [Window.partitionBy(*slot_key).orderBy(o).rowsBetween(Window.unboundedPreceding, -1) for o in (F.asc("station"), F.desc("station"))]
+        others = [sum(F.coalesce(F.sum(c).over(w), F.lit(0.0)) for w in ends).alias(c) for c in flat_cols]
+        with_history = sums.select("station").distinct()
+        flat = flat.unionByName(sums.select(*slot_key, *others, F.col("station").alias("left_out")))
+        asked = asked.join(with_history.select(F.col("station").alias("left_out"), F.lit(True).alias("_has")), "left_out", "left")
+        asked = asked.withColumn("left_out", F.when(F.col("_has"), F.col("left_out"))).drop("_has")
+
+    wanted = asked.select("*", F.explode(triples).alias("_h")).select("*", "_h.*").drop("_h")
+    target_key = [*keys, "slot", "h_distance", "h_date", "h_time"]
+    km = _distances(asked, sums.select("station").distinct(), stations, max(t[0] for t in bandwidths), legacy)
+    pairs = wanted.join(km, ["lat", "lon"]).where(~F.col("station").eqNullSafe(F.col("left_out"))).join(sums, ["station", *slot_key])
+    w_dist = gaussian(F.col("km"), F.col("h_distance"))
+    close = pairs.groupBy(*target_key).agg(*[F.sum(w_dist * F.col(c)).alias(f"close_{c}") for c in ("n", "v", "near_n", "near_v")])
+    total = flat.where("n > 0").drop("n").withColumn("left_out", F.coalesce("left_out", F.lit("")))
+    out = wanted.withColumn("left_out", F.coalesce("left_out", F.lit(""))).join(total, [*slot_key, "left_out"]).join(close, target_key, "left")
+    return out.select(
+        *target_key,
+        F.try_divide(
+            F.coalesce("close_v", F.lit(0.0)) + F.col("flat_v"), F.coalesce("close_n", F.lit(0.0)) + F.col("flat_n")
+        ).alias("pred_sum"),
+        F.try_divide("close_near_v", "close_near_n").alias("pred_product"),
     )
 
 
@@ -513,8 +488,7 @@ def batch_forecast_requests(
     temps: DataFrame, stations: DataFrame, requests: DataFrame, slots: Sequence[str] = DEFAULT_SLOTS, weight_floor: float = 0.0
 ) -> DataFrame:
     """(request_id, slot, pred_sum, pred_product) for every stored request and slot."""
-    out = forecast_targets(temps, stations, request_targets(requests, slots), ["request_id"], weight_floor=weight_floor)
-    return out.select("request_id", "slot", "pred_sum", "pred_product")
+    return forecast_targets(temps, stations, requests, ["request_id"], slots, weight_floor=weight_floor)
 
 
 def approx_forecast_requests(
@@ -530,12 +504,6 @@ def approx_forecast_requests(
     return batch_forecast_requests(temps, stations, requests, slots, weight_floor=weight_floor)
 
 
-def grid_points(lat_range=(55.0, 69.0), lon_range=(11.0, 24.0), step: float = 0.5) -> list[tuple[float, float]]:
-    n_lat = int(round((lat_range[1] - lat_range[0]) / step)) + 1
-    n_lon = int(round((lon_range[1] - lon_range[0]) / step)) + 1
-    return [(lat_range[0] + i * step, lon_range[0] + j * step) for i in range(n_lat) for j in range(n_lon)]
-
-
 def forecast_grid_map(
     temps: DataFrame,
     stations: DataFrame,
@@ -556,9 +524,8 @@ def forecast_grid_map(
         (F.lit(lat_range[0]) + (F.col("id") / n_lon).cast("long") * step).alias("lat"),
         (F.lit(lon_range[0]) + (F.col("id") % n_lon) * step).alias("lon"),
     )
-    targets = grid.select("lat", "lon", F.col("lat").alias("g_lat"), F.col("lon").alias("g_lon"),
-                          F.lit(target_date).alias("target_date"), F.lit(slot).alias("slot"))
-    out = forecast_targets(temps, stations, targets, ["g_lat", "g_lon"])
+    targets = grid.select("lat", "lon", F.col("lat").alias("g_lat"), F.col("lon").alias("g_lon"), F.lit(slot).alias("slot"))
+    out = forecast_on_date(date_history(temps, target_date, H_DATE_DAYS), stations, targets, ["g_lat", "g_lon"])
     return out.select(F.col("g_lat").alias("lat"), F.col("g_lon").alias("lon"), "pred_sum", "pred_product")
 
 
@@ -571,7 +538,7 @@ def test_cases(temps: DataFrame, stations: DataFrame, test_date: dt.date = DEFAU
     cases = day.groupBy("station", "time").agg(
         (F.sum(agg.exact("value")).cast("double") / F.count(F.lit(1))).alias("actual")
     )
-    lookup = dimension(coordinates_lookup(stations).withColumn("_known", F.lit(True)))
+    lookup = coordinates_lookup(stations).withColumn("_known", F.lit(True))
     cases = cases.join(lookup, "station", "left").withColumns(
         {
             "lat": F.when(F.col("_known").isNotNull(), F.col("lat")).otherwise(_unknown_station(F.col("station")).cast("double")),
@@ -584,10 +551,9 @@ def test_cases(temps: DataFrame, stations: DataFrame, test_date: dt.date = DEFAU
     )
 
 
-def _backtest(temps, stations, test_date, bandwidths, leave_out: bool) -> DataFrame:
-    cases = test_cases(temps, stations, test_date)
-    preds = forecast_targets(
-        temps, stations, cases, ["case_station", "case_time"], bandwidths=bandwidths,
+def _backtest(cases: DataFrame, history: DataFrame, stations: DataFrame, bandwidths, leave_out: bool = False) -> DataFrame:
+    preds = forecast_on_date(
+        history, stations, cases, ["case_station", "case_time"], bandwidths,
         exclude_col="case_station" if leave_out else None,
     )
     keyed = cases.select("case_station", "case_time", "actual")
@@ -600,14 +566,16 @@ def _backtest(temps, stations, test_date, bandwidths, leave_out: bool) -> DataFr
 
 def forecast_at_stations(temps: DataFrame, stations: DataFrame, test_date: dt.date = DEFAULT_TARGET_DATE) -> DataFrame:
     """Each station's readings on the test day beside forecasts from earlier days."""
-    return _backtest(temps, stations, test_date, (DEFAULT_BANDWIDTHS,), False).select(
+    cases, history = test_cases(temps, stations, test_date), date_history(temps, test_date, H_DATE_DAYS)
+    return _backtest(cases, history, stations, (DEFAULT_BANDWIDTHS,)).select(
         "station", "time", "actual", "pred_sum", "pred_product"
     )
 
 
 def forecast_leave_station_out(temps: DataFrame, stations: DataFrame, test_date: dt.date = DEFAULT_TARGET_DATE) -> DataFrame:
     """As :func:`forecast_at_stations`, each forecast made without its own station's history."""
-    return _backtest(temps, stations, test_date, (DEFAULT_BANDWIDTHS,), True).select(
+    cases, history = test_cases(temps, stations, test_date), date_history(temps, test_date, H_DATE_DAYS)
+    return _backtest(cases, history, stations, (DEFAULT_BANDWIDTHS,), leave_out=True).select(
         "station", "time", "actual", "pred_sum", "pred_product"
     )
 
@@ -638,9 +606,9 @@ GRID_DATE_DAYS = (1.0, 3.0, 10.0)
 GRID_TIME_HOURS = (0.75, 1.5, 3.0)
 
 
-def bandwidth_errors(temps: DataFrame, stations: DataFrame, bandwidths, test_date: dt.date = DEFAULT_TARGET_DATE) -> DataFrame:
+def bandwidth_errors(cases: DataFrame, history: DataFrame, stations: DataFrame, bandwidths) -> DataFrame:
     """(h_distance, h_date, h_time, mae_sum, mae_product) of the back-test, all triples in one plan."""
-    bt = _backtest(temps, stations, test_date, tuple(bandwidths), False)
+    bt = _backtest(cases, history, stations, bandwidths)
     return bt.groupBy("h_distance", "h_date", "h_time").agg(
         F.avg(F.abs(F.col("pred_sum") - F.col("actual"))).alias("mae_sum"),
         F.avg(F.abs(F.col("pred_product") - F.col("actual"))).alias("mae_product"),
@@ -659,7 +627,8 @@ def bandwidth_search(
 ) -> DataFrame:
     """Back-test error of every grid triple; ``best`` marks the smallest mae_product."""
     grid = [(a, b, c) for a in distances for b in dates for c in times]
-    errs = bandwidth_errors(temps, stations, grid, test_date).drop("n_product", "n_cases")
+    cases, history = test_cases(temps, stations, test_date), date_history(temps, test_date, max(dates))
+    errs = bandwidth_errors(cases, history, stations, grid).drop("n_product", "n_cases")
     triples = temps.sparkSession.createDataFrame([tuple(map(float, t)) for t in grid], "h_distance double, h_date double, h_time double")
     errs = triples.join(errs, ["h_distance", "h_date", "h_time"], "left")
     order = Window.orderBy(F.col("mae_product").asc_nulls_last(), "h_distance", "h_date", "h_time")
@@ -681,17 +650,25 @@ def bandwidth_optimization(
     to the point with the smallest mae_product among those that forecast
     every case; when the centre is already best, the ratio shrinks to its
     square root.  The search ends when a step would change a bandwidth by less
-    than ``tolerance`` of itself.  Only 27 error rows per round reach the driver.
+    than ``tolerance`` of itself.  All rounds read the same reduced history;
+    it is reduced again only when the search reaches wider date bandwidths than
+    it covers.  Only 27 error rows per round reach the driver.
 
     Returns one row per round: round, h_distance, h_date, h_time,
     mae_sum, mae_product, ratio (of that round), final (last row).
     """
     spark = temps.sparkSession
     center, trace = tuple(float(x) for x in start), []
+    cases = materialize(test_cases(temps, stations, test_date), "forecast-cases")
+    history, covered = None, 0.0
     while ratio >= 1 + tolerance:
         steps = (1.0 / ratio, 1.0, ratio)
         cands = sorted({(center[0] * a, center[1] * b, center[2] * c) for a in steps for b in steps for c in steps})
-        rows = bandwidth_errors(temps, stations, cands, test_date).collect()
+        widest = max(c[1] for c in cands)
+        if widest > covered:
+            covered = 4 * widest
+            history = date_history(temps, test_date, covered)
+        rows = bandwidth_errors(cases, history, stations, cands).collect()
         full = [r for r in rows if r.n_product == r.n_cases and r.mae_product is not None]
         if not full:
             break
