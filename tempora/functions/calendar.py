@@ -18,14 +18,6 @@ def in_years(first: int, last: int, col: str = "date") -> Column:
     return F.col(col).between(F.lit(dt.date(first, 1, 1)), F.lit(dt.date(last, 12, 31)))
 
 
-def year_of(col: str = "date") -> Column:
-    return F.year(col)
-
-
-def month_of(col: str = "date") -> Column:
-    return F.month(col)
-
-
 def seconds_of_day(col: str = "time", legacy: bool = False) -> Column:
     """Seconds since midnight of an ``HH:MM:SS`` text.
 

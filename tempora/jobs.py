@@ -91,11 +91,6 @@ def monthly_mean_temperature(spark: SparkSession, folder: str) -> DataFrame:
     return _exported(spark, climate.monthly_mean_temperature(_temps(spark, folder)), "monthly_mean_temperature", F.desc("monthly_avg"), "year", "month", "station")
 
 
-def monthly_mean_temperature_result(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly means as a plan, without exporting them."""
-    return climate.monthly_mean_temperature(_temps(spark, folder))
-
-
 def tuple_text_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the monthly means as tuple text to a new folder and read the lines back."""
     path = fresh_dir(spark, "tuple_text_export")

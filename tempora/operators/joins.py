@@ -11,16 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-def dimension(df: DataFrame) -> DataFrame:
-    """A dimension table for a join, with the strategy left to Spark.
-
-    Spark broadcasts a side whose estimated size is under
-    ``spark.sql.autoBroadcastJoinThreshold``; adaptive execution re-checks
-    against measured sizes at run time and otherwise keeps a shuffle join.
-    No row count is taken, so checking costs no extra job.
-    """
-    return df
-
 
 def broadcast_when_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Hint ``df`` for broadcast only if it has at most ``max_rows`` rows; else leave it to a shuffle join.
@@ -38,12 +28,12 @@ def listed_stations(regional: DataFrame, region: str) -> DataFrame:
 
 def semi_join_listed(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Readings whose station appears in ``stations``; repeats in the list change nothing."""
-    return readings.join(dimension(stations.select("station")), "station", "left_semi")
+    return readings.join(stations.select("station"), "station", "left_semi")
 
 
 def join_listed(readings: DataFrame, listing: DataFrame) -> DataFrame:
     """Readings joined to every listing row: a station listed k times gives k copies."""
-    return readings.join(dimension(listing.select("station")), "station", "inner")
+    return readings.join(listing.select("station"), "station", "inner")
 
 
 def coordinates_lookup(stations: DataFrame) -> DataFrame:
@@ -62,7 +52,7 @@ def coordinates_lookup(stations: DataFrame) -> DataFrame:
 
 def attach_coordinates(readings: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``lat`` and ``lon`` of each reading's station; an unknown station fails the job."""
-    joined = readings.join(dimension(lookup.withColumn("_known", F.lit(True))), "station", "left")
+    joined = readings.join(lookup.withColumn("_known", F.lit(True)), "station", "left")
     msg = F.concat(F.lit("reading of a station missing from the registry: "), F.col("station"))
     known = F.col("_known").isNotNull()
     return joined.where(F.when(known, True).otherwise(F.raise_error(msg).cast("boolean"))).drop("_known")

@@ -20,7 +20,6 @@ from tempora.operators.extremes import rows_at_extreme
 from tempora.operators.filters import keep_above, keep_band, keep_years
 from tempora.operators.joins import (
     attach_coordinates,
-    dimension,
     coordinates_lookup,
     listed_stations,
     semi_join_listed,
@@ -145,7 +144,7 @@ def regional_yearly_extremes_with_station(temps: DataFrame, regional: DataFrame)
     A station listed twice in a region counts once; a station in several
     regions contributes to each.
     """
-    membership = dimension(regional.select("region", "station").distinct())
+    membership = regional.select("region", "station").distinct()
     tagged = temps.join(membership, "station").select(
         "region", F.year("date").alias("year"), "station", F.col("value").alias("temp")
     )
@@ -567,7 +566,7 @@ def regional_monthly_precipitation(
     listing = regional.filter(F.col("region") == F.lit(region)).groupBy("station").agg(
         F.count(F.lit(1)).alias("_listed")
     )
-    kept = keep_years(precip, first, last).join(dimension(listing), "station")
+    kept = keep_years(precip, first, last).join(listing, "station")
     totals = _year_months(kept).groupBy("year", "month", "station", "_listed").agg(
         agg.exact_sum("value").alias("total_preci")
     )

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.operators.joins import dimension
 from tempora.schemas import PRECIPITATION, TEMPERATURE
 
 # File name prefixes that give the kind of every line of a delivery.
@@ -59,7 +58,7 @@ def parse_lines(lines: DataFrame, stations: DataFrame) -> DataFrame:
         F.get(fields, 3).alias("_value"),
         F.get(fields, 4).alias("_quality"),
     )
-    known = dimension(stations.select(F.col("station").alias("_station")).distinct().withColumn("_known", F.lit(True)))
+    known = stations.select(F.col("station").alias("_station")).distinct().withColumn("_known", F.lit(True))
     parsed = parsed.join(known, "_station", "left")
     date = F.try_to_date(F.col("_date"), "yyyy-MM-dd")
     checks = [

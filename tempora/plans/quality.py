@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tempora.operators.joins import dimension
 from tempora.schemas import PRECIPITATION, TEMPERATURE
 
 # A date written as YYYY-MM-DD.
@@ -129,7 +128,7 @@ def readings_quality_profile(temps: DataFrame, precip: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_distinct"),
         F.sum(F.when(F.col("quality").isNull(), F.col("copies")).otherwise(0)).alias("n_null_quality"),
         F.sum(F.when(F.col("quality") == "Y", F.col("copies")).otherwise(0)).alias("n_y_quality"),
-        F.count_distinct("value").alias("n_values"),
+        (F.min("value") < F.max("value")).alias("conflicting"),
     )
     return slots.groupBy("kind", "station").agg(
         F.sum("n_rows").alias("n_rows"),
@@ -138,7 +137,7 @@ def readings_quality_profile(temps: DataFrame, precip: DataFrame) -> DataFrame:
         F.sum("n_y_quality").alias("n_y_quality"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        F.count(F.when(F.col("n_values") >= 2, True)).alias("n_conflicts"),
+        F.count_if("conflicting").alias("n_conflicts"),
     )
 
 
@@ -166,7 +165,7 @@ def orphan_station_readings(temps: DataFrame, precip: DataFrame, stations: DataF
     per_station = with_kind(temps, precip).groupBy("kind", "station").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
-    known = dimension(stations.select("station").distinct())
+    known = stations.select("station").distinct()
     return per_station.join(known, "station", "left_anti").select("kind", "station", "n_rows", "first_date", "last_date")
 
 
@@ -184,7 +183,7 @@ def readings_outside_service(temps: DataFrame, precip: DataFrame, stations: Data
     service = stations.select("station", iso_date("read_from").alias("_from"), iso_date("read_to").alias("_to")).filter(
         F.col("_from").isNotNull() & F.col("_to").isNotNull()
     )
-    joined = with_kind(temps, precip).select("kind", "station", "date").join(dimension(service), "station")
+    joined = with_kind(temps, precip).select("kind", "station", "date").join(service, "station")
     return (
         joined.groupBy("kind", "station")
         .agg(
@@ -210,7 +209,7 @@ HAVING count(*) FILTER (WHERE r.date < s.f) > 0 OR count(*) FILTER (WHERE r.date
 def regional_list_issues(regional: DataFrame, stations: DataFrame) -> DataFrame:
     """Region and station pairs listed more than once or unknown to the registry."""
     listed = regional.groupBy("region", "station").agg(F.count(F.lit(1)).alias("listings"))
-    known = dimension(stations.select("station").distinct().withColumn("known", F.lit(True)))
+    known = stations.select("station").distinct().withColumn("known", F.lit(True))
     return (
         listed.join(known, "station", "left")
         .select("region", "station", "listings", F.coalesce("known", F.lit(False)).alias("known"))

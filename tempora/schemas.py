@@ -60,9 +60,6 @@ FORECAST_REQUESTS = StructType(
     ]
 )
 
-# Typed readings of both kinds in one table, as ingest and merge produce them.
-KIND_READINGS = StructType([StructField("kind", StringType())] + READINGS.fields)
-
 TEMPERATURE = "temperature"
 PRECIPITATION = "precipitation"
 
