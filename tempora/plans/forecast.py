@@ -672,7 +672,8 @@ def bandwidth_optimization(
         full = [r for r in rows if r.n_product == r.n_cases and r.mae_product is not None]
         if not full:
             break
-        best = min(full, key=lambda r: (r.mae_product, r.h_distance, r.h_date, r.h_time))
+        # Equal errors keep the centre, or the search would shrink a bandwidth without end.
+        best = min(full, key=lambda r: (round(r.mae_product, 9), (r.h_distance, r.h_date, r.h_time) != center, r.h_distance, r.h_date, r.h_time))
         trace.append((len(trace), best.h_distance, best.h_date, best.h_time, best.mae_sum, best.mae_product, ratio))
         moved = (best.h_distance, best.h_date, best.h_time) != center
         center = (best.h_distance, best.h_date, best.h_time)
