@@ -56,7 +56,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents for more even shares of sources and languages."""
-    return mixing.draw(mixing.with_topic(docs.select(*DOCUMENT)), mixing.MARGINS).where("drawn").select(*DOCUMENT)
+    return mixing.draw(mixing.with_topic(docs.select(*DOCUMENT)), mixing.MARGINS, mixing.SIZE).where("drawn").select(*DOCUMENT)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

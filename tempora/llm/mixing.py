@@ -2,8 +2,9 @@
 
 Token weights are raked: cells of equal source, language and topic are scaled
 to meet the wanted shares of each in turn, until all hold at once.  Every
-document is then drawn with its cell's probability, which is 1 for the cells
-that the mix needs most.
+document is then drawn with its cell's probability, set so that the mix has a
+stated size.  Values and cells too small for their part of it are drawn whole,
+and the others make up for what they lack.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from tempora.workspace import RunFolder
 #: them, less makes them more even.  A mapping of value to share sets them.
 MARGINS: dict[str, float | Mapping[str, float]] = {"source": 0.85, "lang": 0.85, "topic": 1.0}
 
+#: The mix's part of all tokens.
+SIZE = 0.8
+
 #: Values of a column that have a share of their own; smaller ones share the rest.
 VALUES = 60
 OTHER = "\0other"
@@ -56,6 +60,26 @@ def wanted_shares(tokens: np.ndarray, values: list[str | None], margin: float |
     return shares / shares.sum() if shares.sum() else shares
 
 
+def reachable_shares(tokens: np.ndarray, shares: np.ndarray, size: float) -> np.ndarray:
+    """``shares`` of a mix with ``size`` of all ``tokens``, none above what its value has."""
+    drawn = tokens * fill(tokens, np.divide(shares, tokens, out=np.zeros(len(tokens)), where=tokens > 0), size)
+    return drawn / drawn.sum() if drawn.sum() else drawn
+
+
+def fill(tokens: np.ndarray, scale: np.ndarray, size: float) -> np.ndarray:
+    """Chances in proportion to ``scale``, but at most 1, at which ``size`` of all ``tokens`` are drawn.
+
+    If those with a scale have fewer tokens than that, all of them are drawn.
+    """
+    order = np.argsort(-scale, kind="stable")
+    n, s = tokens[order], scale[order]
+    whole = np.cumsum(n) - n
+    rest = np.cumsum((n * s)[::-1])[::-1]
+    factor = np.divide(size * tokens.sum() - whole, rest, out=np.zeros(len(n)), where=rest > 0)
+    fits = np.flatnonzero((factor * s <= 1) & (rest > 0)) if len(n) else []
+    return np.minimum(1.0, factor[fits[0]] * scale) if len(fits) else (scale > 0).astype(float)
+
+
 def rake(tokens: np.ndarray, codes: list[np.ndarray], wanted: list[np.ndarray], tolerance: float = 1e-9, rounds: int = 10_000) -> np.ndarray:
     """Scales for the cells' ``tokens`` at which each margin has its ``wanted`` shares.
 
@@ -76,9 +100,13 @@ def rake(tokens: np.ndarray, codes: list[np.ndarray], wanted: list[np.ndarray],
     return scale
 
 
-def draw(docs: DataFrame, margins: Mapping[str, float | Mapping[str, float]], seed: int = 7, key: str = "doc_id", text: str = "text") -> DataFrame:
+def draw(docs: DataFrame, margins: Mapping[str, float | Mapping[str, float]], size: float = 0.5, seed: int = 7, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` (with ``n_tokens`` and the columns of ``margins``) with each row's ``probability`` and whether it is ``drawn``.
 
+    The drawn documents have about ``size`` of all tokens.  A value with fewer
+    tokens than its share of that is drawn whole, and the column's other values
+    make up for it.
+
     A document's luck is a hash of its id and text: runs agree, and repeated
     rows are drawn together.  Null values of a column are a value.  Documents
     without tokens weigh nothing and have their cell's probability, or 1 in a
@@ -100,9 +128,9 @@ def draw(docs: DataFrame, margins: Mapping[str, float | Mapping[str, float]], se
         values = sorted({r[f"_{c}"] for r in cells})
         code = np.array([values.index(r[f"_{c}"]) for r in cells], dtype=np.int64)
         codes.append(code)
-        wanted.append(wanted_shares(np.bincount(code, weights=tokens, minlength=len(values)), [v[1:] for v in values], margins[c]))
-    scale = rake(tokens, codes, wanted)
-    chance = np.where(tokens > 0, scale / (scale.max(initial=0) or 1.0), 1.0)
+        have = np.bincount(code, weights=tokens, minlength=len(values))
+        wanted.append(reachable_shares(have, wanted_shares(have, [v[1:] for v in values], margins[c]), size))
+    chance = np.where(tokens > 0, fill(tokens, rake(tokens, codes, wanted), size), 1.0)
     rows = [(*(r[f"_{c}"] for c in names), float(p)) for r, p in zip(cells, chance, strict=True)]
     table = docs.sparkSession.createDataFrame(rows, ", ".join([*(f"_{c} string" for c in names), "probability double"]))
     luck = F.pmod(F.xxhash64(F.lit(seed), key, text), F.lit(1 << 52)) / float(1 << 52)

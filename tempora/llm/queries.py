@@ -47,7 +47,7 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability in a mix with flatter sources and languages, and whether it is drawn."""
-    drawn = mixing.draw(mixing.with_topic(read(spark, folder, "documents")), mixing.MARGINS)
+    drawn = mixing.draw(mixing.with_topic(read(spark, folder, "documents")), mixing.MARGINS, mixing.SIZE)
     return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "drawn")
 
 

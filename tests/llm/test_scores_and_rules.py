@@ -123,6 +123,15 @@ def test_drawn_share_follows_probability(spark):
     assert drawn["a"] == pytest.approx(5000, rel=0.06)
 
 
+def test_one_odd_document_does_not_thin_the_mix(spark):
+    docs = spark.range(20_000).selectExpr("id doc_id", "string(id) text", "if(id % 4 = 0, 'b', 'a') source", "if(id = 7, null, 'en') lang", "if(id = 7, 1L, 1000L) n_tokens")
+    rows = mixing.draw(docs, {"source": 0.85, "lang": 0.85}, size=0.8).collect()
+    assert sum(r.n_tokens * r.probability for r in rows) == pytest.approx(0.8 * sum(r.n_tokens for r in rows), rel=1e-6)
+    assert [r.probability for r in rows if r.lang is None] == [1.0]
+    share = sum(r.n_tokens * r.probability for r in rows if r.source == "b") / sum(r.n_tokens * r.probability for r in rows)
+    assert share == pytest.approx(1 / (1 + 3**0.85), abs=1e-3)
+
+
 PAGE = """<html><head><title>Not this</title><script>var a = "<p>nor this</p>";</script></head><body>
 <header><a href=/>Home</a></header><div class="cookie-notice">We use cookies, as everyone does these days.</div>
 <div class='content'><h1>A &amp; B</h1><p>First   text<br>goes <a href="x">on</a>&nbsp;here.<p>Short.
