@@ -49,6 +49,9 @@ LABELLED = [
     # Articles: headings, paragraphs of any length, a list of links at the end of one.
     (1, 9, 0.0, 3, 0.0, 60, 0.0, 1), (1, 60, 0.0, 9, 0.0, 45, 0.0, 1), (1, 3, 0.0, 45, 0.0, 80, 0.0, 1), (1, 1, 0.0, 30, 0.0, 1, 0.0, 1),
     (1, 25, 0.2, 50, 0.0, 12, 0.0, 1), (1, 4, 1.0, 40, 0.1, 4, 1.0, 1), (1, 120, 0.05, 4, 1.0, 6, 0.3, 1), (1, 2, 0.0, 1, 1.0, 2, 0.0, 1),
+    # Short ones before a menu, a list of links or a footer, and at the page's end.
+    (1, 6, 0.0, 45, 0.0, 1, 1.0, 1), (1, 3, 0.0, 60, 0.0, 4, 1.0, 1), (1, 8, 0.0, 30, 0.1, 5, 0.5, 1), (1, 2, 0.0, 4, 0.0, 3, 1.0, 1),
+    (1, 5, 0.0, 50, 0.0, 0, 0.0, 1), (1, 9, 0.0, 7, 0.0, 0, 0.0, 1), (1, 1, 0.0, 0, 0.0, 0, 0.0, 1), (1, 7, 0.3, 25, 0.0, 6, 0.4, 1),
     # Menus, banners, notices, forms, sidebars, comments and footers.
     (2, 1, 1.0, 0, 0.0, 1, 1.0, 0), (2, 2, 1.0, 1, 1.0, 2, 1.0, 0), (2, 9, 0.0, 1, 1.0, 8, 0.0, 0), (2, 40, 0.0, 70, 0.0, 35, 0.0, 0),
     (2, 80, 0.0, 20, 0.0, 60, 0.1, 0), (2, 12, 0.3, 90, 0.0, 0, 0.0, 0), (2, 3, 0.0, 3, 0.0, 1, 0.0, 0), (2, 25, 0.5, 15, 0.0, 5, 1.0, 0),
@@ -59,6 +62,8 @@ LABELLED = [
     (0, 2, 1.0, 2, 1.0, 60, 0.0, 0), (0, 5, 1.0, 3, 1.0, 8, 0.0, 0), (0, 3, 1.0, 50, 0.0, 40, 0.0, 0), (0, 6, 0.9, 1, 1.0, 90, 0.0, 0),
     (0, 1, 1.0, 1, 1.0, 1, 1.0, 0), (0, 3, 1.0, 0, 0.0, 2, 1.0, 0), (0, 30, 0.9, 4, 1.0, 3, 1.0, 0), (0, 50, 0.8, 60, 0.0, 10, 0.0, 0),
     (0, 6, 0.0, 2, 1.0, 3, 1.0, 0), (0, 9, 0.0, 3, 0.0, 0, 0.0, 0), (0, 4, 0.5, 70, 0.0, 5, 0.6, 0), (0, 7, 0.0, 4, 0.0, 5, 0.5, 0),
+    # Such pages' short lines before text with few links and before text with more, and a line with links of its own.
+    (0, 9, 0.1, 1, 0.1, 6, 0.1, 1), (0, 3, 0.1, 1, 0.5, 1, 0.1, 1), (0, 9, 0.1, 12, 0.1, 40, 0.3, 0), (0, 12, 0.3, 3, 1.0, 12, 0.0, 0),
 ]
 
 

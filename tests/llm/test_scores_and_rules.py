@@ -146,6 +146,16 @@ def test_page_text():
     assert [page_text.main_text(p) for p in ("", "<", "<p", "<!--", "<script>x")] == [""] * 5
 
 
+def test_short_blocks_at_the_end_of_an_article():
+    long = "Plain words in a row. " * 12
+    links = "<ul><li><a href=a>One</a><li><a href=b>Two</a></ul>"
+    menu = "<footer><a href=c>About us</a></footer>"
+    assert page_text.main_text(f"<article><p>{long}<p>That is all.</article>{menu}").endswith("\nThat is all.")
+    assert page_text.main_text(f"<article><p>{long}<p>That is all.</article>").endswith("\nThat is all.")
+    assert page_text.main_text(f"<article><p>{long}<h2>Sources</h2>{links}</article>{menu}").split("\n")[1] == "Sources"
+    assert page_text.main_text(f"<div>{long}</div><div>All rights reserved</div>{menu}") == long.strip()
+
+
 def test_articles_of_pages(spark, sf0001):
     pages = spark.read.parquet(f"{sf0001}/pages.parquet")
     found = {r.page_id: r for r in page_text.extract_text(pages).collect()}
