@@ -20,15 +20,19 @@ from pyspark.sql import DataFrame
 
 from tempora.llm.word_pieces import texts_of
 
+#: Comments, the empty titles and styles of drawings, elements whose content is
+#: raw text up to their end tag or the page's end, declarations, and tags.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|svg|iframe|select|button)\b.*?(?:</\1\s*>|\Z)|<!.*?>|<\?.*?>"
-    r"""|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
+    r"<!--.*?(?:-->|\Z)|<(?:title|style)(?![^\s/>])[^<>]*/>|<(script|style|noscript|title|textarea|iframe)(?![^\s/>]).*?(?:</\1\s*>|\Z)"
+    r"""|<!.*?>|<\?.*?>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
     re.S | re.I,
 )
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 #: Elements that run on within a line of text; any other one ends a block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements whose content isn't part of the text, if they have an end tag.
+HIDDEN = {"button", "select", "svg", "template"}
 #: Elements that can hold a region of the page.
 REGIONS = set("article aside body details dialog div dl fieldset figure footer form header li main menu nav ol section table td th tr ul".split())
 MAIN = {"article", "main"}
@@ -116,6 +120,21 @@ def region_of(tag: str, attributes: str) -> int:
     return IN_ASIDE if names & ASIDE_NAMES else IN_MAIN if names & MAIN_NAMES else UNKNOWN
 
 
+def hidden_parts(tokens: list[re.Match[str]]) -> dict[int, int]:
+    """Where each hidden element starts and ends."""
+    open_: dict[str, list[int]] = {tag: [] for tag in HIDDEN}
+    ends = {}
+    for m in tokens:
+        tag = (m[3] or "").lower()
+        if tag not in HIDDEN or (tag == "svg" and m[4].endswith("/")):
+            continue
+        if not m[2]:
+            open_[tag].append(m.start())
+        elif open_[tag]:
+            ends[open_[tag].pop()] = m.end()
+    return ends
+
+
 def text_blocks(page: str) -> list[tuple[str, int, float]]:
     """The page's blocks in order: text, region and link density.
 
@@ -137,14 +156,18 @@ def text_blocks(page: str) -> list[tuple[str, int, float]]:
             parts.clear()
             linked.clear()
 
-    for m in TOKEN.finditer(page):
+    tokens = list(TOKEN.finditer(page))
+    hidden = hidden_parts(tokens)
+    for m in tokens:
+        if m.start() < at:
+            continue
         if m.start() > at:
             parts.append(page[at : m.start()])
             if link:
                 linked.append(parts[-1])
-        at = m.end()
+        at = hidden.get(m.start(), m.end())
         tag = (m[3] or "").lower()
-        if not tag:
+        if not tag or tag in HIDDEN:
             continue
         if tag in INLINE:
             if tag == "a":

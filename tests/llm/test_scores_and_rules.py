@@ -156,6 +156,27 @@ def test_short_blocks_at_the_end_of_an_article():
     assert page_text.main_text(f"<div>{long}</div><div>All rights reserved</div>{menu}") == long.strip()
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<svg class="icon"/>',
+        "<svg><title/><svg><text>no</text></svg><text>no</text></svg>",
+        "<template>no<template>no</template>no</template>",
+        "<button>",
+        "<button>no</button>",
+        "<select><option>no</select>",
+        "<button-group></button-group>",
+        "<template-card></template-card>",
+        "<title-bar></title-bar>",
+        "<script>no</script>",
+    ],
+)
+def test_text_after_hidden_elements_stays(part):
+    first, last = "Plain words in a row. " * 5, "And others yet again. " * 5
+    found = page_text.main_text(f"<article><p>{first}</p>{part}<p>{last}</p><svg></svg></article>")
+    assert found.split("\n") == [first.strip(), last.strip()]
+
+
 def test_articles_of_pages(spark, sf0001):
     pages = spark.read.parquet(f"{sf0001}/pages.parquet")
     found = {r.page_id: r for r in page_text.extract_text(pages).collect()}
