@@ -45,7 +45,11 @@ ASIDE_NAMES = set(
     "sidebar signup social sponsor sponsored subscribe tags toolbar widget".split()
 )
 
-UNKNOWN, IN_MAIN, IN_ASIDE = 0, 1, 2
+#: Words that make a name tell what an element has or lacks, not what it is.
+STATES = set("closed has no open with without".split())
+
+#: A form can hold the whole page: named regions of main text in it count, as they don't in other asides.
+UNKNOWN, IN_MAIN, IN_ASIDE, IN_FORM = 0, 1, 2, 3
 FEATURES = ["region", "words", "links", "words_before", "links_before", "words_after", "links_after"]
 
 #: Labelled blocks: the features above, then 1 for main text.  Made up to show typical pages.
@@ -112,12 +116,24 @@ def default_tree() -> Tree:
     return grow(np.array(LABELLED, dtype=float))
 
 
-def region_of(tag: str, attributes: str) -> int:
-    """What an element's name, or else its class, id or role, says of the text in it."""
-    if tag in MAIN or tag in ASIDE:
-        return IN_MAIN if tag in MAIN else IN_ASIDE
-    names = set(re.split(r"[^a-z]+", " ".join(NAMES.findall(attributes)).lower())) if attributes else set()
-    return IN_ASIDE if names & ASIDE_NAMES else IN_MAIN if names & MAIN_NAMES else UNKNOWN
+def region_of(tag: str, attributes: str, around: int = UNKNOWN) -> int:
+    """The region of the text in an element, by its name, its class, id or role and the region ``around`` it.
+
+    The names of ``body`` tell of the whole page's looks.  An article can be a
+    reader's comment or a notice, if its names say so and none says otherwise.
+    """
+    names = [set(re.split(r"[^a-z]+", n)) for n in " ".join(NAMES.findall(attributes)).lower().split()] if attributes and tag != "body" else []
+    names = [n for n in names if not n & STATES]
+    aside = any(n & ASIDE_NAMES for n in names)
+    if tag == "article" and aside and all(n & ASIDE_NAMES or not n & MAIN_NAMES for n in names):
+        return IN_ASIDE
+    if tag in MAIN:
+        return IN_MAIN
+    if around == IN_ASIDE or aside:
+        return IN_ASIDE
+    if tag in ASIDE:
+        return IN_FORM if tag == "form" else IN_ASIDE
+    return IN_MAIN if any(n & MAIN_NAMES for n in names) else around
 
 
 def hidden_parts(tokens: list[re.Match[str]]) -> dict[int, int]:
@@ -152,7 +168,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float]]:
             text = " ".join(unescape("".join(parts)).split())
             if text:
                 share = len(unescape(" ".join(linked)).split()) / (text.count(" ") + 1)
-                blocks.append((text, open_[-1][1] if open_ else UNKNOWN, min(1.0, share)))
+                blocks.append((text, min(open_[-1][1], IN_ASIDE) if open_ else UNKNOWN, min(1.0, share)))
             parts.clear()
             linked.clear()
 
@@ -182,7 +198,7 @@ def text_blocks(page: str) -> list[tuple[str, int, float]]:
         if not m[2]:
             if not m[4].endswith("/"):
                 around = open_[-1][1] if open_ else UNKNOWN
-                open_.append((tag, region_of(tag, m[4]) or around))
+                open_.append((tag, region_of(tag, m[4], around)))
         elif any(t == tag for t, _ in open_):
             while open_.pop()[0] != tag:
                 pass

@@ -177,6 +177,21 @@ def test_text_after_hidden_elements_stays(part):
     assert found.split("\n") == [first.strip(), last.strip()]
 
 
+def test_regions_by_name():
+    """A page's looks don't hide it, and comments and notices stay out whatever is in them."""
+    long = "Plain words in a row. " * 12
+
+    def found(page):
+        return page_text.main_text(page) == long.strip()
+
+    assert found(f'<body class="home has-sidebar"><div>{long}</div></body>')
+    assert found(f'<body class="sidebar"><div>{long}</div></body>')
+    assert found(f'<form id="page"><div class="content">{long}</div></form>')
+    assert found(f'<article id="post-1" class="post tag-social comments-open">{long}</article>')
+    assert found(f'<article>{long}</article><article class="comment">{long}</article><article id="comment-5" class="comment-body">{long}</article>')
+    assert found(f'<article>{long}</article><aside><div class="content">{long}</div></aside><div class="cookie-notice"><div class="content">{long}</div></div>')
+
+
 def test_articles_of_pages(spark, sf0001):
     pages = spark.read.parquet(f"{sf0001}/pages.parquet")
     found = {r.page_id: r for r in page_text.extract_text(pages).collect()}
