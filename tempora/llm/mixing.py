@@ -24,9 +24,8 @@ MARGINS: dict[str, float | Mapping[str, float]] = {"source": 0.85, "lang": 0.85,
 #: The mix's part of all tokens.
 SIZE = 0.8
 
-#: Values of a column that have a share of their own; smaller ones share the rest.
-VALUES = 60
-OTHER = "\0other"
+#: Up to so many cells are raked in the driver's memory, more as Spark tables.
+CELLS = 50_000
 
 
 def with_topic(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -112,33 +111,79 @@ def draw(docs: DataFrame, margins: Mapping[str, float | Mapping[str, float]], si
     without tokens weigh nothing and have their cell's probability, or 1 in a
     cell of such documents.  An empty table gives an empty result.
 
-    The driver sees the cells' sums alone: at most ``VALUES`` + 1 values a column.
+    Every value of a column has a share of its own, however many there are.
     """
-    names = list(margins)
-    sums = RunFolder(docs.sparkSession, "mix").write(docs.groupBy(*names).agg(F.sum("n_tokens").alias("n_tokens")), "cells")
-    kept = {}
-    for c in names:
-        top = sums.groupBy(c).agg(F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), F.asc_nulls_first(c)).limit(VALUES).collect()
-        kept[c] = [r[c] for r in top]
-    label = {c: value_label(F.col(c), kept[c]).alias(f"_{c}") for c in names}
-    cells = sums.select("n_tokens", *label.values()).groupBy(*(f"_{c}" for c in names)).agg(F.sum("n_tokens").alias("n")).collect()
-    tokens = np.array([r["n"] for r in cells], dtype=float)
-    codes, wanted = [], []
-    for c in names:
-        values = sorted({r[f"_{c}"] for r in cells})
-        code = np.array([values.index(r[f"_{c}"]) for r in cells], dtype=np.int64)
-        codes.append(code)
-        have = np.bincount(code, weights=tokens, minlength=len(values))
-        wanted.append(reachable_shares(have, wanted_shares(have, [v[1:] for v in values], margins[c]), size))
-    chance = np.where(tokens > 0, fill(tokens, rake(tokens, codes, wanted), size), 1.0)
-    rows = [(*(r[f"_{c}"] for c in names), float(p)) for r, p in zip(cells, chance, strict=True)]
-    table = docs.sparkSession.createDataFrame(rows, ", ".join([*(f"_{c} string" for c in names), "probability double"]))
+    names, spark = list(margins), docs.sparkSession
+    run, columns = RunFolder(spark, "mix"), {f"_{c}": value_label(F.col(c)) for c in names}
+    sums = docs.select("n_tokens", *(v.alias(c) for c, v in columns.items())).groupBy(*columns).agg(F.coalesce(F.sum("n_tokens"), F.lit(0)).cast("double").alias("_n"))
+    cells = run.write(sums, "cells")
+    few = cells.count() <= CELLS
+    chances = F.broadcast(few_chances(cells, margins, size)) if few else many_chances(cells, margins, size, run)
     luck = F.pmod(F.xxhash64(F.lit(seed), key, text), F.lit(1 << 52)) / float(1 << 52)
-    joined = docs.withColumns({f"_{c}": label[c] for c in names}).join(F.broadcast(table), [f"_{c}" for c in names])
-    return joined.drop(*(f"_{c}" for c in names)).withColumn("drawn", luck < F.col("probability"))
+    return docs.withColumns(columns).join(chances, list(columns)).drop(*columns).withColumn("drawn", luck < F.col("probability"))
+
 
+def value_label(column: Column) -> Column:
+    """A column's value after a space, or a lone dash for null."""
+    return F.when(column.isNull(), "-").otherwise(F.concat(F.lit(" "), column))
 
-def value_label(column: Column, kept: list[str | None]) -> Column:
-    """A column's value after a space, a lone dash for null, or the label of all values that aren't ``kept``."""
-    known = F.lit(False) if not [k for k in kept if k is not None] else column.isin([k for k in kept if k is not None])
-    return F.when(column.isNull(), "-").when(known, F.concat(F.lit(" "), column)).otherwise(OTHER)
+
+def few_chances(cells: DataFrame, margins: Mapping[str, float | Mapping[str, float]], size: float) -> DataFrame:
+    """``cells`` (a label per margin, and their tokens ``_n``) with each one's ``probability`` instead of its tokens."""
+    rows = cells.collect()
+    tokens = np.array([r["_n"] for r in rows], dtype=float)
+    codes, wanted = [], []
+    for c, margin in margins.items():
+        values = {v: i for i, v in enumerate(sorted({r[f"_{c}"] for r in rows}))}
+        codes.append(np.array([values[r[f"_{c}"]] for r in rows], dtype=np.int64))
+        have = np.bincount(codes[-1], weights=tokens, minlength=len(values))
+        wanted.append(reachable_shares(have, wanted_shares(have, [None if v == "-" else v[1:] for v in values], margin), size))
+    chance = np.where(tokens > 0, fill(tokens, rake(tokens, codes, wanted), size), 1.0)
+    table = [(*r[:-1], float(p)) for r, p in zip(rows, chance, strict=True)]
+    return cells.sparkSession.createDataFrame(table, ", ".join([*(f"_{c} string" for c in margins), "probability double"]))
+
+
+def many_chances(cells: DataFrame, margins: Mapping[str, float | Mapping[str, float]], size: float, run: RunFolder, tolerance: float = 1e-6, rounds: int = 100) -> DataFrame:
+    """``few_chances`` for any number of cells and values: sums and scales stay in tables of ``run``."""
+    goal = size * cells.agg(F.sum("_n")).first()[0]
+    wanted = {}
+    for c, margin in margins.items():
+        have = cells.groupBy(f"_{c}").agg(F.sum("_n").alias("_n"))
+        if isinstance(margin, Mapping):
+            shares = [("-" if v is None else f" {v}", float(share)) for v, share in margin.items()]
+            have = have.join(cells.sparkSession.createDataFrame(shares, f"_{c} string, _share double"), f"_{c}", "left")
+        else:
+            have = have.withColumn("_share", F.pow("_n", F.lit(float(margin))))
+        values = run.write(have.withColumn("_scale", F.when(F.col("_n") > 0, F.coalesce("_share", F.lit(0.0)) / F.col("_n")).otherwise(0.0)), f"values-{c}")
+        drawn = values.select(f"_{c}", (F.col("_n") * filled(values, goal)).alias("_want"))
+        total = drawn.agg(F.sum("_want")).first()[0] or 1.0
+        wanted[c] = run.write(drawn.withColumn("_want", F.col("_want") * goal / total), f"wanted-{c}")
+    scaled, last = cells.withColumn("_scale", F.when(F.col("_n") > 0, 1.0).otherwise(0.0)), ""
+    for i in range(rounds):
+        worst = 0.0
+        for c in margins:
+            have = scaled.groupBy(f"_{c}").agg(F.sum(F.col("_scale") * F.col("_n")).alias("_have")).join(wanted[c], f"_{c}")
+            steps = run.write(have.select(f"_{c}", F.when(F.col("_have") > 0, F.col("_want") / F.col("_have")).otherwise(0.0).alias("_step"), "_have"), f"steps-{i}-{c}")
+            worst = max(worst, steps.where("_have > 0").agg(F.max(F.abs(F.col("_step") - 1))).first()[0] or 0.0)
+            scaled = run.write(scaled.join(steps.drop("_have"), f"_{c}").withColumn("_scale", F.col("_scale") * F.col("_step")).drop("_step"), f"scaled-{i}-{c}")
+            if last:
+                run.drop(last)
+            last = f"scaled-{i}-{c}"
+        if worst < tolerance:
+            break
+    chance = F.when(F.col("_n") > 0, filled(scaled, goal)).otherwise(1.0)
+    return scaled.select(*(f"_{c}" for c in margins), chance.alias("probability"))
+
+
+def filled(table: DataFrame, goal: float) -> Column:
+    """``fill`` for a table with tokens ``_n`` and scales ``_scale``, of which ``goal`` tokens are to be drawn."""
+    factor, n, s = 0.0, F.col("_n"), F.col("_scale")
+    while True:
+        whole = s * factor >= 1
+        drawn, rest = table.agg(F.sum(F.when(whole, n).otherwise(0.0)), F.sum(F.when(whole, 0.0).otherwise(n * s))).first()
+        if not rest:
+            return F.when(s > 0, 1.0).otherwise(0.0)
+        above = (goal - drawn) / rest
+        if above <= factor * (1 + 1e-12):
+            return F.least(F.lit(1.0), s * factor)
+        factor = above

@@ -132,6 +132,24 @@ def test_one_odd_document_does_not_thin_the_mix(spark):
     assert share == pytest.approx(1 / (1 + 3**0.85), abs=1e-3)
 
 
+def test_every_source_has_its_share(spark, monkeypatch):
+    """Two hundred sources of different sizes, raked in memory and as tables."""
+    docs = spark.range(20_000).selectExpr("id doc_id", "string(id) text", "concat('s', int(sqrt(id * 2))) source", "if(id % 3 = 0, null, 'en') lang", "10L + id % 7 n_tokens")
+    wanted = {f"s{i}": 1.0 for i in range(0, 200, 2)}
+    for margins in ({"source": 0.5, "lang": 0.85}, {"source": wanted, "lang": 1.0}):
+        found = []
+        for cells in (50_000, 0):
+            monkeypatch.setattr(mixing, "CELLS", cells)
+            found.append({r.doc_id: r for r in mixing.draw(docs, margins, size=0.1).collect()})
+        assert len(found[0]) == len(found[1]) == 20_000
+        assert all(r.probability == pytest.approx(found[1][i].probability, abs=1e-4) for i, r in found[0].items())
+    mass = Counter()
+    for r in found[0].values():
+        mass[r.source] += r.n_tokens * r.probability
+    assert {s for s, n in mass.items() if n} == {s for s in wanted if s in mass}
+    assert mass["s120"] == pytest.approx(mass["s198"], rel=1e-3)
+
+
 PAGE = """<html><head><title>Not this</title><script>var a = "<p>nor this</p>";</script></head><body>
 <header><a href=/>Home</a></header><div class="cookie-notice">We use cookies, as everyone does these days.</div>
 <div class='content'><h1>A &amp; B</h1><p>First   text<br>goes <a href="x">on</a>&nbsp;here.<p>Short.
