@@ -11,9 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm import host_rules, mixing, packing, repeated_bytes, simhash
+from tempora.llm import host_rules, mixing, packing, repeated_bytes, simhash, token_counts
 from tempora.llm.queries import vocabulary
-from tempora.workspace import RunFolder
+from tempora.workspace import RunFolder, materialize
 
 DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -56,7 +56,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents for more even shares of sources and languages."""
-    return mixing.draw(mixing.with_topic(docs.select(*DOCUMENT)), mixing.MARGINS, mixing.SIZE).where("drawn").select(*DOCUMENT)
+    counted = token_counts.with_token_counts(mixing.with_topic(docs.select(*DOCUMENT)), vocabulary(), [*DOCUMENT, "topic"])
+    return mixing.draw(materialize(counted, "counted"), mixing.MARGINS, mixing.SIZE).where("drawn").select(*DOCUMENT)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

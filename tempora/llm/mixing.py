@@ -34,7 +34,8 @@ def with_topic(docs: DataFrame, text: str = "text") -> DataFrame:
     For corpora without topics of their own: data (a twentieth of the
     characters are digits or symbols), list (under eight words a line), long
     form (a thousand words or more) or prose.  Columns of these names are
-    replaced.
+    replaced.  To weigh documents by a vocabulary's tokens instead of words,
+    put ``token_counts.with_token_counts`` after it.
     """
     t = F.coalesce(F.col(text), F.lit(""))
     words = F.regexp_count(t, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")

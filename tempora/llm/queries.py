@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.llm import host_rules, mixing, packing, page_text, repeated_bytes, simhash, state_model, token_counts, token_store, vector_search
-from tempora.workspace import fresh_dir
+from tempora.workspace import fresh_dir, materialize
 
 
 def vocabulary() -> str:
@@ -47,7 +47,9 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability in a mix with flatter sources and languages, and whether it is drawn."""
-    drawn = mixing.draw(mixing.with_topic(read(spark, folder, "documents")), mixing.MARGINS, mixing.SIZE)
+    docs = mixing.with_topic(read(spark, folder, "documents")).withColumn("mark", F.xxhash64("text"))
+    counted = token_counts.with_token_counts(docs, vocabulary(), ["doc_id", "source", "lang", "topic", "mark"])
+    drawn = mixing.draw(materialize(counted, "counted"), mixing.MARGINS, mixing.SIZE, text="mark")
     return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "drawn")
 
 

@@ -10,11 +10,12 @@ repeat in another worker than to send.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tempora.llm.word_pieces import LONGEST_KEPT, WordPieces, split_words, text_blocks, texts_of, word_pieces
 
@@ -58,3 +59,17 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame
     rows = docs.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     counted = rows.mapInArrow(count, f"doc_id {kind}, n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def with_token_counts(docs: DataFrame, tokenizer: str, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` of every row of ``docs`` and ``n_tokens``, the tokens of its ``text``, counted as in ``count_tokens``."""
+    names = [c for c in columns if c != "n_tokens"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, counts = word_pieces(tokenizer), {}
+        for batch in batches:
+            tokens = pa.array(count_pieces(pieces, counts, texts_of(batch)), pa.int64())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), tokens], names=[*names, "n_tokens"])
+
+    schema = StructType([*docs.select(*names).schema.fields, StructField("n_tokens", LongType())])
+    return docs.select(*dict.fromkeys([*names, "text"])).mapInArrow(count, schema)

@@ -8,7 +8,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from tempora.llm import host_rules, mixing, page_text, state_model, vector_search
+from tempora.llm import host_rules, mixing, page_text, queries, state_model, vector_search
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -150,6 +150,11 @@ def test_every_source_has_its_share(spark, monkeypatch):
     assert mass["s120"] == pytest.approx(mass["s198"], rel=1e-3)
 
 
+def test_mix_weighs_tokens(spark, sf0001, documents, library):
+    found = Counter((r.doc_id, r.n_tokens) for r in queries.mixed_sources(spark, sf0001).collect())
+    assert found == Counter((r.doc_id, len(library.encode(r.text or "", add_special_tokens=False).ids)) for r in documents.collect())
+
+
 PAGE = """<html><head><title>Not this</title><script>var a = "<p>nor this</p>";</script></head><body>
 <header><a href=/>Home</a></header><div class="cookie-notice">We use cookies, as everyone does these days.</div>
 <div class='content'><h1>A &amp; B</h1><p>First   text<br>goes <a href="x">on</a>&nbsp;here.<p>Short.
