@@ -48,6 +48,10 @@ def best_rows(columns: np.ndarray, ids: np.ndarray, query: np.ndarray, own: np.n
     return at[top], score[top]
 
 
+#: What the tasks find: the query's row and id, a vector's id and its score.
+FOUND = "query long, query_id long, vec_id long, score long"
+
+
 def nearest(vectors: DataFrame, every: int = 100, k: int = 10, scale: int = 1024, block: int = 2048) -> DataFrame:
     """The ``k`` highest-scoring rows for each row of ``vectors`` (vec_id, embedding) whose id ``every`` divides.
 
@@ -59,7 +63,8 @@ def nearest(vectors: DataFrame, every: int = 100, k: int = 10, scale: int = 1024
     its own and finds the others.
 
     Queries are sent to the tasks in blocks of about ``block``, and each block
-    reads all vectors once.
+    reads all vectors once.  Its result is written before the next one is
+    fetched, so the driver holds one block at a time.
     """
     run = RunFolder(vectors.sparkSession, "search")
     # Cheap to say and exact: a sum over the components is finite if all are (as doubles of single precision).
@@ -69,13 +74,13 @@ def nearest(vectors: DataFrame, every: int = 100, k: int = 10, scale: int = 1024
     table = run.write(rows.select("vec_id", whole.alias("v"), F.monotonically_increasing_id().alias("row")), "vectors")
     queries = table.where(F.col("vec_id") % every == 0)
     blocks = -(-queries.count() // block)
-    found = None
     for b in range(blocks):
         some = queries.where(F.pmod(F.xxhash64("row"), F.lit(blocks)) == b).collect()
-        part = table.mapInArrow(searcher([(r["row"], r["vec_id"], r["v"]) for r in some], k), "query long, query_id long, vec_id long, score long")
-        found = part if found is None else found.union(part)
-    if found is None:
-        found = table.select(F.col("row").alias("query"), F.col("vec_id").alias("query_id"), "vec_id", F.lit(0).cast("long").alias("score")).limit(0)
+        run.write(table.mapInArrow(searcher([(r["row"], r["vec_id"], r["v"]) for r in some], k), FOUND), f"found-{b}")
+    if blocks:
+        found = table.sparkSession.read.schema(FOUND).parquet(*(f"{run.path}/found-{b}" for b in range(blocks)))
+    else:
+        found = table.sparkSession.createDataFrame([], FOUND)
     order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

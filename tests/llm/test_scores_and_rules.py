@@ -241,6 +241,13 @@ def test_nearest_vectors(spark, sf0001):
     assert Counter(map(tuple, vector_search.nearest(table, block=2).collect())) == nearest_by_hand(rows, 10)
 
 
+def test_search_plan_does_not_grow_with_the_blocks(spark):
+    table = spark.range(40).selectExpr("id vec_id", "array(float(id), 1.0f) embedding")
+    plan = vector_search.nearest(table, every=2, block=4)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+    assert "MapInArrow" not in plan
+
+
 def test_nearest_of_odd_vectors(spark):
     """Ties, repeated ids, zeros, nulls, non-finite and shorter vectors."""
     chance = np.random.default_rng(8)
