@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.plans import climate, forecast, ingest, quality
+from tempora.plans import climate, forecast, ingest, neighbours, precipitation, quality, seasons, temperature_model
 from tempora.plans.store import ReadingStore
 from tempora.sources import tables
 from tempora.sources.tuple_text import write_tuple_text
@@ -355,3 +355,44 @@ def station_temperature_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_precipitation_anomaly(spark: SparkSession, folder: str) -> DataFrame:
     return climate.monthly_precipitation_anomaly(_precip(spark, folder))
+
+
+# --- Seasons, neighbours and models -----------------------------------------------
+
+
+def monthly_snow_and_rain(spark: SparkSession, folder: str) -> DataFrame:
+    return precipitation.monthly_snow_and_rain(_precip(spark, folder), _temps(spark, folder))
+
+
+def station_dry_spells(spark: SparkSession, folder: str) -> DataFrame:
+    return precipitation.station_dry_spells(_precip(spark, folder))
+
+
+def regional_wet_day_share(spark: SparkSession, folder: str) -> DataFrame:
+    return precipitation.regional_wet_day_share(_precip(spark, folder), _regional(spark, folder))
+
+
+def station_first_frost(spark: SparkSession, folder: str) -> DataFrame:
+    return seasons.station_first_frost(_temps(spark, folder))
+
+
+def fill_missing_days(spark: SparkSession, folder: str) -> DataFrame:
+    return neighbours.fill_missing_days(_temps(spark, folder), _stations(spark, folder))
+
+
+def suspect_temperature_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return neighbours.suspect_temperature_readings(_temps(spark, folder), _stations(spark, folder))
+
+
+def forecast_requests_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_requests_accuracy(
+        _temps(spark, folder), _stations(spark, folder), tables.read_forecast_requests(spark, folder)
+    )
+
+
+def train_temperature_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a model on the readings before the default split date, save it, and predict all later readings with it."""
+    temps, stations = _temps(spark, folder), _stations(spark, folder)
+    model = temperature_model.train_temperature_model(temps, stations, fresh_dir(spark, "temperature_model"))
+    later = temps.where(F.col("date") >= F.lit(temperature_model.DEFAULT_SPLIT))
+    return temperature_model.predict_temperatures(model, later, stations)

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tempora.functions.calendar import seconds_of_day, slot_text
-from tempora.functions.geo import EARTH_RADIUS_KM, place_distance_km
+from tempora.functions.geo import place_distance_km
 from tempora.functions.kernels import (
     H_DATE_DAYS,
     H_DISTANCE_KM,
@@ -54,6 +54,7 @@ from tempora.functions.kernels import (
 )
 from tempora.operators import aggregates as agg
 from tempora.operators.joins import broadcast_when_small, coordinates_lookup
+from tempora.operators.nearby import pairs_within
 from tempora.workspace import RunFolder, materialize
 
 # Forecast slots of the original script: 22:00 down to 04:00 in two-hour steps, then 00:00.
@@ -222,33 +223,22 @@ def forecast_hourly(temps: DataFrame, stations: DataFrame, **kw) -> DataFrame:
 
 # --- Many targets -------------------------------------------------------------
 
-# Latitude bands per reach of the distance weight, when targets look for their stations.
-BANDS_PER_REACH = 8
-
-
 def _distances(places: DataFrame, with_history: DataFrame, stations: DataFrame, h_distance: float, legacy: bool) -> DataFrame:
     """(lat, lon, station, km): each place with the history stations that can weigh on it.
 
     The distance weight is exactly 0.0 beyond about 27.3 bandwidths, so a
-    place meets only stations within that reach, found by narrow latitude
-    bands.  ``legacy`` swaps the axes, so longitude takes latitude's part.
+    place meets only stations within that reach.  ``legacy`` swaps the axes.
     A history station missing from the registry fails the job.
     """
     reach_km = zero_beyond(float(h_distance)) + 1.0
-    width = math.degrees(reach_km / EARTH_RADIUS_KM) / BANDS_PER_REACH
-    axis = "lon" if legacy else "lat"
     lookup = coordinates_lookup(stations).withColumn("_known", F.lit(True))
     checked = with_history.join(lookup, "station", "left").where(
         F.when(F.col("_known").isNotNull(), True).otherwise(_unknown_station(F.col("station")).cast("boolean"))
     )
-    band = F.floor(F.col(axis) / width)
-    sites = checked.select(
-        "station", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"),
-        F.explode(F.sequence(band - BANDS_PER_REACH, band + BANDS_PER_REACH)).alias("band"),
-    )
-    km = place_distance_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"), legacy)
-    met = places.select("lat", "lon").distinct().withColumn("band", band).join(sites, "band")
-    return met.select("lat", "lon", "station", km.alias("km")).where(F.col("km") <= reach_km)
+    lat, lon = ("lon", "lat") if legacy else ("lat", "lon")
+    sites = checked.select("station", F.col(lat).alias("site_lat"), F.col(lon).alias("site_lon"))
+    asked = places.select(F.col(lat).alias("lat"), F.col(lon).alias("lon")).distinct()
+    return pairs_within(asked, sites, reach_km).select(F.col("lat").alias(lat), F.col("lon").alias(lon), "station", "km")
 
 
 def _cut_index(cuts: DataFrame, history_dates: DataFrame) -> DataFrame:
@@ -379,6 +369,74 @@ def forecast_targets(
     return asked.join(flat, "target_date").join(close, place, "left").select(*keys, F.inline(forecasts))
 
 
+def forecast_moments(
+    temps: DataFrame, stations: DataFrame, targets: DataFrame, keys: Sequence[str], bandwidths: tuple[float, float, float] = DEFAULT_BANDWIDTHS
+) -> DataFrame:
+    """(keys, pred_sum, pred_product) for many places and dates, each at a time of day of its own.
+
+    ``targets`` has the ``keys`` columns plus ``lat``, ``lon``, ``target_date``
+    and ``slot`` (``HH:MM:SS``).  Where :func:`forecast_targets` keeps a column
+    for each slot, the history here is summed per time of day, so any number
+    of different slots may be asked for.  A target without history has nulls.
+    """
+    h_distance, h_date, h_time = bandwidths
+    run = RunFolder(temps.sparkSession, "forecast-moments")
+    asked = run.write(targets.select(*keys, "lat", "lon", "target_date", "slot", seconds_of_day("slot").alias("slot_sec")), "targets")
+    dates = asked.select("target_date").distinct()
+    slots = asked.select("target_date", "slot_sec").distinct()
+
+    # History before each target date: per station, and per time of day.
+    index = run.write(_cut_index(dates.withColumnRenamed("target_date", "cut"), temps.select("date").distinct()), "cut-offs")
+    cuts = index.where("is_cut").select(F.col("d").alias("target_date"), "k")
+    last = F.lit(cuts.count()).cast("long")
+    # One row for each calendar day at most.
+    of_date = F.broadcast(index.where(~F.col("is_cut") & (F.col("k") <= last)).select(F.col("d").alias("date"), "k"))
+    sums = [F.count(F.lit(1)).cast("double").alias("n"), F.sum(agg.exact("value")).cast("double").alias("v")]
+    intervals = run.write(temps.join(of_date, "date").groupBy("station", seconds_of_day("time").alias("sec"), "k").agg(*sums), "intervals")
+
+    def before(part: str) -> DataFrame:
+        summed = intervals.groupBy(part, "k").agg(F.sum("n").alias("n"), F.sum("v").alias("v"))
+        return _running(summed, [part], ["n", "v"], last).join(F.broadcast(cuts), "k").drop("k")
+
+    w_time = gaussian(hour_gap(F.col("sec"), F.col("slot_sec")), h_time)
+    by_slot = before("sec").join(slots, "target_date").groupBy("target_date", "slot_sec").agg(
+        F.sum(w_time * F.col("n")).alias("time_n"), F.sum(w_time * F.col("v")).alias("time_v")
+    )
+
+    # Days around each target date whose weight is not 0, still apart by station and time of day.
+    band = dates.select("target_date", F.explode(F.expr(_offsets_sql(nonzero_day_offsets(h_date)))).alias("_off")).select(
+        "target_date", F.date_add("target_date", F.col("_off")).alias("date")
+    ).where(F.col("date") < F.col("target_date"))
+    band = band.withColumn("w", gaussian(folded_day_gap(F.col("date"), F.col("target_date")), h_date))
+    around = run.write(
+        temps.join(broadcast_when_small(band, BAND_BROADCAST_ROWS), "date").groupBy("target_date", "station", seconds_of_day("time").alias("sec")).agg(
+            F.sum("w").alias("date_n"), F.sum(F.col("w") * F.col("value")).alias("date_v")
+        ),
+        "date-sums",
+    )
+    by_date = around.groupBy("target_date").agg(F.sum("date_n").alias("date_n"), F.sum("date_v").alias("date_v"))
+    near = around.join(slots, "target_date").groupBy("target_date", "slot_sec", "station").agg(
+        F.sum(w_time * F.col("date_n")).alias("near_n"), F.sum(w_time * F.col("date_v")).alias("near_v")
+    )
+
+    place = ["lat", "lon", "target_date", "slot_sec"]
+    km = _distances(asked, intervals.select("station").distinct(), stations, h_distance, legacy=False)
+    w_dist = gaussian(F.col("km"), h_distance)
+    close = (
+        asked.select(*place).distinct().join(km, ["lat", "lon"]).join(before("station"), ["target_date", "station"])
+        .join(near, ["target_date", "slot_sec", "station"], "left")
+        .groupBy(*place).agg(*[F.sum(w_dist * F.col(c)).alias(c) for c in ["n", "v", "near_n", "near_v"]])
+    )
+    joined = asked.join(by_slot, ["target_date", "slot_sec"], "left").join(by_date, "target_date", "left").join(close, place, "left")
+
+    def total(*parts: str) -> Column:
+        return sum(F.coalesce(F.col(p), F.lit(0.0)) for p in parts)
+
+    return joined.select(
+        *keys, F.try_divide(total("v", "date_v", "time_v"), total("n", "date_n", "time_n")).alias("pred_sum"), F.try_divide("near_v", "near_n").alias("pred_product")
+    )
+
+
 def _offsets_sql(offsets: Sequence[int]) -> str:
     """SQL array of the ascending ``offsets``, written as contiguous ranges."""
     breaks = [i for i in range(1, len(offsets)) if offsets[i] != offsets[i - 1] + 1]
@@ -600,6 +658,35 @@ def forecast_error_summary(temps: DataFrame, stations: DataFrame, test_date: dt.
     return error_summary(forecast_at_stations(temps, stations, test_date))
 
 
+def forecast_requests_accuracy(temps: DataFrame, stations: DataFrame, requests: DataFrame, reach_km: float = H_DISTANCE_KM) -> DataFrame:
+    """Stored requests forecast at the times when the nearest station measured that day, beside its readings.
+
+    A request is tested if any station within ``reach_km`` has readings of its
+    target date; of several, the nearest is taken, and of equally near ones
+    that with the smaller id.  Returns request_id, station, distance_km, time,
+    actual (the mean of the readings at that time), both forecasts and their
+    absolute errors.
+    """
+    run = RunFolder(temps.sparkSession, "request-accuracy")
+    sites = coordinates_lookup(stations).select("station", F.col("lat").alias("site_lat"), F.col("lon").alias("site_lon"))
+    near = run.write(pairs_within(requests.select("request_id", "lat", "lon", "target_date"), sites, reach_km), "near")
+    asked_days = near.select("station", F.col("target_date").alias("date")).distinct()
+    measured = run.write(
+        temps.join(asked_days, ["station", "date"], "left_semi").groupBy("station", F.col("date").alias("target_date"), "time")
+        .agg((F.sum(agg.exact("value")).cast("double") / F.count(F.lit(1))).alias("actual")),
+        "measured",
+    )
+    nearest = near.join(measured, ["station", "target_date"], "left_semi").groupBy("request_id", "lat", "lon", "target_date").agg(
+        F.min(F.struct("km", "station")).alias("_s")
+    ).select("request_id", "lat", "lon", "target_date", "_s.station", F.col("_s.km").alias("distance_km"))
+    cases = run.write(nearest.join(measured, ["station", "target_date"]).withColumn("slot", F.col("time")), "cases")
+    forecasts = forecast_moments(temps, stations, cases, ["request_id", "time"])
+    errors = [F.abs(F.col(f"pred_{k}") - F.col("actual")).alias(f"error_{k}") for k in ("sum", "product")]
+    return cases.join(forecasts, ["request_id", "time"]).select(
+        "request_id", "station", "distance_km", "time", "actual", "pred_sum", "pred_product", *errors
+    )
+
+
 # Bandwidth grid of the search: km, days, hours.
 GRID_DISTANCE_KM = (10.0, 30.0, 100.0)
 GRID_DATE_DAYS = (1.0, 3.0, 10.0)

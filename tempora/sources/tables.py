@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora import schemas
+from tempora.sources.text_table import lines_to_table
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
@@ -94,13 +95,18 @@ def load_text_files(
 ) -> None:
     """Turn `;`-separated text files into the tables of a new ``folder``, for every job to read.
 
-    ``regions`` names each region's station file.  A malformed line stops the
-    load, and a table that exists already is not touched.
+    ``regions`` names each region's station file.  A reading's fields after the
+    fifth are ignored; any other malformed line stops the load.  A table that
+    exists already is not touched.
     """
     listed = [read_regional_stations_text(spark, path, region) for region, path in regions.items()]
+
+    def readings(path: str) -> DataFrame:
+        return lines_to_table(spark.read.text(path), schemas.READINGS, col="value", strict=True)
+
     for name, df in {
-        "temperature_readings": read_readings_text(spark, temperature),
-        "precipitation_readings": read_readings_text(spark, precipitation),
+        "temperature_readings": readings(temperature),
+        "precipitation_readings": readings(precipitation),
         "weather_stations": read_stations_text(spark, stations),
         "regional_stations": reduce(DataFrame.unionByName, listed, spark.createDataFrame([], schemas.REGIONAL_STATIONS)),
     }.items():

@@ -15,10 +15,14 @@ def lines_to_table(lines: DataFrame, schema: T.StructType, sep: str = ";", col:
     null, so no line stops the job; use the delivery validation of
     :mod:`tempora.plans.ingest` to tell good lines from bad ones.
 
-    With ``strict``, a date or number that is missing, empty, not convertible
-    or ``NaN`` stops the job when its column is read.
+    With ``strict``, a line with too few fields stops the job, and so does a
+    date or number that is empty, not convertible or ``NaN`` when its column
+    is read.
     """
     fields = F.split(F.regexp_replace(F.col(col), r"\r\z", ""), sep, -1)
+    if strict:
+        short = F.raise_error(F.concat(F.lit("too few fields in line: "), F.coalesce(F.col(col), F.lit("null"))))
+        lines = lines.where(F.when(F.size(fields) >= len(schema.fields), True).otherwise(short.cast("boolean")))
     out = []
     for i, f in enumerate(schema.fields):
         raw = F.get(fields, i)

@@ -3,7 +3,7 @@
 import pytest
 
 from tempora import jobs, steps
-from tempora.plans import climate, forecast, ingest, quality
+from tempora.plans import climate, forecast, ingest, neighbours, precipitation, quality, seasons
 from tests.oracle import assert_same_rows, duck
 
 CASES = {
@@ -26,6 +26,9 @@ CASES = {
             "orphan_station_readings", "readings_outside_service", "regional_list_issues", "repeated_forecast_requests",
         ]),
         (forecast, ["forecast_kernel_sum", "forecast_kernel_product", "forecast_kernel_legacy", "forecast_hourly"]),
+        (neighbours, ["fill_missing_days", "suspect_temperature_readings"]),
+        (precipitation, ["monthly_snow_and_rain", "station_dry_spells", "regional_wet_day_share"]),
+        (seasons, ["station_first_frost"]),
         (ingest, ["ingest_reading_lines", "merge_reading_deliveries", "refresh_monthly_means"]),
     )
     for name in names
