@@ -384,6 +384,29 @@ def suspect_temperature_readings(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.suspect_temperature_readings(_temps(spark, folder), _stations(spark, folder))
 
 
+def station_series_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    return neighbours.station_series_breaks(_temps(spark, folder), _stations(spark, folder))
+
+
+def season_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return seasons.season_arrivals(_temps(spark, folder), _stations(spark, folder))
+
+
+def climate_extreme_indices(spark: SparkSession, folder: str) -> DataFrame:
+    return seasons.climate_extreme_indices(_temps(spark, folder), _precip(spark, folder))
+
+
+def precipitation_return_levels(spark: SparkSession, folder: str) -> DataFrame:
+    return precipitation.precipitation_return_levels(_precip(spark, folder))
+
+
+def reading_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the delivered lines and the histories of their readings, and read the histories back."""
+    store, run = _delivered(spark, folder)
+    store.extend_versions(run)
+    return store.versions()
+
+
 def forecast_requests_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_requests_accuracy(
         _temps(spark, folder), _stations(spark, folder), tables.read_forecast_requests(spark, folder)

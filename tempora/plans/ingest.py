@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tempora.schemas import PRECIPITATION, TEMPERATURE
 
@@ -119,6 +120,26 @@ def latest_deliveries(valid: DataFrame) -> DataFrame:
     return won.select(*READING_KEY, "_w.value", "_w.quality", "_w.received_at", "_w.file", "_w.line_no")
 
 
+def reading_versions(valid: DataFrame) -> DataFrame:
+    """(kind, station, date, time, version, value, quality, valid_from, valid_to): what each reading has been, in order.
+
+    Of deliveries that arrived together, the last line of the greatest file
+    counts.  One that changes neither value nor quality begins no version; a
+    value that comes back after a correction does.
+    """
+    at_once = valid.groupBy(*READING_KEY, "received_at").agg(
+        F.max_by(F.struct("value", "quality"), F.struct("file", "line_no")).alias("is")
+    )
+    order = Window.partitionBy(*READING_KEY).orderBy("received_at")
+    changed = at_once.withColumn("was", F.lag("is").over(order)).where(
+        F.col("was").isNull() | (F.col("was.value") != F.col("is.value")) | ~F.col("was.quality").eqNullSafe(F.col("is.quality"))
+    )
+    return changed.select(
+        *READING_KEY, F.row_number().over(order).alias("version"), "is.value", "is.quality",
+        F.col("received_at").alias("valid_from"), F.lead("received_at").over(order).alias("valid_to"),
+    )
+
+
 def merge_deliveries(base: DataFrame, winners: DataFrame) -> DataFrame:
     """Stored rows with every delivered reading replaced by its winner.
 
@@ -218,3 +239,16 @@ SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS mont
        CAST(sum(CAST(lo AS DECIMAL(18,6)) + CAST(hi AS DECIMAL(18,6))) AS DOUBLE) / (2.0 * count(*)) AS monthly_avg
 FROM daily GROUP BY 1, 2, 3
 """
+
+READING_VERSIONS_SQL = f"""WITH {_PARSED_SQL},
+deliveries AS (
+  SELECT kind, station, date, time, received_at, value, quality FROM valid
+  QUALIFY row_number() OVER (PARTITION BY kind, station, date, time, received_at ORDER BY file DESC, line_no DESC) = 1),
+changes AS (
+  SELECT * FROM deliveries
+  WINDOW w AS (PARTITION BY kind, station, date, time ORDER BY received_at)
+  QUALIFY row_number() OVER w = 1 OR value <> lag(value) OVER w OR quality IS DISTINCT FROM lag(quality) OVER w)
+SELECT kind, station, date, time, CAST(row_number() OVER w AS INTEGER) AS version, value, quality, received_at AS valid_from,
+       lead(received_at) OVER w AS valid_to
+FROM changes WINDOW w AS (PARTITION BY kind, station, date, time ORDER BY received_at)
+"""

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tempora.functions.kernels import H_DISTANCE_KM, gaussian
 from tempora.operators import aggregates as agg
 from tempora.operators.joins import coordinates_lookup
 from tempora.operators.nearby import station_neighbours
+from tempora.plans.climate import MONTHLY_TEMPERATURE_ANOMALY_SQL, monthly_temperature_anomaly
 
 NEAR_KM = 100.0
 
@@ -61,6 +63,45 @@ def suspect_temperature_readings(temps: DataFrame, stations: DataFrame, reach_km
     return judged.where(off > F.lit(tolerance).cast("decimal(20,8)")).select("station", "date", "time", "value", "expected", "neighbours")
 
 
+def station_series_breaks(temps: DataFrame, stations: DataFrame, reach_km: float = NEAR_KM, margin: int = 12) -> DataFrame:
+    """(station, months, break_month, statistic, shift): where a station's temperature jumps against its neighbours.
+
+    A station's gap in a month is its anomaly less the mean anomaly of the
+    stations within ``reach_km``.  The standard normal homogeneity test splits
+    the series of gaps, standardised, at every month with ``margin`` gaps or
+    more on both sides; ``statistic`` is its largest value, ``break_month`` the
+    first month after that split and ``shift`` how far the mean gap rises
+    there, in degrees.  Series with fewer gaps, or without any change, have no
+    row.  A station's window holds one row a month.
+    """
+    anomalies = monthly_temperature_anomaly(temps).select("station", F.make_date("year", "month", F.lit(1)).alias("month"), "anomaly")
+    near = station_neighbours(coordinates_lookup(stations), reach_km).select("station", "other")
+    around = anomalies.select(F.col("station").alias("other"), "month", F.col("anomaly").alias("theirs")).join(near, "other")
+    expected = around.groupBy("station", "month").agg(F.avg("theirs").alias("expected"))
+    gaps = anomalies.join(expected, ["station", "month"]).select("station", "month", (F.col("anomaly") - F.col("expected")).alias("gap"))
+
+    series = Window.partitionBy("station")
+    ordered = series.orderBy("month")
+    n, k, gap = F.col("n"), F.col("k"), F.col("gap")
+    # k gaps come before each month; a split there puts the month first behind it.
+    splits = gaps.select(
+        "station", "month", "gap", F.count(F.lit(1)).over(series).alias("n"), F.avg(gap).over(series).alias("mean"),
+        F.stddev_pop(gap).over(series).alias("spread"), (F.max(gap).over(series) - F.min(gap).over(series)).alias("range"),
+        (F.row_number().over(ordered) - 1).alias("k"), F.sum(gap).over(ordered.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        F.sum(gap).over(ordered.rowsBetween(0, Window.unboundedFollowing)).alias("after"),
+    ).where((F.col("range") > 1e-9) & k.between(margin, n - margin))
+    first, rest = F.col("before") / k, F.col("after") / (n - k)
+
+    def standard(mean):
+        return (mean - F.col("mean")) / F.col("spread")
+
+    tested = splits.select(
+        "station", "month", "n", "k", (k * standard(first) ** 2 + (n - k) * standard(rest) ** 2).alias("t"), (rest - first).alias("shift")
+    ).withColumn("largest", F.max("t").over(series))
+    found = tested.where(F.col("t") >= F.col("largest") - 1e-9).groupBy("station").agg(F.min(F.struct("k", "month", "n", "t", "shift")).alias("b"))
+    return found.select("station", F.col("b.n").alias("months"), F.col("b.month").alias("break_month"), F.col("b.t").alias("statistic"), "b.shift")
+
+
 # --- SQL definitions --------------------------------------------------------------
 
 _NEAR_SQL = """
@@ -93,3 +134,21 @@ SELECT station, date, time, value, expected, neighbours
 FROM readings JOIN expected USING (station, date, hour)
 WHERE abs(CAST(value AS DECIMAL(20,8)) - CAST(expected AS DECIMAL(20,8))) > 10
 """
+
+STATION_SERIES_BREAKS_SQL = f"""WITH {_NEAR_SQL},
+anomalies AS ({MONTHLY_TEMPERATURE_ANOMALY_SQL}),
+gaps AS (
+  SELECT a.station, make_date(a.year, a.month, 1) AS month, any_value(a.anomaly) - avg(b.anomaly) AS gap
+  FROM anomalies a JOIN near n ON a.station = n.station JOIN anomalies b ON b.station = n.other AND a.year = b.year AND a.month = b.month
+  GROUP BY 1, 2),
+series AS (
+  SELECT station, list(gap ORDER BY month) AS g, list(month ORDER BY month) AS months, avg(gap) AS mean, stddev_pop(gap) AS sd
+  FROM gaps GROUP BY station HAVING count(*) >= 24 AND max(gap) - min(gap) > 1e-9),
+splits AS (SELECT *, unnest(generate_series(12, len(g) - 12)) AS k FROM series),
+means AS (SELECT *, list_avg(g[1:k]) AS a, list_avg(g[k + 1:]) AS b FROM splits),
+tested AS (SELECT *, k * pow((a - mean) / sd, 2) + (len(g) - k) * pow((b - mean) / sd, 2) AS t FROM means),
+largest AS (SELECT station, max(t) AS top FROM tested GROUP BY station)
+SELECT station, len(g) AS months, months[k + 1] AS break_month, t AS statistic, b - a AS shift
+FROM tested JOIN largest USING (station) WHERE t >= top - 1e-9
+QUALIFY row_number() OVER (PARTITION BY station ORDER BY k) = 1
+"""

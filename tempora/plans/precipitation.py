@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -75,6 +77,29 @@ def regional_wet_day_share(precip: DataFrame, regional: DataFrame) -> DataFrame:
     return shares.withColumn("wet_share", F.col("wet_days") / F.col("station_days"))
 
 
+#: The Euler-Mascheroni constant, the mean of the standard Gumbel distribution.
+GUMBEL_MEAN = 0.5772156649
+
+
+def precipitation_return_levels(precip: DataFrame, years: tuple[int, ...] = (10, 50, 100)) -> DataFrame:
+    """(station, years, level_10, ...): the daily total a station must expect once in so many years.
+
+    A Gumbel distribution is fitted by L-moments to the largest daily total of
+    each year with readings.  Stations with a single such year have no row.
+    """
+    maxima = agg.daily_total(precip, "mm").groupBy("station", F.year("date").alias("year")).agg(F.max("mm").cast("double").alias("x"))
+    # One row a year at most in each window.
+    ranked = maxima.withColumn("below", F.row_number().over(Window.partitionBy("station").orderBy("x")) - 1)
+    n = F.col("years")
+    moments = ranked.groupBy("station").agg(
+        F.count(F.lit(1)).alias("years"), F.avg("x").alias("mean"), F.sum(F.col("below") * F.col("x")).alias("weighted")
+    ).where(n >= 2)
+    scale = (2 * F.col("weighted") / (n * (n - 1)) - F.col("mean")) / math.log(2)
+    fitted = moments.withColumn("scale", scale).withColumn("location", F.col("mean") - GUMBEL_MEAN * F.col("scale"))
+    levels = [(F.col("location") - F.col("scale") * math.log(-math.log(1 - 1 / t))).alias(f"level_{t}") for t in years]
+    return fitted.select("station", "years", *levels)
+
+
 # --- SQL definitions --------------------------------------------------------------
 
 MONTHLY_SNOW_AND_RAIN_SQL = """
@@ -109,3 +134,17 @@ SELECT region, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER)
        count(*) FILTER (wet) AS wet_days, count(*) FILTER (wet) / count(*) AS wet_share
 FROM days JOIN listed USING (station) GROUP BY 1, 2, 3
 """
+
+PRECIPITATION_RETURN_LEVELS_SQL = """
+WITH totals AS (SELECT station, date, sum(CAST(value AS DECIMAL(18,6))) AS mm FROM precipitation_readings GROUP BY 1, 2),
+maxima AS (SELECT station, CAST(max(mm) AS DOUBLE) AS x FROM totals GROUP BY station, year(date)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY station ORDER BY x) AS i FROM maxima),
+moments AS (
+  SELECT station, count(*) AS n, avg(x) AS m, sum((i - 1) * x) / (count(*) * (count(*) - 1)) AS b
+  FROM ranked GROUP BY station HAVING count(*) > 1),
+fitted AS (SELECT *, (2 * b - m) / ln(2) AS scale FROM moments),
+placed AS (SELECT *, m - 0.5772156649 * scale AS location FROM fitted)
+SELECT station, n AS years, location - scale * ln(-ln(1 - 1 / 10.0)) AS level_10,
+       location - scale * ln(-ln(1 - 1 / 50.0)) AS level_50, location - scale * ln(-ln(1 - 1 / 100.0)) AS level_100
+FROM placed
+"""

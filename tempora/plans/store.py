@@ -1,8 +1,8 @@
 """Stored readings kept current from deliveries, beside tables that never change.
 
 A store is a folder next to the original reading tables.  It holds every
-delivered line, the months of readings that deliveries changed, and monthly
-means.  A month that no delivery touched is read from the original tables, so
+delivered line, the months of readings that deliveries changed, monthly means,
+and every value that delivered readings have had.  A month that no delivery touched is read from the original tables, so
 a merge costs what the touched months hold, however large the tables are.
 
 Each ingest writes its lines under a run of its own and records the run's
@@ -26,6 +26,7 @@ from tempora.plans.ingest import (
     merge_deliveries,
     parse_lines,
     read_store,
+    reading_versions,
     with_store_partitions,
     write_readings_by_month,
 )
@@ -39,6 +40,10 @@ LINES = (
 FILES = "file string, run string"
 READINGS = "station string, date date, time string, value double, quality string, kind string, year int, month int"
 MEANS = "station string, monthly_avg double, year int, month int"
+VERSIONS = (
+    "station string, date date, time string, version int, value double, quality string, valid_from timestamp, valid_to timestamp, "
+    "kind string, year int, month int"
+)
 
 
 class ReadingStore:
@@ -54,6 +59,7 @@ class ReadingStore:
             ("files", FILES, ["run"]),
             ("readings", READINGS, STORE_PARTITIONS),
             ("means", MEANS, ["year", "month"]),
+            ("versions", VERSIONS, STORE_PARTITIONS),
         ):
             spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*parts).parquet(f"{path}/{name}")
 
@@ -132,3 +138,19 @@ class ReadingStore:
     def monthly_means(self) -> DataFrame:
         """The stored monthly means: of every month that a refresh has covered."""
         return self._read("means", MEANS).select("year", "month", "station", "monthly_avg")
+
+    def extend_versions(self, run: str) -> None:
+        """Rewrite the histories of the months a run delivered readings of; doing it again writes the same rows."""
+        # One row for each kind and calendar month at most.
+        months = F.broadcast(self.touched_months(run))
+        delivered = with_store_partitions(self.valid_lines()).join(months, STORE_PARTITIONS, "left_semi")
+        (
+            with_store_partitions(reading_versions(delivered)).hint("rebalance", *STORE_PARTITIONS).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy(*STORE_PARTITIONS).parquet(f"{self.path}/versions")
+        )
+
+    def versions(self) -> DataFrame:
+        """Every value that a delivered reading has had, and from when to when."""
+        return self._read("versions", VERSIONS).select(
+            "kind", "station", "date", "time", "version", "value", "quality", "valid_from", "valid_to"
+        )

@@ -47,6 +47,22 @@ def test_time_weight_has_no_midnight_wrap_and_seconds(spark):
     assert legacy.w_time == pytest.approx(math.exp(-((4 / 3600 / 1.5) ** 2)))
 
 
+def test_every_reading_meets_every_slot_with_both_weights(spark):
+    """Each history reading has a row for each slot, with the sum and the product of its three weights."""
+    slots = ["06:00:00", "12:00:00", "18:30:00"]
+    rows = fc.history_kernel_weights(fx.temperature(spark), fx.stations(spark), slots=slots).collect()
+    history = fx.temperature(spark).where(F.col("date") < F.lit(fc.DEFAULT_TARGET_DATE)).collect()
+    assert sorted((r.station, r.date, r.time, r.slot) for r in rows) == sorted((h.station, h.date, h.time, s) for h in history for s in slots)
+    hours = {s: int(s[:2]) + int(s[3:5]) / 60 for s in [*slots, "12:00:00", "18:00:00"]}
+    for r in rows:
+        gap = (fc.DEFAULT_TARGET_DATE - r.date).days
+        days = gap if gap <= 182 else 365 - gap
+        km = {"1": 0.0, "2": 29.091}[r.station]
+        weights = [math.exp(-((km / 30) ** 2)), math.exp(-((days / 3) ** 2)), math.exp(-(((hours[r.time] - hours[r.slot]) / 1.5) ** 2))]
+        assert (r.w_dist, r.w_date, r.w_time) == pytest.approx(weights, rel=1e-4)
+        assert r.w_sum == pytest.approx(sum(weights), rel=1e-4) and r.w_product == pytest.approx(math.prod(weights), rel=1e-4)
+
+
 def test_weight_at_bandwidth_is_inverse_e(spark):
     (w,) = spark.range(1).select(gaussian(F.lit(30.0), 30.0)).first()
     assert round(w, 6) == 0.367879

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tempora import schemas
 from tempora.plans import ingest
+from tempora.plans.store import ReadingStore
+from tempora.schemas import TEMPERATURE
 from tempora.workspace import fresh_dir
 from tests import fixtures as fx
 
@@ -142,3 +144,28 @@ def test_store_takes_each_file_once_and_rewrites_touched_months_only(spark):
     kept = {f for f in files if "year=2016" in f}
     assert kept and kept <= set(again.readings().inputFiles())
     assert {(r.year, r.month, r.station) for r in again.refresh_means(run).collect()} == {(2013, 7, "1")}
+
+
+def test_versions_follow_each_change(spark):
+    """Sent again, corrected, corrected back, flagged: only changes begin versions, in order of arrival."""
+
+    def sent(line_no, hour, value, quality, file=T):
+        return (file, line_no, TEMPERATURE, "1", dt.date(2017, 1, 6), "06:00:00", value, quality, AT + dt.timedelta(hours=hour))
+
+    rows = [sent(1, 0, 1.0, None), sent(9, 1, 1.0, None), sent(3, 2, 2.0, None), sent(2, 2, 7.0, None), sent(4, 3, 1.0, None), sent(5, 4, 1.0, "G")]
+    found = ingest.reading_versions(spark.createDataFrame(rows[::-1], schemas.DELIVERED_READINGS)).orderBy("version").collect()
+    at = [AT + dt.timedelta(hours=h) for h in (0, 2, 3, 4)]
+    assert [(r.version, r.value, r.quality) for r in found] == [(1, 1.0, None), (2, 2.0, None), (3, 1.0, None), (4, 1.0, "G")]
+    assert [(r.valid_from, r.valid_to) for r in found] == list(zip(at, [*at[1:], None], strict=True))
+
+
+def test_versions_taken_again_are_the_same(spark):
+    store = ReadingStore(spark, fresh_dir(spark, "versions"), fx.temperature(spark).withColumn("kind", F.lit(TEMPERATURE)))
+    first = store.ingest(_lines(spark, LINES[:2]), fx.stations(spark))
+    store.extend_versions(first)
+    later = [(T.replace("test", "more"), 1, "1;2017-01-06;06:00:00;3.0;G", "ok")]
+    second = store.ingest(_lines(spark, later, AT + dt.timedelta(days=1)), fx.stations(spark))
+    store.extend_versions(second)
+    once = sorted(map(str, store.versions().collect()))
+    store.extend_versions(second)
+    assert sorted(map(str, store.versions().collect())) == once and len(once) == 3

@@ -26,10 +26,10 @@ CASES = {
             "orphan_station_readings", "readings_outside_service", "regional_list_issues", "repeated_forecast_requests",
         ]),
         (forecast, ["forecast_kernel_sum", "forecast_kernel_product", "forecast_kernel_legacy", "forecast_hourly"]),
-        (neighbours, ["fill_missing_days", "suspect_temperature_readings"]),
-        (precipitation, ["monthly_snow_and_rain", "station_dry_spells", "regional_wet_day_share"]),
-        (seasons, ["station_first_frost"]),
-        (ingest, ["ingest_reading_lines", "merge_reading_deliveries", "refresh_monthly_means"]),
+        (neighbours, ["fill_missing_days", "suspect_temperature_readings", "station_series_breaks"]),
+        (precipitation, ["monthly_snow_and_rain", "station_dry_spells", "regional_wet_day_share", "precipitation_return_levels"]),
+        (seasons, ["station_first_frost", "season_arrivals", "climate_extreme_indices"]),
+        (ingest, ["ingest_reading_lines", "merge_reading_deliveries", "refresh_monthly_means", "reading_versions"]),
     )
     for name in names
 }
