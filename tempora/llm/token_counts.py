@@ -1,15 +1,14 @@
 """Token counts of whole texts without producing their ids.
 
 Each distinct pre-token's pieces are counted once per worker; a text's count
-is the sum over its pre-tokens of frequency times pieces.  The counts stay in
-the task that needs them: joining every text's frequencies to one table of
-the whole corpus would shuffle many times the text, and a count is cheaper to
-repeat in another worker than to send.
+is the sum over its pre-tokens of frequency times pieces.  The counts stay with
+the worker, for all its tasks: joining every text's frequencies to one table
+of the whole corpus would shuffle many times the text, and a count is cheaper
+to repeat in another worker than to send.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -17,26 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tempora.llm.word_pieces import LONGEST_KEPT, WordPieces, split_words, text_blocks, texts_of, word_pieces
-
-
-def count_pieces(pieces: WordPieces, counts: dict[str, int], texts: list[str]) -> Iterator[int]:
-    """The number of tokens of each text; ``counts`` remembers the pieces of each pre-token."""
-    for block in text_blocks(texts):
-        frequencies = []
-        for text in block:
-            special = any(s in text for s in pieces.special)
-            words = [text] if special else split_words(text)
-            frequencies.append((words[0], Counter(words[1:])))
-        distinct = set().union(*(f.keys() for _, f in frequencies))
-        if len(counts) > 2_000_000:
-            counts.clear()
-        new = [w for w in distinct if w not in counts]
-        found = dict(zip(new, pieces.count_words(new), strict=True))
-        counts.update((w, n) for w, n in found.items() if len(w) <= LONGEST_KEPT)
-        known = counts if all(len(w) <= LONGEST_KEPT for w in found) else counts | found
-        for (_, frequency), n in zip(frequencies, pieces.count_texts([f for f, _ in frequencies]), strict=True):
-            yield n + sum(known[w] * k for w, k in frequency.items())
+from tempora.llm.word_pieces import texts_of, word_counts
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame:
@@ -50,9 +30,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, counts = word_pieces(tokenizer), {}
+        pieces = word_counts(tokenizer)
         for batch in batches:
-            tokens = pa.array(count_pieces(pieces, counts, texts_of(batch)), pa.int64())
+            tokens = pa.array(pieces.count(texts_of(batch)), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), tokens], names=["doc_id", "n_bytes", "n_tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -66,9 +46,9 @@ def with_token_counts(docs: DataFrame, tokenizer: str, columns: Sequence[str]) -
     names = [c for c in columns if c != "n_tokens"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, counts = word_pieces(tokenizer), {}
+        pieces = word_counts(tokenizer)
         for batch in batches:
-            tokens = pa.array(count_pieces(pieces, counts, texts_of(batch)), pa.int64())
+            tokens = pa.array(pieces.count(texts_of(batch)), pa.int64())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), tokens], names=[*names, "n_tokens"])
 
     schema = StructType([*docs.select(*names).schema.fields, StructField("n_tokens", LongType())])

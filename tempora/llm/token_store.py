@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from tempora.llm.word_pieces import parts_of, texts_of, word_pieces
 
 MAGIC = 0x31434144
+#: Files that one task reads back, where there are more than the cluster has cores for.
+FILES_PER_TASK = 16
 LEVELS = 4
 MARKS = 512
 SECTIONS = ["ids", "nulls", "bounds"] + [f"{part}{k}" for k in range(LEVELS) for part in ("chunks", "more", "ranks")]
@@ -206,4 +208,6 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
                         names=["doc_id", "start", "n_tokens", "ids"],
                     )
 
-    return files.repartition(max(1, manifest.count())).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    n_files = manifest.count()
+    tasks = min(n_files, max(-(-n_files // FILES_PER_TASK), spark.sparkContext.defaultParallelism))
+    return files.repartition(max(1, tasks)).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")

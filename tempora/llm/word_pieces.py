@@ -5,26 +5,33 @@ and no pre-token ever crosses a space that is followed by a visible
 character.  A text can therefore be cut before each such space, every
 distinct word encoded once, and the results put together again: the ids are
 exactly those of the whole text.
+
+Within a word, letters and what follows them are pre-tokens of their own, so
+"word", "word," and "word." share the work of their letters.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+import struct
+from collections import Counter
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from operator import mul
 
-import numpy as np
 import pyarrow as pa
 
 WORD_START = re.compile(r" (?=\S)")
 SPACE_RUN = re.compile(r" (?:\s|$)")
-
-#: Words remembered by one worker; when full, it starts anew, which changes no result.
-WORDS_KEPT = 800_000
-#: Characters of text encoded together, and words sent to the tokenizer at once.
-TEXT_BLOCK = 4_000_000
-WORD_BLOCK = 2_000
-#: Longer words, such as unbroken junk, are encoded where they stand and not remembered.
+#: Letters of the Latin, Greek and Cyrillic scripts, and a word that begins with them and goes on, if at all, with an ASCII character that is none.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ˁΑ-ΡΣ-ϵЀ-ҁ"
+STEM = re.compile(rf"([{LETTERS}]+)([\x00-@\[-`{{-\x7f].*)?", re.DOTALL)
+
+#: Words met since the memory was last turned over that make it turn over again; it holds twice as many at most.
+WORDS_KEPT = 750_000
+#: Characters of text encoded together.
+TEXT_BLOCK = 400_000
+#: Longer words, such as unbroken junk, are not remembered.
 LONGEST_KEPT = 80
 
 
@@ -33,14 +40,27 @@ def split_words(text: str) -> list[str]:
     return WORD_START.split(text) if SPACE_RUN.search(text) else text.split(" ")
 
 
-class WordPieces:
-    """A byte-level BPE vocabulary with a memory of the words it has encoded.
+def byte_characters() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if it prints, else the next from 256 on."""
+    prints = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
+    others = iter(range(256, 512))
+    return [chr(b) if b in prints else chr(next(others)) for b in range(256)]
+
+
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
-    Ids are kept as little-endian unsigned 32-bit integers in bytes, so a
-    text's ids are its words' ids joined.
+class WordPieces[Value: (bytes, int)]:
+    """A byte-level BPE vocabulary with a memory of the words it has met.
+
+    ``value`` makes of a list of ids what is remembered of a word: the ids
+    packed, or their number.  A text's value is the sum of its words' values.
+    A full memory forgets the words not met lately, which changes no result.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, value: Callable[[list[int]], Value]):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
@@ -49,73 +69,77 @@ class WordPieces:
         self.library.no_truncation()
         self.library.no_padding()
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.newline = self._whole(["\n"])[0]
-        #: A mark after letters is a pre-token of its own, so such words need no encoding of theirs.
-        self.marks = dict(zip(",.", self._whole([",", "."]), strict=True))
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
+        self.value = value
+        self.tokenize = self.library.model.tokenize
+        self.characters = dict(enumerate(byte_characters()))
+        self.space = self.characters[ord(" ")]
+        self.known: dict[str, Value] = {}
+        self.earlier: dict[str, Value] = {}
+        self.endings: dict[str, Value] = {}
+
+    def whole(self, texts: list[str]) -> list[Value]:
+        """Each text's value, encoded as it stands."""
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def _plain(self, words: list[str]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
-        """Words without white space inside, in blocks: the words, their ids with a line feed between, and its places."""
-        line = int.from_bytes(self.newline, "little")
-        for i in range(0, len(words), WORD_BLOCK):
-            block = words[i : i + WORD_BLOCK]
-            joined = self.library.encode_batch_fast([" " + "\n ".join(block)], add_special_tokens=False)[0].ids
-            ids = np.array(joined, dtype="<u4")
-            yield block, ids, np.flatnonzero(ids == line)
-
-    def learn(self, words: Iterable[str]) -> None:
-        """Encode the words not yet known, each as it stands after a space."""
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > WORDS_KEPT:
-            self.known.clear()
-            new = list(words)
-        ended = [w for w in new if w[-1:] in self.marks and w[:-1].isalpha()]
-        stems = {w[:-1] for w in ended} - self.known.keys()
-        plain, rest = [], []
-        for w in stems.union(new).difference(ended):
-            (plain if w.split() == [w] else rest).append(w)
-        for block, ids, cuts in self._plain(plain):
-            data, starts = ids.tobytes(), [0, *((cuts + 1) * 4).tolist()]
-            ends = [*(cuts * 4).tolist(), len(data)]
-            self.known.update(zip(block, map(data.__getitem__, map(slice, starts, ends)), strict=True))
-        self.known.update(zip(rest, self._whole([" " + w for w in rest]), strict=True))
-        self.known.update((w, self.known[w[:-1]] + self.marks[w[-1]]) for w in ended)
-
-    def count_texts(self, texts: list[str]) -> list[int]:
-        """The number of tokens of each text."""
-        return [len(ids) // 4 for ids in self._whole(texts)]
-
-    def count_words(self, words: list[str]) -> list[int]:
-        """The number of tokens of each word as it stands after a space."""
-        found: dict[str, int] = {}
-        for block, ids, cuts in self._plain([w for w in words if w.split() == [w]]):
-            found.update(zip(block, np.diff(cuts, prepend=-1, append=len(ids)) - 1, strict=True))
-        rest = [w for w in words if w.split() != [w]]
-        found.update(zip(rest, self.count_texts([" " + w for w in rest]), strict=True))
-        return [int(found[w]) for w in words]
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text, as the tokenizer gives them for the whole text without added special tokens."""
+        return [self.value(e.ids) for e in found]
+
+    def letters(self, word: str) -> Value:
+        """The value of a word of letters behind a space, which is one pre-token."""
+        text = word if word.isascii() else word.encode().decode("latin-1").translate(self.characters)
+        return self.value([t.id for t in self.tokenize(self.space + text)])
+
+    def learn(self, words: set[str]) -> None:
+        """Get to know ``words``, each as it stands after a space."""
+        known, earlier = self.known, self.earlier
+        if len(known) > WORDS_KEPT:
+            self.earlier, self.known = earlier, known = known, {}
+        new = words.difference(known)
+        again = {w: earlier[w] for w in new if w in earlier}
+        known.update(again)
+        new.difference_update(again)
+        rest, ended = [], []
+        for word in new:
+            if not (found := STEM.fullmatch(word)):
+                rest.append(word)
+            elif found[2]:
+                ended.append(found)
+            else:
+                known[word] = self.letters(word)
+        known.update(zip(rest, self.whole([" " + w for w in rest]), strict=True))
+        if len(self.endings) > WORDS_KEPT:
+            self.endings.clear()
+        endings = list({f[2] for f in ended}.difference(self.endings))
+        self.endings.update(zip(endings, self.whole(endings), strict=True))
+        for found in ended:
+            word, stem, ending = found[0], found[1], found[2]
+            if stem not in known:
+                known[stem] = self.letters(stem)
+            known[word] = known[stem] + self.endings[ending]
+
+    def _split(self, texts: list[str]) -> Iterator[tuple[list[Value], list[list[str]]]]:
+        """Blocks of texts as the values of their beginnings and the words after them, which are then known."""
         for block in text_blocks(texts):
-            split = [None if any(s in t for s in self.special) else split_words(t) for t in block]
-            seen: set[str] = set()
-            for words in split:
-                seen.update(words[1:] if words else ())
-            long = {w for w in seen if len(w) > LONGEST_KEPT}
-            self.learn(seen - long)
-            firsts = iter(self._whole([words[0] if words else text for words, text in zip(split, block, strict=True)]))
-            known = self.known
-            if long:
-                ordered = list(long)
-                known = known | dict(zip(ordered, self._whole([" " + w for w in ordered]), strict=True))
-            get = known.__getitem__
-            for words in split:
-                first = next(firsts)
-                yield first + b"".join(map(get, words[1:])) if words else first
+            split = [[t] if any(s in t for s in self.special) else split_words(t) for t in block]
+            firsts = self.whole([words.pop(0) for words in split])
+            words = set().union(*split)
+            self.learn(words)
+            yield firsts, split
+            for long in [w for w in words if len(w) > LONGEST_KEPT]:
+                del self.known[long]
+
+    def encode(self: WordPieces[bytes], texts: list[str]) -> Iterator[bytes]:
+        """The packed ids of each text, as the tokenizer gives them for the whole text without added special tokens."""
+        for firsts, split in self._split(texts):
+            get = self.known.__getitem__
+            for first, words in zip(firsts, split, strict=True):
+                yield first + b"".join(map(get, words))
+
+    def count(self: WordPieces[int], texts: list[str]) -> Iterator[int]:
+        """The number of tokens of each text: its words' frequencies times their numbers of pieces."""
+        for firsts, split in self._split(texts):
+            get = self.known.__getitem__
+            for first, words in zip(firsts, split, strict=True):
+                frequency = Counter(words)
+                yield first + sum(map(mul, map(get, frequency), frequency.values()))
 
 
 def text_blocks(texts: list[str]) -> Iterator[list[str]]:
@@ -132,9 +156,15 @@ def text_blocks(texts: list[str]) -> Iterator[list[str]]:
 
 
 @lru_cache(maxsize=1)
-def word_pieces(path: str) -> WordPieces:
-    """The vocabulary at ``path``, loaded once per worker and shared by its tasks."""
-    return WordPieces(path)
+def word_pieces(path: str) -> WordPieces[bytes]:
+    """The vocabulary at ``path`` for ids, loaded once per worker and shared by its tasks."""
+    return WordPieces(path, packed)
+
+
+@lru_cache(maxsize=1)
+def word_counts(path: str) -> WordPieces[int]:
+    """The vocabulary at ``path`` for numbers of tokens, loaded once per worker and shared by its tasks."""
+    return WordPieces(path, len)
 
 
 def parts_of(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:

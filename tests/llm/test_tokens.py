@@ -8,8 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tempora.llm import packing, token_counts, token_store
-from tempora.llm.word_pieces import WordPieces
+from tempora.llm import packing, token_counts, token_store, word_pieces
 from tempora.workspace import fresh_dir
 
 
@@ -17,12 +16,18 @@ def ids_of(library, text):
     return library.encode(text or "", add_special_tokens=False).ids
 
 
-def test_words_encode_as_whole_texts(vocabulary, library):
-    parts = ["a", "b", " ", "  ", "\n", " \n", "\t", "'s", "'", "1", "é", "<|endoftext|>", "\x1c", "　", ".", "word", " word", "\r\n", "🙂", "<|", "y" * 90]
+@pytest.mark.parametrize("kept", [500_000, 40])
+def test_words_encode_as_whole_texts(kept, vocabulary, library, monkeypatch):
+    """Also with a memory that soon forgets."""
+    monkeypatch.setattr(word_pieces, "WORDS_KEPT", kept)
+    monkeypatch.setattr(word_pieces, "TEXT_BLOCK", 500)
+    parts = ["ж", "ł", "ß", "Σ", "µ", "×", "\u0301", "漢", "²", "Word", "x,", " then ", "\n\n", "I'll","a", "b", " ", "  ", "\n", " \n", "\t", "'s", "'", "1", "é", "<|endoftext|>", "\x1c", "　", ".", "word", " word", "\r\n", "🙂", "<|", "y" * 90]
     chance = random.Random(5)
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 14))) for _ in range(3000)]
-    found = list(WordPieces(vocabulary).encode(texts))
-    assert [np.frombuffer(f, "<u4").tolist() for f in found] == [ids_of(library, t) for t in texts]
+    want = [ids_of(library, t) for t in texts]
+    found = word_pieces.WordPieces(vocabulary, word_pieces.packed).encode(texts)
+    assert [np.frombuffer(f, "<u4").tolist() for f in found] == want
+    assert list(word_pieces.WordPieces(vocabulary, len).count(texts)) == list(map(len, want))
 
 
 @pytest.mark.parametrize("table", ["documents", "odd_docs", "no_docs"])
