@@ -9,6 +9,7 @@ tells main text from the rest.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,10 +22,12 @@ from pyspark.sql import DataFrame
 from tempora.llm.word_pieces import texts_of
 
 #: Comments, the empty titles and styles of drawings, elements whose content is
-#: raw text up to their end tag or the page's end, declarations, and tags.
+#: raw text up to their end tag or the page's end, declarations, and tags.  A
+#: quote in a tag counts only as the start of a value.  What isn't closed goes on
+#: to the page's end, so no part of a page is read twice.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?:title|style)(?![^\s/>])[^<>]*/>|<(script|style|noscript|title|textarea|iframe)(?![^\s/>]).*?(?:</\1\s*>|\Z)"
-    r"""|<!.*?>|<\?.*?>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
+    r"""|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))|[^>])*+)(?:>|\Z)""",
     re.S | re.I,
 )
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -45,6 +48,9 @@ ASIDE_NAMES = set(
     "sidebar signup social sponsor sponsored subscribe tags toolbar widget".split()
 )
 
+#: Those that tell it of a single paragraph too.
+ADVERT_NAMES = set("ad ads advert advertisement advertising promo promotion sponsor sponsored".split())
+
 #: Words that make a name tell what an element has or lacks, not what it is.
 STATES = set("closed has no open with without".split())
 
@@ -116,14 +122,20 @@ def default_tree() -> Tree:
     return grow(np.array(LABELLED, dtype=float))
 
 
+def names_in(attributes: str) -> list[set[str]]:
+    """The words of each name in an element's class, id and role, but for names that tell a state."""
+    names = [set(re.split(r"[^a-z]+", n)) for n in " ".join(NAMES.findall(attributes)).lower().split()] if attributes else []
+    return [n for n in names if not n & STATES]
+
+
 def region_of(tag: str, attributes: str, around: int = UNKNOWN) -> int:
     """The region of the text in an element, by its name, its class, id or role and the region ``around`` it.
 
     The names of ``body`` tell of the whole page's looks.  An article can be a
     reader's comment or a notice, if its names say so and none says otherwise.
+    A header within an article holds its headline.
     """
-    names = [set(re.split(r"[^a-z]+", n)) for n in " ".join(NAMES.findall(attributes)).lower().split()] if attributes and tag != "body" else []
-    names = [n for n in names if not n & STATES]
+    names = [] if tag == "body" else names_in(attributes)
     aside = any(n & ASIDE_NAMES for n in names)
     if tag == "article" and aside and all(n & ASIDE_NAMES or not n & MAIN_NAMES for n in names):
         return IN_ASIDE
@@ -131,6 +143,8 @@ def region_of(tag: str, attributes: str, around: int = UNKNOWN) -> int:
         return IN_MAIN
     if around == IN_ASIDE or aside:
         return IN_ASIDE
+    if tag == "header" and around == IN_MAIN:
+        return IN_MAIN
     if tag in ASIDE:
         return IN_FORM if tag == "form" else IN_ASIDE
     return IN_MAIN if any(n & MAIN_NAMES for n in names) else around
@@ -161,14 +175,16 @@ def text_blocks(page: str) -> list[tuple[str, int, float]]:
     parts: list[str] = []
     linked: list[str] = []
     open_: list[tuple[str, int]] = []
-    link, at = False, 0
+    depth: Counter[str] = Counter()
+    link, at, advert = False, 0, False
 
     def end_block() -> None:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
                 share = len(unescape(" ".join(linked)).split()) / (text.count(" ") + 1)
-                blocks.append((text, min(open_[-1][1], IN_ASIDE) if open_ else UNKNOWN, min(1.0, share)))
+                region = IN_ASIDE if advert else min(open_[-1][1], IN_ASIDE) if open_ else UNKNOWN
+                blocks.append((text, region, min(1.0, share)))
             parts.clear()
             linked.clear()
 
@@ -193,15 +209,19 @@ def text_blocks(page: str) -> list[tuple[str, int, float]]:
             continue
         end_block()
         link = False
+        advert = tag == "p" and not m[2] and any(n & ADVERT_NAMES for n in names_in(m[4]))
         if tag not in REGIONS:
             continue
         if not m[2]:
             if not m[4].endswith("/"):
                 around = open_[-1][1] if open_ else UNKNOWN
                 open_.append((tag, region_of(tag, m[4], around)))
-        elif any(t == tag for t, _ in open_):
-            while open_.pop()[0] != tag:
-                pass
+                depth[tag] += 1
+        elif depth[tag]:
+            closed = ""
+            while closed != tag:
+                closed = open_.pop()[0]
+                depth[closed] -= 1
     parts.append(page[at:])
     end_block()
     return blocks

@@ -215,6 +215,27 @@ def test_regions_by_name():
     assert found(f'<article>{long}</article><aside><div class="content">{long}</div></aside><div class="cookie-notice"><div class="content">{long}</div></div>')
 
 
+def test_quotes_adverts_and_headlines():
+    long = "Plain words in a row. " * 12
+    page = f"<article><header><h1>The headline</h1></header><p title=Bob's>{long}</p><p class='ad'>{long}</p><p>It's done.</p></article>"
+    assert page_text.main_text(page).split("\n") == ["The headline", long.strip(), "It's done."]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!", "<?", "<a b='", '<a b="', "<title ", "<script ", "<!--", "</", "<p>", "<div>", "<div></ul>", "<svg>", "&amp"])
+def test_reading_time_grows_with_the_page(part):
+    """Half a million characters of unclosed parts, which would take hours if each were read to the page's end."""
+    page_text.main_text(f"<article>{part * (500_000 // len(part))}")
+
+
+def test_odd_pages(spark):
+    rows = [(1, "u", None, "x"), (1, "u", None, "x"), (None, None, "", "y"), (2, "u", "<article><p>" + "Plain words. " * 9, "z")]
+    schema = "page_id long, url string, html string, text string"
+    found = sorted((r.page_id or 0, r.text, r.n_chars) for r in page_text.extract_text(spark.createDataFrame(rows, schema)).collect())
+    text = ("Plain words. " * 9).strip()
+    assert found == [(0, "", 0), (1, "", 0), (1, "", 0), (2, text, len(text))]
+    assert page_text.extract_text(spark.createDataFrame([], schema)).collect() == []
+
+
 def test_articles_of_pages(spark, sf0001):
     pages = spark.read.parquet(f"{sf0001}/pages.parquet")
     found = {r.page_id: r for r in page_text.extract_text(pages).collect()}
