@@ -119,7 +119,6 @@ def test_store_has_few_files_and_replaces_only_written_months(spark):
 
 def test_store_takes_each_file_once_and_rewrites_touched_months_only(spark):
     from tempora.plans.quality import with_kind
-    from tempora.plans.store import ReadingStore
 
     base = with_kind(fx.temperature(spark), fx.precipitation(spark))
     path, stations = fresh_dir(spark, "store"), fx.stations(spark)
