@@ -30,8 +30,14 @@ WORDS, CLASSES = 12_000, 2_000
 END, SYMBOLS = WORDS + CLASSES, WORDS + CLASSES + 1
 #: Most frequent words whose counts every task knows; the others' are joined.
 COMMON = 200_000
-#: Training texts are cut into runs of this many symbols, and as many symbols are in work at a time.
-RUN, BLOCK = 256, 1 << 19
+#: Training reads texts in runs of this many symbols, each with up to ``CONTEXT`` symbols of its text on either side,
+#: beyond which the states no longer depend on each other.  ``BLOCK`` symbols are in work at a time.
+RUN, CONTEXT, BLOCK = 480, 32, 1 << 19
+#: Training ends when a round raises the mean log10 probability of a symbol by less than this.
+SETTLED = 1e-3
+
+#: Symbols of a text, and where among them a run begins and ends; the others are its context.
+Run = tuple[np.ndarray, int, int]
 
 
 def words_of(text: str) -> list[bytes]:
@@ -82,24 +88,34 @@ class StateModel:
         out[order] = total
         return out
 
-    def expect(self, runs: list[np.ndarray]) -> np.ndarray:
-        """Expected counts over ``runs`` of symbols, as :meth:`fit` takes them."""
+    def expect(self, runs: list[Run]) -> tuple[np.ndarray, float]:
+        """Expected counts over ``runs`` of texts, as :meth:`fit` takes them, and the log10 probability of their symbols.
+
+        A run's context shapes its states but isn't counted.  Only a text's
+        first run counts for the first states; the others count the move into them.
+        """
         states = len(self.first)
-        runs = sorted(runs, key=len, reverse=True)
-        lengths = np.array([len(r) for r in runs])
+        runs = sorted(runs, key=lambda r: len(r[0]), reverse=True)
+        lengths = np.array([len(r) for r, _, _ in runs])
+        begins, ends = np.array([r[1:] for r in runs]).T
         active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
         table = np.zeros((lengths[0], len(runs)), dtype=np.int64)
-        for i, r in enumerate(runs):
+        for i, (r, _, _) in enumerate(runs):
             table[: len(r), i] = r
-        emits, moves, first, ones = (x.astype("f4") for x in (self.emits, self.moves, self.first, np.ones(states)))
+        steps = np.arange(lengths[0])[:, None]
+        own = (steps >= begins) & (steps < ends)
+        table[~own & (steps < lengths)] += SYMBOLS
+        usual = np.linalg.matrix_power(self.moves, 1 << 12)[0]
+        emits, moves, first, usual, ones = (x.astype("f4") for x in (self.emits, self.moves, self.first, usual, np.ones(states)))
         here, seen, scales = [], [], []
-        ahead = np.tile(first, (len(runs), 1))
+        ahead = np.where(begins[:, None] == 0, first, usual)
         for t, n in enumerate(active):
-            seen.append(emits[table[t, :n]])
+            seen.append(emits[table[t, :n] % SYMBOLS])
             now = ahead[:n] * seen[t]
             scales.append(1 / np.maximum(now @ ones, 1e-30))
             here.append(now * scales[t][:, None])
             ahead = here[t] @ moves
+        likelihood = -sum(float(np.log10(scales[t][own[t, :n]]).sum(dtype=float)) for t, n in enumerate(active))
         counts, moved = np.zeros((states, 1 + states + SYMBOLS)), np.zeros((states, states))
         after = np.ones((len(runs), states), dtype="f4")
         for t in range(len(active) - 1, -1, -1):
@@ -108,25 +124,33 @@ class StateModel:
             seen[t] *= scales[t][:, None]
             back = seen[t] @ moves.T
             if t:
-                moved += here[t - 1][:n].T @ seen[t]
+                mine = slice(None) if own[t, :n].all() else own[t, :n]
+                moved += here[t - 1][:n][mine].T @ seen[t][mine]
                 here[t] *= after[:n]
                 after[:n] = back
             else:
                 here[0] *= after[:n]
         symbols, shares = np.concatenate([table[t, :n] for t, n in enumerate(active)]), np.concatenate(here)
-        counts[:, 0] = here[0].sum(axis=0)
+        counts[:, 0] = here[0][begins == 0].sum(axis=0)
         counts[:, 1 : states + 1] = moved * self.moves
         for k in range(states):
-            counts[k, states + 1 :] = np.bincount(symbols, weights=shares[:, k], minlength=SYMBOLS)
-        return counts
+            counts[k, states + 1 :] = np.bincount(symbols, weights=shares[:, k], minlength=SYMBOLS)[:SYMBOLS]
+        return counts, likelihood
+
 
+def runs_of(symbols: np.ndarray) -> Iterator[Run]:
+    """The runs of a text of ``symbols`` with their context."""
+    for i in range(0, len(symbols), RUN):
+        before = min(i, CONTEXT)
+        yield symbols[i - before : i + RUN + CONTEXT], before, before + min(RUN, len(symbols) - i)
 
-def blocks_of(sequences: Iterable[np.ndarray], size: int) -> Iterator[list[np.ndarray]]:
-    """``sequences`` in lists of about ``size`` symbols."""
+
+def blocks_of(runs: Iterable[Run], size: int) -> Iterator[list[Run]]:
+    """``runs`` in lists of about ``size`` symbols."""
     block, held = [], 0
-    for s in sequences:
-        block.append(s)
-        held += len(s)
+    for r in runs:
+        block.append(r)
+        held += len(r[0])
         if held >= size:
             yield block
             block, held = [], 0
@@ -197,24 +221,33 @@ class Vocabulary:
         return np.append(symbols, np.uint16(END)), int(common.sum()), float(logs[common].sum()), float(inside), list(rare), list(rare.values())
 
 
-def train(sequences: DataFrame, shares: np.ndarray, states: int, rounds: int, seed: int) -> StateModel:
-    """Baum-Welch over all rows of ``sequences`` (symbols: little-endian unsigned 16-bit integers)."""
-    model = StateModel.start(shares, states, seed)
+def train(sequences: DataFrame, shares: np.ndarray, states: int, seed: int, settled: float = SETTLED) -> StateModel:
+    """Baum-Welch over all rows of ``sequences`` (symbols: little-endian unsigned 16-bit integers).
+
+    It goes on for as many rounds as raise the mean log10 probability of a symbol by ``settled`` or more.
+    """
+    model, reached = StateModel.start(shares, states, seed), -math.inf
 
     def expected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((states, 1 + states + SYMBOLS))
-        runs = (s[i : i + RUN] for b in batches for x in b.column("symbols") for s in [np.frombuffer(x.as_buffer(), "<u2")] for i in range(0, len(s), RUN))
+        total, likelihood = np.zeros((states, 1 + states + SYMBOLS)), 0.0
+        runs = (r for b in batches for x in b.column("symbols") for r in runs_of(np.frombuffer(x.as_buffer(), "<u2")))
         for block in blocks_of(runs, BLOCK):
-            total += model.expect(block)
-        yield counts_batch(enumerate(total))
+            counts, found = model.expect(block)
+            total += counts
+            likelihood += found
+        yield counts_batch([*enumerate(total), (states, np.array([likelihood]))])
 
-    for _ in range(rounds):
-        counts = np.zeros((states, 1 + states + SYMBOLS))
+    while True:
         parts = sequences.select("symbols").mapInArrow(expected, "state int, counts binary")
-        for r in parts.repartition(states, "state").mapInArrow(add_counts, "state int, counts binary").collect():
-            counts[r["state"]] += np.frombuffer(r["counts"], "<f8")
+        sums = {r["state"]: np.frombuffer(r["counts"], "<f8") for r in parts.repartition(states, "state").mapInArrow(add_counts, "state int, counts binary").collect()}
+        if not sums:
+            return model
+        counts = np.array([sums[k] for k in range(states)])
         model = StateModel.fit(counts, shares)
-    return model
+        mean = sums[states][0] / max(1.0, counts[:, states + 1 :].sum())
+        if mean - reached < settled:
+            return model
+        reached = mean
 
 
 def counts_batch(rows: Iterable[tuple[int, np.ndarray]]) -> pa.RecordBatch:
@@ -236,7 +269,7 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 7 == 2
 
 
-def score_documents(docs: DataFrame, states: int = 8, rounds: int = 6, seed: int = 1) -> DataFrame:
+def score_documents(docs: DataFrame, states: int = 8, seed: int = 1, settled: float = SETTLED) -> DataFrame:
     """Log10 probabilities of every text of ``docs`` (doc_id, text), learned from those that aren't held out.
 
     Columns: doc_id, held_out, n_tokens (words and the end), n_known (tokens
@@ -276,7 +309,7 @@ def score_documents(docs: DataFrame, states: int = 8, rounds: int = 6, seed: int
     kind = docs.schema["doc_id"].dataType.simpleString()
     read_rows = rows.mapInArrow(read, f"doc_id {kind}, held_out boolean, symbols binary, n_known long, logs double, inside double, rare array<binary>, times array<long>")
     sequences = run.write(read_rows.withColumn("row", F.monotonically_increasing_id()), "sequences")
-    model = spark.sparkContext.broadcast(train(sequences.where(~F.col("held_out")), shares, states, rounds, seed))
+    model = spark.sparkContext.broadcast(train(sequences.where(~F.col("held_out")), shares, states, seed, settled))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -24,7 +24,7 @@ def test_base_scores(table, request):
     counts = Counter(w for _, out, words in rows if not out for w in words)
     n, v = sum(counts.values()), len(counts)
     want = sorted((i is None, i or 0, out, len(w), sum(counts[x] > 0 for x in w), n, round(sum(math.log10((counts[x] + 1) / (n + v + 1)) for x in w), 6)) for i, out, w in rows)
-    found = state_model.score_documents(docs, states=3, rounds=2).collect()
+    found = state_model.score_documents(docs, states=3).collect()
     assert sorted((r.doc_id is None, r.doc_id or 0, r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in found) == want
     assert all(math.isfinite(r.score) and r.score < 0 for r in found)
 
@@ -56,7 +56,34 @@ def test_forward_and_expected_counts_match_all_paths():
             for x, s in zip(run, path, strict=True):
                 counts[s, 3 + x] += p
     assert model.log10(runs) == pytest.approx(totals)
-    assert model.expect(runs) == pytest.approx(counts, abs=1e-4)
+    found, likelihood = model.expect([r for run in runs for r in state_model.runs_of(run)])
+    assert found == pytest.approx(counts, abs=1e-4)
+    assert likelihood == pytest.approx(sum(totals), rel=1e-5)
+
+
+def test_cut_texts_count_like_whole_ones(monkeypatch):
+    chance = np.random.default_rng(5)
+    emits = np.full((state_model.SYMBOLS, 2), 1e-6)
+    emits[:3] = [[0.7, 0.1], [0.2, 0.3], [0.1, 0.6]]
+    model = state_model.StateModel(np.array([0.9, 0.1]), np.array([[0.9, 0.1], [0.3, 0.7]]), emits)
+    texts = [chance.integers(0, 3, n).astype(np.uint16) for n in (1, 479, 480, 481, 960, 5000)]
+    cut, cut_likelihood = model.expect([r for t in texts for r in state_model.runs_of(t)])
+    monkeypatch.setattr(state_model, "RUN", 5000)
+    whole, likelihood = model.expect([r for t in texts for r in state_model.runs_of(t)])
+    assert whole[:, 0].sum() == pytest.approx(len(texts), rel=1e-5) and whole[:, 1:3].sum() == pytest.approx(sum(len(t) - 1 for t in texts), rel=1e-5)
+    assert cut == pytest.approx(whole, abs=0.01) and cut_likelihood == pytest.approx(likelihood, rel=1e-5)
+
+
+def test_training_ends_when_it_has_settled(spark, monkeypatch):
+    """Another round, from where training ended, adds less than the tolerance."""
+    chance = np.random.default_rng(6)
+    texts = [(chance.integers(0, 4, 200) + 4 * (i % 2)).astype("<u2") for i in range(40)]
+    shares = np.full(state_model.SYMBOLS, 1 / state_model.SYMBOLS)
+    model = state_model.train(spark.createDataFrame([(bytearray(t.tobytes()),) for t in texts], "symbols binary"), shares, 2, 1, 1e-3)
+    runs = [r for t in texts for r in state_model.runs_of(t)]
+    counts, before = model.expect(runs)
+    after = state_model.StateModel.fit(counts, shares).expect(runs)[1]
+    assert after - before < 1e-3 * 40 * 200
 
 
 def test_text_counts():
