@@ -9,6 +9,7 @@ and the others make up for what they lack.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Mapping
 
 import numpy as np
@@ -27,6 +28,9 @@ SIZE = 0.8
 #: Up to so many cells are raked in the driver's memory, more as Spark tables.
 CELLS = 50_000
 
+#: Raking ends when a round changes no value's tokens by more than this part of them.
+TOLERANCE = 1e-6
+
 
 def with_topic(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``n_tokens``, its number of words, and a ``topic`` read from the form of its text.
@@ -80,14 +84,24 @@ def fill(tokens: np.ndarray, scale: np.ndarray, size: float) -> np.ndarray:
     return np.minimum(1.0, factor[fits[0]] * scale) if len(fits) else (scale > 0).astype(float)
 
 
-def rake(tokens: np.ndarray, codes: list[np.ndarray], wanted: list[np.ndarray], tolerance: float = 1e-9, rounds: int = 10_000) -> np.ndarray:
-    """Scales for the cells' ``tokens`` at which each margin has its ``wanted`` shares.
+def unsettled(changes: list[float]) -> bool:
+    """Whether raking goes on after rounds with these largest ``changes``.
 
-    Iterative proportional fitting.  Where empty cells leave no exact
-    solution, it ends at ``rounds`` with the last margin met.
+    Empty cells can leave no way to meet all margins at once.  The changes
+    then stop shrinking; raking ends with the last margin met and a warning.
     """
-    scale = np.where(tokens > 0, 1.0, 0.0)
-    for _ in range(rounds):
+    if changes[-1] < TOLERANCE:
+        return False
+    if len(changes) > 10 and changes[-1] > 0.9 * changes[-11]:
+        warnings.warn(f"The wanted shares can't all be met: some value is off by {changes[-1]:.2g} of its share.", stacklevel=3)
+        return False
+    return True
+
+
+def rake(tokens: np.ndarray, codes: list[np.ndarray], wanted: list[np.ndarray]) -> np.ndarray:
+    """Scales for the cells' ``tokens`` at which each margin has its ``wanted`` shares, by iterative proportional fitting."""
+    scale, changes = np.where(tokens > 0, 1.0, 0.0), [np.inf]
+    while unsettled(changes):
         worst = 0.0
         for code, share in zip(codes, wanted, strict=True):
             have = np.bincount(code, weights=scale * tokens, minlength=len(share))
@@ -95,8 +109,7 @@ def rake(tokens: np.ndarray, codes: list[np.ndarray], wanted: list[np.ndarray],
             step = np.divide(share * total, have, out=np.zeros(len(share)), where=have > 0)
             worst = max(worst, float(np.abs(step[have > 0] - 1).max(initial=0)))
             scale = scale * step[code]
-        if worst < tolerance:
-            break
+        changes.append(worst)
     return scale
 
 
@@ -113,7 +126,9 @@ def draw(docs: DataFrame, margins: Mapping[str, float | Mapping[str, float]], si
     cell of such documents.  An empty table gives an empty result.
 
     Every value of a column has a share of its own, however many there are.
+    Columns named ``probability`` or ``drawn`` are replaced.
     """
+    docs = docs.drop("probability", "drawn")
     names, spark = list(margins), docs.sparkSession
     run, columns = RunFolder(spark, "mix"), {f"_{c}": value_label(F.col(c)) for c in names}
     sums = docs.select("n_tokens", *(v.alias(c) for c, v in columns.items())).groupBy(*columns).agg(F.coalesce(F.sum("n_tokens"), F.lit(0)).cast("double").alias("_n"))
@@ -144,7 +159,7 @@ def few_chances(cells: DataFrame, margins: Mapping[str, float | Mapping[str, flo
     return cells.sparkSession.createDataFrame(table, ", ".join([*(f"_{c} string" for c in margins), "probability double"]))
 
 
-def many_chances(cells: DataFrame, margins: Mapping[str, float | Mapping[str, float]], size: float, run: RunFolder, tolerance: float = 1e-6, rounds: int = 100) -> DataFrame:
+def many_chances(cells: DataFrame, margins: Mapping[str, float | Mapping[str, float]], size: float, run: RunFolder) -> DataFrame:
     """``few_chances`` for any number of cells and values: sums and scales stay in tables of ``run``."""
     goal = size * cells.agg(F.sum("_n")).first()[0]
     wanted = {}
@@ -160,8 +175,9 @@ def many_chances(cells: DataFrame, margins: Mapping[str, float | Mapping[str, fl
         total = drawn.agg(F.sum("_want")).first()[0] or 1.0
         wanted[c] = run.write(drawn.withColumn("_want", F.col("_want") * goal / total), f"wanted-{c}")
     scaled, last = cells.withColumn("_scale", F.when(F.col("_n") > 0, 1.0).otherwise(0.0)), ""
-    for i in range(rounds):
-        worst = 0.0
+    changes = [np.inf]
+    while unsettled(changes):
+        i, worst = len(changes), 0.0
         for c in margins:
             have = scaled.groupBy(f"_{c}").agg(F.sum(F.col("_scale") * F.col("_n")).alias("_have")).join(wanted[c], f"_{c}")
             steps = run.write(have.select(f"_{c}", F.when(F.col("_have") > 0, F.col("_want") / F.col("_have")).otherwise(0.0).alias("_step"), "_have"), f"steps-{i}-{c}")
@@ -170,8 +186,7 @@ def many_chances(cells: DataFrame, margins: Mapping[str, float | Mapping[str, fl
             if last:
                 run.drop(last)
             last = f"scaled-{i}-{c}"
-        if worst < tolerance:
-            break
+        changes.append(worst)
     chance = F.when(F.col("_n") > 0, filled(scaled, goal)).otherwise(1.0)
     return scaled.select(*(f"_{c}" for c in margins), chance.alias("probability"))
 

@@ -131,6 +131,49 @@ def test_raking_meets_all_margins():
         assert np.bincount(code, weights=mass) / mass.sum() == pytest.approx(share, abs=1e-6)
 
 
+def test_shares_that_exclude_each_other_are_reported():
+    """All of source 0 is in language 0, so their shares can't differ."""
+    codes, wanted = [np.array([0, 1]), np.array([0, 1])], [np.array([0.5, 0.5]), np.array([0.2, 0.8])]
+    with pytest.warns(UserWarning, match="can't all be met"):
+        mixing.rake(np.array([10.0, 10.0]), codes, wanted)
+
+
+def factor_by_halving(amount, goal):
+    """The factor at which ``amount`` of it reaches ``goal``."""
+    low, high = 0.0, 1e12
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (middle, high) if amount(middle) < goal else (low, middle)
+    return high
+
+
+@pytest.mark.parametrize("cells_in_memory", [50_000, 0])
+def test_probabilities(spark, monkeypatch, cells_in_memory):
+    """Against raking by plain loops over the documents; source c is too small for its share."""
+    monkeypatch.setattr(mixing, "CELLS", cells_in_memory)
+    rows = [(i, str(i), "aaabbbbc"[i % 8] if i < 72 else "b", ["en", "sv", None][i % 3], 5 + i * 7 % 23, "old", True) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_tokens long, probability string, drawn boolean")
+    size, goal = 0.7, 0.7 * sum(r[4] for r in rows)
+    wanted = []
+    for place, power in ((2, 0.3), (3, 0.85)):
+        have = Counter()
+        for r in rows:
+            have[r[place]] += r[4]
+        f = factor_by_halving(lambda f, have=have, power=power: sum(min(n, f * n**power) for n in have.values()), goal)
+        wanted.append((place, {v: min(n, f * n**power) for v, n in have.items()}))
+    weight = dict.fromkeys(range(90), 1.0)
+    for _ in range(300):
+        for place, want in wanted:
+            have = Counter()
+            for r in rows:
+                have[r[place]] += r[4] * weight[r[0]]
+            for r in rows:
+                weight[r[0]] *= want[r[place]] / have[r[place]]
+    f = factor_by_halving(lambda f: sum(r[4] * min(1.0, f * weight[r[0]]) for r in rows), goal)
+    found = mixing.draw(docs, {"source": 0.3, "lang": 0.85}, size=size).collect()
+    assert {r.doc_id: r.probability for r in found} == pytest.approx({i: min(1.0, f * w) for i, w in weight.items()}, abs=1e-4)
+
+
 @pytest.mark.parametrize("table", ["documents", "odd_docs", "no_docs"])
 def test_mix_keeps_every_row(table, request):
     docs = request.getfixturevalue(table)
