@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.plans import climate, forecast, ingest, neighbours, precipitation, quality, seasons, temperature_model
+from tempora.plans import climate, forecast, ingest, neighbours, precipitation, quality, seasons, temperature_model, zones
 from tempora.plans.store import ReadingStore
 from tempora.sources import tables
 from tempora.sources.tuple_text import write_tuple_text
@@ -400,6 +400,10 @@ def precipitation_return_levels(spark: SparkSession, folder: str) -> DataFrame:
     return precipitation.precipitation_return_levels(_precip(spark, folder))
 
 
+def climate_zones(spark: SparkSession, folder: str) -> DataFrame:
+    return zones.climate_zones(_temps(spark, folder), _precip(spark, folder))
+
+
 def reading_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Store the delivered lines and the histories of their readings, and read the histories back."""
     store, run = _delivered(spark, folder)
