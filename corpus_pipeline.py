@@ -56,7 +56,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents for more even shares of sources and languages."""
-    counted = token_counts.with_token_counts(mixing.with_topic(docs.select(*DOCUMENT)), vocabulary(), [*DOCUMENT, "topic"])
+    counted = token_counts.with_token_counts(docs, vocabulary(), DOCUMENT, {"topic": mixing.topic})
     return mixing.draw(materialize(counted, "counted"), mixing.MARGINS, mixing.SIZE).where("drawn").select(*DOCUMENT)
 
 

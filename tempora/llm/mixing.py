@@ -10,12 +10,15 @@ and the others make up for what they lack.
 from __future__ import annotations
 
 import warnings
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tempora.llm.word_pieces import parts_of, texts_of
 from tempora.workspace import RunFolder
 
 #: For each column, the power its values' token shares are raised to: 1 keeps
@@ -32,27 +35,48 @@ CELLS = 50_000
 TOLERANCE = 1e-6
 
 
+#: Digits and symbols.
+MARKS = b"0123456789#*$%&|<>"
+
+
+def form(text: str) -> tuple[int, str]:
+    """A text's number of words and its form.
+
+    The form is data (a twentieth of the characters are digits or symbols),
+    list (under eight words a line), long form (a thousand words or more) or
+    prose.
+    """
+    raw = text.encode()
+    words = len(raw.split())
+    if 20 * (len(raw) - len(raw.translate(None, MARKS))) >= len(text):
+        return words, "data"
+    if words < 8 * (raw.count(b"\n") + 1):
+        return words, "list"
+    return words, "long form" if words >= 1000 else "prose"
+
+
+def topic(text: str) -> str:
+    """The form of a text, as a topic for corpora that have none of their own."""
+    return form(text)[1]
+
+
 def with_topic(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``n_tokens``, its number of words, and a ``topic`` read from the form of its text.
+    """``docs`` with ``n_tokens``, its number of words, and its ``topic``.
 
-    For corpora without topics of their own: data (a twentieth of the
-    characters are digits or symbols), list (under eight words a line), long
-    form (a thousand words or more) or prose.  Columns of these names are
-    replaced.  To weigh documents by a vocabulary's tokens instead of words,
-    put ``token_counts.with_token_counts`` after it.
+    Columns of these names are replaced.  To weigh documents by a vocabulary's
+    tokens instead of words, use ``token_counts.with_token_counts`` with
+    ``topic`` as a label.
     """
-    t = F.coalesce(F.col(text), F.lit(""))
-    words = F.regexp_count(t, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    marks = F.length(t) - F.length(F.translate(t, "0123456789#*$%&|<>", ""))
-    lines = F.length(t) - F.length(F.translate(t, "\n", "")) + 1
-    counted = docs.withColumns({"n_tokens": words, "_marks": 20 * marks >= F.length(t), "_lines": lines})
-    topic = (
-        F.when(F.col("_marks"), "data")
-        .when(F.col("n_tokens") < 8 * F.col("_lines"), "list")
-        .when(F.col("n_tokens") >= 1000, "long form")
-        .otherwise("prose")
-    )
-    return counted.withColumn("topic", topic).drop("_marks", "_lines")
+    names = [c for c in docs.columns if c not in ("n_tokens", "topic")]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts_of(batches):
+            forms = [form(t) for t in texts_of(batch, text)]
+            words, topics = pa.array([n for n, _ in forms], pa.int64()), pa.array([t for _, t in forms], pa.string())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), words, topics], names=[*names, "n_tokens", "topic"])
+
+    added = [StructField("n_tokens", LongType()), StructField("topic", StringType())]
+    return docs.select(*names).mapInArrow(read, StructType([*docs.select(*names).schema.fields, *added]))
 
 
 def wanted_shares(tokens: np.ndarray, values: list[str | None], margin: float | Mapping[str, float]) -> np.ndarray:

@@ -47,8 +47,8 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability in a mix with flatter sources and languages, and whether it is drawn."""
-    docs = mixing.with_topic(read(spark, folder, "documents")).withColumn("mark", F.xxhash64("text"))
-    counted = token_counts.with_token_counts(docs, vocabulary(), ["doc_id", "source", "lang", "topic", "mark"])
+    docs = read(spark, folder, "documents").withColumn("mark", F.xxhash64("text"))
+    counted = token_counts.with_token_counts(docs, vocabulary(), ["doc_id", "source", "lang", "mark"], {"topic": mixing.topic})
     drawn = mixing.draw(materialize(counted, "counted"), mixing.MARGINS, mixing.SIZE, text="mark")
     return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "drawn")
 

@@ -9,14 +9,14 @@ to repeat in another worker than to send.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tempora.llm.word_pieces import texts_of, word_counts
+from tempora.llm.word_pieces import parts_of, texts_of, word_counts
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame:
@@ -31,7 +31,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = word_counts(tokenizer)
-        for batch in batches:
+        for batch in parts_of(batches):
             tokens = pa.array(pieces.count(texts_of(batch)), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), tokens], names=["doc_id", "n_bytes", "n_tokens"])
 
@@ -41,15 +41,22 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 512) -> DataFrame
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def with_token_counts(docs: DataFrame, tokenizer: str, columns: Sequence[str]) -> DataFrame:
-    """The ``columns`` of every row of ``docs`` and ``n_tokens``, the tokens of its ``text``, counted as in ``count_tokens``."""
-    names = [c for c in columns if c != "n_tokens"]
+def with_token_counts(docs: DataFrame, tokenizer: str, columns: Sequence[str], labels: Mapping[str, Callable[[str], str]] | None = None) -> DataFrame:
+    """The ``columns`` of every row of ``docs`` and ``n_tokens``, the tokens of its ``text``, counted as in ``count_tokens``.
+
+    ``labels`` names further columns and the function that reads each one from
+    a text, so that texts are sent to the workers once.
+    """
+    labels = dict(labels or {})
+    names = [c for c in columns if c != "n_tokens" and c not in labels]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = word_counts(tokenizer)
-        for batch in batches:
-            tokens = pa.array(pieces.count(texts_of(batch)), pa.int64())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), tokens], names=[*names, "n_tokens"])
-
-    schema = StructType([*docs.select(*names).schema.fields, StructField("n_tokens", LongType())])
-    return docs.select(*dict.fromkeys([*names, "text"])).mapInArrow(count, schema)
+        for batch in parts_of(batches):
+            texts = texts_of(batch)
+            read = [pa.array(map(label, texts), pa.string()) for label in labels.values()]
+            tokens = pa.array(pieces.count(texts), pa.int64())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), *read, tokens], names=[*names, *labels, "n_tokens"])
+
+    added = [*(StructField(c, StringType()) for c in labels), StructField("n_tokens", LongType())]
+    return docs.select(*dict.fromkeys([*names, "text"])).mapInArrow(count, StructType([*docs.select(*names).schema.fields, *added]))

@@ -29,6 +29,8 @@ STEM = re.compile(rf"([{LETTERS}]+)([\x00-@\[-`{{-\x7f].*)?", re.DOTALL)
 
 #: Words met since the memory was last turned over that make it turn over again; it holds twice as many at most.
 WORDS_KEPT = 750_000
+#: The same for numbers of tokens, which take less room than ids.
+COUNTS_KEPT = 1_200_000
 #: Characters of text encoded together.
 TEXT_BLOCK = 400_000
 #: Longer words, such as unbroken junk, are not remembered.
@@ -57,10 +59,11 @@ class WordPieces[Value: (bytes, int)]:
 
     ``value`` makes of a list of ids what is remembered of a word: the ids
     packed, or their number.  A text's value is the sum of its words' values.
-    A full memory forgets the words not met lately, which changes no result.
+    A full memory, of ``kept`` words or ``WORDS_KEPT``, forgets the words not
+    met lately, which changes no result.
     """
 
-    def __init__(self, path: str, value: Callable[[list[int]], Value]):
+    def __init__(self, path: str, value: Callable[[list[int]], Value], kept: int | None = None):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
@@ -70,6 +73,7 @@ class WordPieces[Value: (bytes, int)]:
         self.library.no_padding()
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
         self.value = value
+        self.kept = WORDS_KEPT if kept is None else kept
         self.tokenize = self.library.model.tokenize
         self.characters = dict(enumerate(byte_characters()))
         self.space = self.characters[ord(" ")]
@@ -90,7 +94,7 @@ class WordPieces[Value: (bytes, int)]:
     def learn(self, words: set[str]) -> None:
         """Get to know ``words``, each as it stands after a space."""
         known, earlier = self.known, self.earlier
-        if len(known) > WORDS_KEPT:
+        if len(known) > self.kept:
             self.earlier, self.known = earlier, known = known, {}
         new = words.difference(known)
         again = {w: earlier[w] for w in new if w in earlier}
@@ -105,7 +109,7 @@ class WordPieces[Value: (bytes, int)]:
             else:
                 known[word] = self.letters(word)
         known.update(zip(rest, self.whole([" " + w for w in rest]), strict=True))
-        if len(self.endings) > WORDS_KEPT:
+        if len(self.endings) > self.kept:
             self.endings.clear()
         endings = list({f[2] for f in ended}.difference(self.endings))
         self.endings.update(zip(endings, self.whole(endings), strict=True))
@@ -156,15 +160,19 @@ def text_blocks(texts: list[str]) -> Iterator[list[str]]:
 
 
 @lru_cache(maxsize=1)
+def loaded(path: str, value: Callable[[list[int]], bytes | int], kept: int | None = None) -> WordPieces:
+    """The vocabulary last asked for; another one takes its place, so that a worker never holds the words of two."""
+    return WordPieces(path, value, kept)
+
+
 def word_pieces(path: str) -> WordPieces[bytes]:
     """The vocabulary at ``path`` for ids, loaded once per worker and shared by its tasks."""
-    return WordPieces(path, packed)
+    return loaded(path, packed)
 
 
-@lru_cache(maxsize=1)
 def word_counts(path: str) -> WordPieces[int]:
     """The vocabulary at ``path`` for numbers of tokens, loaded once per worker and shared by its tasks."""
-    return WordPieces(path, len)
+    return loaded(path, len, COUNTS_KEPT)
 
 
 def parts_of(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:

@@ -185,6 +185,14 @@ def test_mix_keeps_every_row(table, request):
     assert set(docs.columns) <= set(found.columns)
 
 
+@pytest.mark.parametrize("text, want", [
+    ("", (0, "data")), ("a\u00a0b c\x1fd " * 5 + "e", (11, "prose")), ("1234 abcdefgh " * 9, (18, "data")), ("one two\nthree\n", (3, "list")),
+    ("é" * 19 + "#", (1, "data")), ("é" * 20 + "#", (1, "list")), ("word\x0b" * 1000, (1000, "long form")), ("word\t" * 999, (999, "prose")),
+])
+def test_form_of_a_text(text, want):
+    assert mixing.form(text) == want
+
+
 def test_drawn_share_follows_probability(spark):
     docs = spark.range(20_000).selectExpr("id doc_id", "string(id) text", "if(id % 4 = 0, 'b', 'a') source", "10L n_tokens")
     rows = mixing.draw(docs, {"source": {"a": 0.5, "b": 0.5}}).collect()

@@ -1,6 +1,8 @@
 """Token stores, token counts and packing, against the tokenizer run on every whole text."""
 
+import gc
 import random
+import weakref
 from collections import Counter
 from zlib import crc32
 
@@ -37,6 +39,24 @@ def test_counts(table, request, vocabulary, library):
     assert Counter(map(tuple, token_counts.count_tokens(docs, vocabulary).collect())) == want
 
 
+def test_worker_holds_the_words_of_one_vocabulary(vocabulary):
+    ids = word_pieces.word_pieces(vocabulary)
+    assert word_pieces.word_pieces(vocabulary) is ids
+    counts = weakref.ref(word_pieces.word_counts(vocabulary))
+    assert word_pieces.word_pieces(vocabulary) is not ids
+    gc.collect()
+    assert counts() is None
+
+
+@pytest.mark.parametrize("table", ["documents", "odd_docs", "no_docs"])
+def test_labels_come_with_the_counts(table, request, vocabulary, library):
+    docs = request.getfixturevalue(table)
+    found = token_counts.with_token_counts(docs, vocabulary, ["doc_id", "lang"], {"end": lambda t: t[-3:]})
+    assert found.columns == ["doc_id", "lang", "end", "n_tokens"]
+    want = Counter((r.doc_id, r.lang, (r.text or "")[-3:], len(ids_of(library, r.text))) for r in docs.collect())
+    assert Counter(map(tuple, found.collect())) == want
+
+
 @pytest.mark.parametrize("table", ["documents", "odd_docs", "no_docs"])
 def test_store_round_trip(table, request, spark, vocabulary, library):
     docs = request.getfixturevalue(table)
