@@ -123,8 +123,8 @@ def history_kernel_weights(
     hist = temps.filter(F.col("date") < history_cutoff(target, legacy)).select("station", "date", "time", "value")
     joined = hist.join(_station_weights(stations, lat, lon, h_dist, legacy), "station", "left")
     w_dist = F.when(F.col("_known").isNotNull(), F.col("w_dist")).otherwise(_unknown_station(F.col("station")).cast("double"))
-    slot = F.explode(_slot_array(slots, legacy)).alias("_slot")
-    rows = joined.select(
+    # What doesn't depend on the slot is worked out before a reading is repeated for each of them.
+    weighed = joined.select(
         "station",
         "date",
         "time",
@@ -132,8 +132,8 @@ def history_kernel_weights(
         w_dist.alias("w_dist"),
         gaussian(folded_day_gap(F.col("date"), target), h_date).alias("w_date"),
         seconds_of_day("time", legacy).alias("_sec"),
-        slot,
     )
+    rows = weighed.select("*", F.explode(_slot_array(slots, legacy)).alias("_slot"))
     w_time = gaussian(hour_gap(F.col("_sec"), F.col("_slot.slot_sec")), h_time)
     return rows.select(
         "station",
