@@ -425,14 +425,18 @@ FROM daily GROUP BY 1, 2, 3
 def station_daily_weather(temps: DataFrame, precip: DataFrame) -> DataFrame:
     """Temperature range and precipitation total per station and day having both kinds.
 
-    Both sides are aggregated by (station, date) first; they are then
-    hash-partitioned alike, so the join needs no further shuffle.
+    Readings of both kinds go through one aggregation, so a day's are brought
+    together without sorting and joining two tables of days.
     """
-    t = agg.daily_min_max(temps)
-    p = agg.daily_total(precip)
-    return agg.to_double(t.join(p, ["station", "date"], "inner"), "daily_preci").select(
-        "station", "date", "min_temp", "max_temp", "daily_preci"
+    key, none = ["station", "date"], F.lit(None).cast("double")
+    both = temps.select(*key, F.lit(True).alias("warmth"), F.col("value").alias("temp"), none.alias("preci")).unionByName(
+        precip.select(*key, F.lit(False).alias("warmth"), none.alias("temp"), F.col("value").alias("preci"))
     )
+    days = both.where(F.col("station").isNotNull() & F.col("date").isNotNull()).groupBy(*key).agg(
+        F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp"), agg.exact_sum("preci").cast("double").alias("daily_preci"),
+        F.max("warmth").alias("_temps"), F.min("warmth").alias("_only_temps"),
+    )
+    return days.where(F.col("_temps") & ~F.col("_only_temps")).drop("_temps", "_only_temps")
 
 
 STATION_DAILY_WEATHER_SQL = """
