@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def iso_date(text: Column) -> Column:
+    """The date of a ``YYYY-MM-DD`` text, or null.
+
+    A cast is several times as fast as a date pattern, but takes other forms
+    too: a text of ten characters is none of them if its hyphens are in place
+    and it ends with a digit.
+    """
+    formed = (F.length(text) == 10) & (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-") & F.substring(text, 10, 1).between("0", "9")
+    return F.when(formed, text.try_cast("date"))
+
+
 def lines_to_table(lines: DataFrame, schema: T.StructType, sep: str = ";", col: str = "line", strict: bool = False) -> DataFrame:
     """Split each line on ``sep`` into the named, typed fields of ``schema``.
 
@@ -19,7 +30,10 @@ def lines_to_table(lines: DataFrame, schema: T.StructType, sep: str = ";", col:
     date or number that is empty, not convertible or ``NaN`` when its column
     is read.
     """
-    fields = F.split(F.regexp_replace(F.col(col), r"\r\z", ""), sep, -1)
+    line = F.col(col)
+    ended = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    # Split in a step of its own, or every field would split the line again.
+    lines, fields = lines.select(col, F.split(ended, sep, -1).alias("_fields")), F.col("_fields")
     if strict:
         short = F.raise_error(F.concat(F.lit("too few fields in line: "), F.coalesce(F.col(col), F.lit("null"))))
         lines = lines.where(F.when(F.size(fields) >= len(schema.fields), True).otherwise(short.cast("boolean")))
@@ -27,7 +41,7 @@ def lines_to_table(lines: DataFrame, schema: T.StructType, sep: str = ";", col:
     for i, f in enumerate(schema.fields):
         raw = F.get(fields, i)
         if isinstance(f.dataType, T.DateType):
-            value = F.try_to_date(raw, "yyyy-MM-dd")
+            value = iso_date(raw)
         elif isinstance(f.dataType, T.StringType):
             value = F.when(raw != "", raw)
         else:

@@ -3,11 +3,12 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tempora import schemas
 from tempora.plans import climate
 from tempora.sources import tables
-from tempora.sources.text_table import lines_to_table
+from tempora.sources.text_table import iso_date, lines_to_table
 from tempora.sources.tuple_text import tuple_lines, write_tuple_text
 from tests import fixtures as fx
 
@@ -95,3 +96,21 @@ def test_inner_join_multiplies_repeated_listing(spark):
     listing = fx.regional(spark, repeat_station_2=True)
     assert semi_join_listed(precip, listing).count() == 8
     assert join_listed(precip, listing).count() == 12
+
+
+def test_dates_are_read_as_their_pattern_says(spark):
+    texts = [
+        "2013-07-01", "2012-02-29", "2013-02-29", "2013-13-01", "2013-7-01", "2013-07-1", "2013-07-1 ", "2013-07-1T", " 2013-7-01", "2013-7-1T3",
+        "2013-07-01T", "2013-07-01 12:00:00", "2013/07/01", "13-07-2001", "0000-01-01", "+201-07-01", "12013-07-1", "2013-07- 1", "20130701", "", None,
+    ]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", iso_date(F.col("t")).cast("string").alias("found"), F.try_to_date("t", "yyyy-MM-dd").cast("string").alias("want")
+    ).collect()
+    assert [(r.t, r.found) for r in rows] == [(r.t, r.want) for r in rows]
+
+
+def test_line_is_split_once(spark):
+    lines = spark.createDataFrame([("1;2013-07-01;12:00:00;2.5;G\r",)], "line string")
+    table = lines_to_table(lines, schemas.READINGS, strict=True)
+    assert table._jdf.queryExecution().optimizedPlan().toString().count("split(") <= 2
+    assert tuple(table.first()) == ("1", dt.date(2013, 7, 1), "12:00:00", 2.5, "G")
