@@ -7,11 +7,16 @@ readings are scanned once and shuffled at most once per check.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempora.schemas import PRECIPITATION, TEMPERATURE
 
+# Readings of one task of a check that compares the rows of a slot: what a task holds doesn't grow with the tables.
+READINGS_A_TASK = 500_000
+
 # A date written as YYYY-MM-DD.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -66,15 +71,20 @@ SELECT station, 'bad_dates' FROM s WHERE f IS NULL OR t IS NULL OR f > t
 """
 
 
-def _distinct_rows(readings: DataFrame) -> DataFrame:
-    """Distinct reading rows with their number of copies.
+def _by_slot(readings: DataFrame) -> DataFrame:
+    """``readings`` hash-partitioned on (kind, station, date, time), with as many tasks as they need.
 
-    The readings are hash-partitioned on (kind, station, date, time) once;
-    that partitioning also serves every later grouping on those keys, so
-    per-slot checks need no second shuffle.
+    That partitioning serves every later grouping on those keys, so per-slot
+    checks need no second shuffle.
     """
+    tasks = max(1, math.ceil(readings.count() / READINGS_A_TASK))
+    return readings.repartition(tasks, "kind", "station", "date", "time")
+
+
+def _distinct_rows(readings: DataFrame) -> DataFrame:
+    """Distinct reading rows with their number of copies, partitioned by slot."""
     return (
-        readings.repartition("kind", "station", "date", "time")
+        _by_slot(readings)
         .groupBy("kind", "station", "date", "time", "value", "quality")
         .agg(F.count(F.lit(1)).alias("copies"))
     )
@@ -82,12 +92,7 @@ def _distinct_rows(readings: DataFrame) -> DataFrame:
 
 def duplicate_readings(temps: DataFrame, precip: DataFrame) -> DataFrame:
     """Rows stored two or more times, identical in every column, with their count."""
-    return (
-        with_kind(temps, precip)
-        .groupBy("kind", "station", "date", "time", "value", "quality")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .filter(F.col("copies") >= 2)
-    )
+    return _distinct_rows(with_kind(temps, precip)).filter(F.col("copies") >= 2)
 
 
 DUPLICATE_READINGS_SQL = """
@@ -100,11 +105,13 @@ FROM r GROUP BY ALL HAVING count(*) >= 2
 
 def conflicting_readings(temps: DataFrame, precip: DataFrame) -> DataFrame:
     """Station, date and time slots carrying two or more distinct values."""
+    slot = ["kind", "station", "date", "time"]
     return (
-        with_kind(temps, precip)
-        .groupBy("kind", "station", "date", "time")
+        _by_slot(with_kind(temps, precip).select(*slot, "value"))
+        .distinct()
+        .groupBy(*slot)
         .agg(
-            F.count_distinct("value").alias("n_values"),
+            F.count("value").alias("n_values"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )

@@ -1,8 +1,13 @@
 """Physical plans: filters reach the scan, no Python evaluation, no shuffle of readings for extremes."""
 
+import math
+
+import pytest
+
 from tempora import jobs
-from tempora.plans import climate, forecast
+from tempora.plans import climate, forecast, quality
 from tempora.sources import tables
+from tests import fixtures as fx
 
 
 def plan(df):
@@ -40,3 +45,37 @@ def test_no_python_evaluation_anywhere(spark, sf0001):
 def test_single_place_forecast_reads_history_once(spark, sf0001):
     p = plan(forecast.forecast_place(tables.read_temperature(spark, sf0001), tables.read_stations(spark, sf0001)))
     assert p.count("temperature_readings") == 1
+
+
+def test_slots_are_compared_after_one_shuffle_in_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(quality, "READINGS_A_TASK", 2)
+    t, p = fx.temperature(spark), fx.precipitation(spark)
+    for check in (quality.conflicting_readings, quality.duplicate_readings):
+        found = check(t, p)
+        assert plan(found).count("Exchange hashpartitioning") == 1
+        assert found.rdd.getNumPartitions() == 10
+
+
+def test_days_of_both_kinds_meet_without_a_join(spark):
+    p = plan(climate.station_daily_weather(fx.temperature(spark), fx.precipitation(spark)))
+    assert "Join" not in p and p.count("Exchange hashpartitioning") == 1
+
+
+def test_time_of_day_is_read_once_a_reading(spark):
+    weights = forecast.history_kernel_weights(fx.temperature(spark), fx.stations(spark))
+    per_slot, _, per_reading = weights._jdf.queryExecution().optimizedPlan().toString().partition("Generate")
+    assert "substring(time" not in per_slot and "substring(time" in per_reading
+
+
+def test_bandwidth_search_evaluates_no_point_twice(spark, monkeypatch):
+    asked = []
+
+    def errors(cases, history, stations, bandwidths):
+        asked.extend(bandwidths)
+        rows = [(*map(float, b), 0.0, sum(abs(math.log(h / best)) for h, best in zip(b, (100.0, 3.0, 1.0))), 1, 1) for b in bandwidths]
+        return spark.createDataFrame(rows, "h_distance double, h_date double, h_time double, mae_sum double, mae_product double, n_product long, n_cases long")
+
+    monkeypatch.setattr(forecast, "bandwidth_errors", errors)
+    found = forecast.bandwidth_optimization(fx.temperature(spark), fx.stations(spark)).where("final").first()
+    assert len(asked) == len({tuple(round(math.log(h), 6) for h in b) for b in asked})
+    assert (found.h_distance, found.h_date, found.h_time) == pytest.approx((100, 3, 1), rel=0.15)
