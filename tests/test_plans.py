@@ -56,6 +56,14 @@ def test_slots_are_compared_after_one_shuffle_in_as_many_tasks_as_they_need(spar
         assert found.rdd.getNumPartitions() == 10
 
 
+def test_readings_of_other_dates_are_not_shuffled(spark):
+    temps = fx.temperature(spark)
+    days = temps.select("station", "date").hint("merge")
+    steps = plan(forecast.measured_on(temps, days))
+    shuffled = steps.index("Exchange hashpartitioning(station")
+    assert "BroadcastHashJoin [date" in steps[shuffled:].splitlines()[1]
+
+
 def test_days_of_both_kinds_meet_without_a_join(spark):
     p = plan(climate.station_daily_weather(fx.temperature(spark), fx.precipitation(spark)))
     assert "Join" not in p and p.count("Exchange hashpartitioning") == 1
